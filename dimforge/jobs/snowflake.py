@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.jobs import sql_text as sql
 from dimforge.plans import checks, distinct, marts, per_row
 from dimforge.plans.audits import mode_reconciliation as reconcile
 from dimforge.plans.audits import revenue_conservation
@@ -214,3 +215,158 @@ def mode_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_conservation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per load batch: staged rows and revenue against what the distinct fact keeps."""
     return revenue_conservation(_staged(spark, folder))
+
+
+# Reference SQL (DuckDB) for the distinct and per-row snowflakes, written directly over sale_records.
+_BATCHED_ROWS = """
+b AS (SELECT source_file, loaded_at, row_number() OVER (ORDER BY source_file, loaded_at) AS batch_id
+      FROM (SELECT DISTINCT source_file, loaded_at FROM sale_records)),
+r AS (SELECT s.*, b.batch_id FROM sale_records s JOIN b USING (source_file, loaded_at))
+"""
+
+
+def _numbered(members: str, order: str, columns: str) -> str:
+    return (
+        f"SELECT CAST(row_number() OVER (ORDER BY batch_id, {order}) AS BIGINT) AS id, {columns}, "
+        f"CAST(batch_id AS BIGINT) AS batch_id FROM ({members})"
+    )
+
+
+def _nf(cols: list[str]) -> str:
+    return ", ".join(f"{c} NULLS FIRST" for c in cols)
+
+
+_CATEGORY_MEMBERS = f"SELECT DISTINCT {sql.trim('pet_category')} AS category, batch_id FROM r WHERE pet_category IS NOT NULL AND pet_category <> ''"
+_PET_MEMBERS = (
+    f"SELECT DISTINCT {sql.trim('customer_pet_type')} AS pet_type, {sql.trim('customer_pet_name')} AS pet_name, "
+    f"{sql.trim('customer_pet_breed')} AS pet_breed, batch_id FROM r "
+    "WHERE customer_pet_type IS NOT NULL AND customer_pet_type <> ''"
+)
+_DISTINCT_CATEGORY = _numbered(_CATEGORY_MEMBERS, _nf(["category"]), "category")
+_DISTINCT_PET = _numbered(_PET_MEMBERS, _nf(["pet_type", "pet_name", "pet_breed"]), "pet_type, pet_name, pet_breed")
+_CUSTOMER_MEMBERS = f"""
+SELECT DISTINCT {sql.trim('r.customer_first_name')} AS customer_first_name, {sql.trim('r.customer_last_name')} AS customer_last_name,
+       r.customer_age, {sql.trim('r.customer_email')} AS customer_email, {sql.trim('r.customer_country')} AS customer_country,
+       {sql.trim('r.customer_postal_code')} AS customer_postal_code, p.id AS pet_id, r.sale_customer_id AS source_id, r.batch_id
+FROM r LEFT JOIN ({_DISTINCT_PET}) p
+  ON p.batch_id = r.batch_id AND p.pet_type = {sql.trim('r.customer_pet_type')}
+ AND p.pet_name = {sql.trim('r.customer_pet_name')} AND p.pet_breed = {sql.trim('r.customer_pet_breed')}
+WHERE r.sale_customer_id IS NOT NULL
+"""
+_DISTINCT_CUSTOMER = _numbered(
+    _CUSTOMER_MEMBERS,
+    _nf(["source_id", "customer_first_name", "customer_last_name", "customer_email", "customer_country",
+         "customer_postal_code", "customer_age", "pet_id"]),
+    "customer_first_name, customer_last_name, customer_age, customer_email, customer_country, customer_postal_code, "
+    "pet_id, source_id",
+)
+_PRODUCT_COLS = [
+    "product_name", "product_category", "product_price", "product_quantity", "product_weight", "product_color",
+    "product_size", "product_brand", "product_material", "product_description", "product_rating", "product_reviews",
+    "product_release_date", "product_expiry_date",
+]
+_PRODUCT_TEXT = ["product_name", "product_category", "product_color", "product_size", "product_brand",
+                 "product_material", "product_description"]
+_PRODUCT_MEMBERS = "SELECT DISTINCT " + ", ".join(
+    f"{sql.trim(c)} AS {c}" if c in _PRODUCT_TEXT
+    else f"{sql.guarded_date(c)} AS {c}" if c.endswith("_date") else c
+    for c in _PRODUCT_COLS
+) + ", sale_product_id AS source_id, batch_id FROM r WHERE sale_product_id IS NOT NULL"
+_DISTINCT_PRODUCT = _numbered(_PRODUCT_MEMBERS, _nf(["source_id"] + _PRODUCT_COLS), ", ".join(_PRODUCT_COLS) + ", source_id")
+_SELLER_COLS = ["seller_first_name", "seller_last_name", "seller_email", "seller_country", "seller_postal_code"]
+_SELLER_MEMBERS = "SELECT DISTINCT " + ", ".join(f"{sql.trim(c)} AS {c}" for c in _SELLER_COLS) + (
+    ", sale_seller_id AS source_id, batch_id FROM r WHERE sale_seller_id IS NOT NULL"
+)
+_DISTINCT_SELLER = _numbered(_SELLER_MEMBERS, _nf(["source_id"] + _SELLER_COLS), ", ".join(_SELLER_COLS) + ", source_id")
+_STORE_COLS = ["store_name", "store_location", "store_city", "store_state", "store_country", "store_phone", "store_email"]
+_STORE_MEMBERS = "SELECT DISTINCT " + ", ".join(f"{sql.trim(c)} AS {c}" for c in _STORE_COLS) + (
+    ", batch_id FROM r WHERE store_name IS NOT NULL"
+)
+_DISTINCT_STORE = _numbered(_STORE_MEMBERS, _nf(_STORE_COLS), ", ".join(_STORE_COLS))
+_SUPPLIER_COLS = ["supplier_name", "supplier_contact", "supplier_email", "supplier_phone", "supplier_address",
+                  "supplier_city", "supplier_country"]
+_SUPPLIER_MEMBERS = "SELECT DISTINCT " + ", ".join(f"{sql.trim(c)} AS {c}" for c in _SUPPLIER_COLS) + (
+    ", batch_id FROM r WHERE supplier_name IS NOT NULL"
+)
+_DISTINCT_SUPPLIER = _numbered(_SUPPLIER_MEMBERS, _nf(_SUPPLIER_COLS), ", ".join(_SUPPLIER_COLS))
+
+DISTINCT_CATEGORY_SQL = f"WITH {_BATCHED_ROWS} {_DISTINCT_CATEGORY}"
+DISTINCT_PET_SQL = f"WITH {_BATCHED_ROWS} {_DISTINCT_PET}"
+DISTINCT_CUSTOMER_SQL = f"WITH {_BATCHED_ROWS} {_DISTINCT_CUSTOMER}"
+DISTINCT_PRODUCT_SQL = f"WITH {_BATCHED_ROWS} {_DISTINCT_PRODUCT}"
+DISTINCT_SELLER_SQL = f"WITH {_BATCHED_ROWS} {_DISTINCT_SELLER}"
+DISTINCT_STORE_SQL = f"WITH {_BATCHED_ROWS} {_DISTINCT_STORE}"
+DISTINCT_SUPPLIER_SQL = f"WITH {_BATCHED_ROWS} {_DISTINCT_SUPPLIER}"
+
+_FACT_COLS = ["sale_date", "customer_id", "seller_id", "product_id", "store_id", "supplier_id", "category_id",
+              "sale_quantity", "sale_total_price"]
+_RESOLVED_FACTS = f"""
+SELECT r.batch_id, r.sale_date, cu.id AS customer_id, se.id AS seller_id, pr.id AS product_id, st.id AS store_id,
+       su.id AS supplier_id, ca.id AS category_id, r.sale_quantity, r.sale_total_price
+FROM r
+LEFT JOIN ({_DISTINCT_CATEGORY}) ca ON ca.batch_id = r.batch_id AND ca.category = {sql.trim('r.pet_category')}
+LEFT JOIN ({_DISTINCT_CUSTOMER}) cu ON cu.batch_id = r.batch_id AND cu.source_id = r.sale_customer_id
+LEFT JOIN ({_DISTINCT_SELLER}) se ON se.batch_id = r.batch_id AND se.source_id = r.sale_seller_id
+LEFT JOIN ({_DISTINCT_PRODUCT}) pr ON pr.batch_id = r.batch_id AND pr.source_id = r.sale_product_id
+LEFT JOIN (SELECT batch_id, store_name, store_email, min(id) AS id FROM ({_DISTINCT_STORE}) GROUP BY ALL) st
+  ON st.batch_id = r.batch_id AND st.store_name = {sql.trim('r.store_name')} AND st.store_email = {sql.trim('r.store_email')}
+LEFT JOIN (SELECT batch_id, supplier_name, supplier_email, min(id) AS id FROM ({_DISTINCT_SUPPLIER}) GROUP BY ALL) su
+  ON su.batch_id = r.batch_id AND su.supplier_name = {sql.trim('r.supplier_name')}
+ AND su.supplier_email = {sql.trim('r.supplier_email')}
+"""
+DISTINCT_FACT_SQL = f"""
+WITH {_BATCHED_ROWS}
+SELECT CAST(row_number() OVER (ORDER BY {_nf(_FACT_COLS)}) AS BIGINT) AS id, {', '.join(_FACT_COLS)}
+FROM (SELECT DISTINCT {', '.join(_FACT_COLS)} FROM ({_RESOLVED_FACTS}))
+"""
+
+REVENUE_CONSERVATION_SQL = f"""
+WITH {_BATCHED_ROWS},
+kept AS (SELECT batch_id, count(*) AS n, sum(sale_total_price) AS rev
+         FROM (SELECT DISTINCT * FROM ({_RESOLVED_FACTS})) GROUP BY batch_id),
+src AS (SELECT batch_id, count(*) AS n, sum(sale_total_price) AS rev FROM r GROUP BY batch_id)
+SELECT b.source_file, b.loaded_at, CAST(coalesce(src.n, 0) AS BIGINT) AS source_rows,
+       CAST(src.rev AS DECIMAL(22,2)) AS source_revenue, CAST(coalesce(kept.n, 0) AS BIGINT) AS fact_rows,
+       CAST(kept.rev AS DECIMAL(22,2)) AS fact_revenue,
+       CAST(coalesce(kept.n, 0) - coalesce(src.n, 0) AS BIGINT) AS row_delta,
+       CAST(kept.rev - src.rev AS DECIMAL(23,2)) AS revenue_delta
+FROM b LEFT JOIN src USING (batch_id) LEFT JOIN kept USING (batch_id)
+"""
+
+_UID_ROWS = "u AS (SELECT *, row_number() OVER (ORDER BY source_file, loaded_at, id NULLS FIRST) - 1 AS uid FROM sale_records)"
+
+
+def _unknown(col: str) -> str:
+    return f"coalesce(NULLIF({sql.trim(col)}, ''), '__UNKNOWN__')"
+
+
+PER_ROW_CATEGORY_SQL = f"WITH {_UID_ROWS} SELECT CAST(uid + 1 AS BIGINT) AS id, {_unknown('pet_category')} AS category, source_file, CAST(uid AS BIGINT) AS source_row_uid FROM u"
+PER_ROW_PET_SQL = (
+    f"WITH {_UID_ROWS} SELECT CAST(uid + 1 AS BIGINT) AS id, {_unknown('customer_pet_type')} AS pet_type, "
+    f"{_unknown('customer_pet_name')} AS pet_name, {_unknown('customer_pet_breed')} AS pet_breed, source_file, "
+    "CAST(uid AS BIGINT) AS source_row_uid FROM u"
+)
+PER_ROW_CUSTOMER_SQL = (
+    f"WITH {_UID_ROWS} SELECT CAST(uid + 1 AS BIGINT) AS id, {sql.trim('customer_first_name')} AS customer_first_name, "
+    f"{sql.trim('customer_last_name')} AS customer_last_name, customer_age, {sql.trim('customer_email')} AS customer_email, "
+    f"{sql.trim('customer_country')} AS customer_country, {sql.trim('customer_postal_code')} AS customer_postal_code, "
+    "CAST(uid + 1 AS BIGINT) AS pet_id, sale_customer_id AS source_id, source_file, CAST(uid AS BIGINT) AS source_row_uid FROM u"
+)
+PER_ROW_PRODUCT_SQL = f"WITH {_UID_ROWS} SELECT CAST(uid + 1 AS BIGINT) AS id, " + ", ".join(
+    f"{sql.trim(c)} AS {c}" if c in _PRODUCT_TEXT else f"{sql.guarded_date(c)} AS {c}" if c.endswith("_date") else c
+    for c in _PRODUCT_COLS
+) + ", sale_product_id AS source_id, source_file, CAST(uid AS BIGINT) AS source_row_uid FROM u"
+PER_ROW_SELLER_SQL = f"WITH {_UID_ROWS} SELECT CAST(uid + 1 AS BIGINT) AS id, " + ", ".join(
+    f"{sql.trim(c)} AS {c}" for c in _SELLER_COLS
+) + ", sale_seller_id AS source_id, source_file, CAST(uid AS BIGINT) AS source_row_uid FROM u"
+PER_ROW_STORE_SQL = f"WITH {_UID_ROWS} SELECT CAST(uid + 1 AS BIGINT) AS id, " + ", ".join(
+    f"{_unknown(c)} AS {c}" for c in _STORE_COLS
+) + ", source_file, CAST(uid AS BIGINT) AS source_row_uid FROM u"
+PER_ROW_SUPPLIER_SQL = f"WITH {_UID_ROWS} SELECT CAST(uid + 1 AS BIGINT) AS id, " + ", ".join(
+    f"{_unknown(c)} AS {c}" for c in _SUPPLIER_COLS
+) + ", source_file, CAST(uid AS BIGINT) AS source_row_uid FROM u"
+PER_ROW_FACT_SQL = (
+    f"WITH {_UID_ROWS} SELECT CAST(uid + 1 AS BIGINT) AS id, sale_date, "
+    + ", ".join(f"CAST(uid + 1 AS BIGINT) AS {k}" for k in ["customer_id", "seller_id", "product_id", "store_id", "supplier_id", "category_id"])
+    + ", sale_quantity, sale_total_price FROM u"
+)
