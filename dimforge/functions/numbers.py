@@ -8,18 +8,16 @@ never stops a load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER_TEXT = "^[+-]?[0-9]+$"
+_DECIMAL_TEXT = "^[+-]?([0-9]+\\\\.?[0-9]*|\\\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def lenient_number(text: Column, target: T.DataType) -> Column:
-    """Convert cleansed text to ``target`` (int, bigint or decimal); NULL when it does not fit."""
+def lenient_number_sql(x: str, target: T.DataType) -> str:
+    """SQL converting cleansed text ``x`` to ``target`` (int, bigint or decimal); NULL when it does not fit."""
     if isinstance(target, (T.IntegerType, T.LongType)):
-        return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(target))
+        return f"(CASE WHEN {x} RLIKE '{_INTEGER_TEXT}' THEN try_cast({x} AS {target.simpleString()}) END)"
     if isinstance(target, T.DecimalType):
-        return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(target))
+        return f"(CASE WHEN {x} RLIKE '{_DECIMAL_TEXT}' THEN try_cast({x} AS {target.simpleString()}) END)"
     raise ValueError(f"no lenient conversion to {target.simpleString()}")

@@ -11,13 +11,13 @@ from dimforge.plans.audits import repeated_messages
 from dimforge.plans.first_seen import FEED_ORDER, build_first_seen
 from dimforge.plans.staging import product_member_additions, store_member_additions
 from dimforge.schema import EXPORT_NAMES, SNOWFLAKE_EDGES
-from dimforge.session import read_table, work_path
+from dimforge.session import read_table, spread, work_path
 from dimforge.sources.messages import decode_messages
 
 
 def feed_events(spark: SparkSession, folder: str) -> DataFrame:
     """The feed decoded to typed events, with their topic position."""
-    return decode_messages(read_table(spark, folder, "sale_messages"), keep=FEED_ORDER)
+    return decode_messages(spread(read_table(spark, folder, "sale_messages")), keep=FEED_ORDER)
 
 
 def feed_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

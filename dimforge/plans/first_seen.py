@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.operators.members import first_seen_candidates, lookup_id, new_members
+from dimforge.operators.members import broadcast_if_small, first_seen_candidates, lookup_id, new_members
 from dimforge.operators.numbering import dense_ids, dense_ids_per_group
 from dimforge.schema import CUSTOMER_ATTRS, PET_SOURCE, PRODUCT_ATTRS, SELLER_ATTRS, STORE_ATTRS, SUPPLIER_ATTRS
 
@@ -151,6 +151,7 @@ def resolve_members(
         part = frame.select(F.lit(table).alias("_table"), F.col("first__event_id"))
         firsts = part if firsts is None else firsts.unionByName(part)
     ids = dense_ids_per_group(firsts, "_table", ["first__event_id"], "id", starts)
+    sizes = {r["_table"]: r["n"] for r in ids.groupBy("_table").agg(F.count(F.lit(1)).alias("n")).collect()}
     dims: dict[str, DataFrame] = {}
     for rule in rules:
         mine = ids.where(F.col("_table") == F.lit(rule.table)).drop("_table")
@@ -166,7 +167,7 @@ def resolve_members(
             )
         for old, new in rule.renames.items():
             members = members.withColumnRenamed(old, new)
-        dims[rule.table] = members.select(*DIM_COLUMNS[rule.table])
+        dims[rule.table] = broadcast_if_small(members.select(*DIM_COLUMNS[rule.table]), sizes.get(rule.table, 0))
     return dims
 
 
@@ -176,7 +177,11 @@ def _key_pairs(table: str) -> tuple[list[tuple[str, str]], bool]:
 
 
 def resolve_facts(numbered: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """One fact per event with the six dimension ids, NULL where the event was not admitted."""
+    """One fact per event with the six dimension ids, NULL where the event was not admitted.
+
+    A dimension whose measured size is under the broadcast threshold was marked
+    for broadcast when it was built, so the fact is not shuffled for it.
+    """
     facts = numbered
     for fk, table in FACT_LOOKUPS:
         pairs, null_safe = _key_pairs(table)

@@ -18,18 +18,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimforge.functions import blank_to_null, lenient_number
+from dimforge.functions import lenient_number_sql, quote
+from dimforge.functions.text import blank_stripped_sql, strip_control_edges_sql
 from dimforge.schema import EXPORT_COLUMNS, EXPORT_NAMES
 
 FILE_FIELD = "_file"
-_ALL_STRINGS = T.StructType([T.StructField(n, T.StringType(), True) for n in EXPORT_NAMES + [FILE_FIELD]])
-_OBJECT_START = r"^\s*\{"
-_NON_STRING_VALUE = r':\s*[^\s"]'
+FIELDS = EXPORT_NAMES + [FILE_FIELD]
+_ALL_STRINGS_DDL = ", ".join(f"`{n}` STRING" for n in EXPORT_NAMES + [FILE_FIELD])
+# A message starts as an object, and every value of a flat object of strings
+# follows its colon with a quote. Patterns are Spark SQL string literals.
+_OBJECT_START = "^\\\\s*\\\\{"
+_NON_STRING_VALUE = ':\\\\s*[^\\\\s\\"]'
 
 
-def _string_field(variant: Column, name: str) -> Column:
-    value = F.try_variant_get(variant, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
+def _variant_string_sql(name: str) -> str:
+    value = f"try_variant_get(_m, '$.{name}', 'variant')"
+    return f"(CASE WHEN schema_of_variant({value}) = 'STRING' THEN try_variant_get({value}, '$', 'string') END)"
+
+
+def _typed_sql(text: str, dtype: T.DataType) -> str:
+    return text if isinstance(dtype, T.StringType) else lenient_number_sql(text, dtype)
 
 
 def decode_messages(messages: DataFrame, value_col: str = "msg_value", keep: list[str] | None = None) -> DataFrame:
@@ -38,27 +46,24 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value", keep: lis
     Text is stripped of edge characters up to U+0020 and blank text is NULL;
     numbers are converted leniently. Columns in ``keep`` are carried in front.
     """
-    carried = keep or []
-    value = F.col(value_col)
-    exact = (~value.rlike(_OBJECT_START)) | value.rlike(_NON_STRING_VALUE)
-    flat = messages.where(~exact).select(*carried, F.from_json(value, _ALL_STRINGS, {"mode": "FAILFAST"}).alias("_m"))
-    flat = flat.select(
-        *carried,
-        *[blank_to_null(F.col(f"_m.`{name}`")).alias(name) for name in EXPORT_NAMES],
-        blank_to_null(F.col(f"_m.`{FILE_FIELD}`")).alias("source_file"),
+    carried = [quote(c) for c in (keep or [])]
+    value = quote(value_col)
+    exact = f"(NOT {value} RLIKE '{_OBJECT_START}' OR {value} RLIKE '{_NON_STRING_VALUE}')"
+    flat = messages.where(f"NOT {exact}").selectExpr(
+        *carried, f"from_json({value}, '{_ALL_STRINGS_DDL}', map('mode', 'FAILFAST')) AS _m"
     )
-    other = messages.where(exact).select(*carried, F.parse_json(value).alias("_m"))
-    other = other.select(
+    flat = flat.selectExpr(*carried, *[f"_m.{quote(n)} AS {quote(n)}" for n in FIELDS])
+    other = messages.where(exact).selectExpr(*carried, f"parse_json({value}) AS _m")
+    other = other.selectExpr(*carried, *[f"{_variant_string_sql(n)} AS {quote(n)}" for n in FIELDS])
+    texts = flat.unionByName(other)
+    # Strip first, in a projection of its own, so each stripped value is computed once.
+    stripped = texts.selectExpr(*carried, *[f"{strip_control_edges_sql(quote(n))} AS {quote(n)}" for n in FIELDS])
+    cleaned = stripped.selectExpr(*carried, *[f"{blank_stripped_sql(quote(n))} AS {quote(n)}" for n in FIELDS])
+    return cleaned.selectExpr(
         *carried,
-        *[blank_to_null(_string_field(F.col("_m"), name)).alias(name) for name in EXPORT_NAMES],
-        blank_to_null(_string_field(F.col("_m"), FILE_FIELD)).alias("source_file"),
+        *[f"{_typed_sql(quote(n), t)} AS {quote(n)}" for n, t in EXPORT_COLUMNS],
+        f"{quote(FILE_FIELD)} AS source_file",
     )
-    raw = flat.unionByName(other)
-    typed = [
-        (F.col(name) if isinstance(dtype, T.StringType) else lenient_number(F.col(name), dtype)).alias(name)
-        for name, dtype in EXPORT_COLUMNS
-    ]
-    return raw.select(*carried, *typed, "source_file")
 
 
 def message_key(file_col: str = "source_file", row_col: str = "id") -> Column:
