@@ -40,7 +40,9 @@ def write_export_files(lines: DataFrame, folder: str) -> list[Layout]:
 
     Files land in ``folder/layout=<k>/file_name=<name>/``; the returned layouts
     list each distinct header once (their number is bounded by the distinct
-    header forms, not by the data).
+    header forms, not by the data). Rows are sorted by (layout, file_name,
+    line_no): the partitioned writer needs its partition columns as the leading
+    sort keys, and any other order would make it re-sort and lose line order.
     """
     lines = lines.dropDuplicates(["file_name", "line_no"])
     heads = lines.where(F.col("line_no") == 1).select(
@@ -50,7 +52,7 @@ def write_export_files(lines: DataFrame, folder: str) -> list[Layout]:
     (
         lines.join(heads.select("file_name", "layout"), "file_name")
         .repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
+        .sortWithinPartitions("layout", "file_name", "line_no")
         .select("line_text", "layout", "file_name")
         .write.mode("overwrite")
         .partitionBy("layout", "file_name")
