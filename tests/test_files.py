@@ -65,3 +65,47 @@ def test_staged_files_load_matches_header_scan(spark, sf001):
     assert loaded.columns == files.STAGED_FILE_COLUMNS
     batches = loaded.groupBy("source_file").agg(F.min("load_batch_id").alias("b")).orderBy("source_file").collect()
     assert [r["b"] for r in batches] == list(range(1, len(batches) + 1))
+
+
+def brute_force_records(spark, folder):
+    """Parse the export files with Python's csv module: (file, record number) -> {column: text}."""
+    import csv
+    import io
+
+    by_file = {}
+    for r in spark.read.parquet(f"{folder}/export_lines.parquet").dropDuplicates(["file_name", "line_no"]).collect():
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line_text"]))
+    out = {}
+    for name, rows in by_file.items():
+        text = "\n".join(t for _, t in sorted(rows))
+        records = list(csv.reader(io.StringIO(text, newline="")))
+        header = [h.lstrip("﻿").strip() for h in records[0]]
+        for n, rec in enumerate(records[1:], start=1):
+            out[(name, n)] = {header[i]: rec[i] for i in range(min(len(rec), len(header)))}
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_header_scan_matches_python_csv(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    want = brute_force_records(spark, folder)
+    got = {(r["source_file"], r["row_no"]): r for r in files.csv_header_scan(spark, folder).collect()}
+    assert set(got) == set(want)
+    for key, fields in want.items():
+        row = got[key]
+        for name in EXPORT_NAMES:
+            expected = fields.get(name)
+            assert row[name] == (expected if expected != "" else None), (key, name)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_files_to_messages_match_python_csv(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    want = brute_force_records(spark, folder)
+    got = files.files_to_messages(spark, folder).collect()
+    assert len(got) == len(want)
+    for r in got:
+        fields = dict(want[(r["source_file"], r["row_no"])])
+        fields["_file"] = r["source_file"]
+        assert json.loads(r["msg_value"]) == fields
+        assert r["msg_key"] == f"{r['source_file']}-{r['row_no']}"
