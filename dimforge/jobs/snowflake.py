@@ -9,7 +9,8 @@ from dimforge.jobs import sql_text as sql
 from dimforge.plans import checks, distinct, marts, per_row
 from dimforge.plans.audits import mode_reconciliation as reconcile
 from dimforge.plans.audits import revenue_conservation
-from dimforge.schema import SNOWFLAKE_EDGES, WAREHOUSE_TABLES
+from dimforge.schema import SNOWFLAKE_EDGES, STAGED_NAMES, WAREHOUSE_TABLES
+from dimforge.schema import TEXT_COLUMNS as TEXT_NAMES
 from dimforge.session import read_table, work_path
 from dimforge.sources.publish import publish_sorted
 
@@ -181,18 +182,18 @@ def refresh(spark: SparkSession, staged: DataFrame, target: str) -> DataFrame:
     Returns one row per written table: table_name, row_count, null_ids, duplicate_ids (rows sharing an id).
     """
     stored = store_tables(spark, per_row.build_per_row(staged), f"{target}/warehouse")
-    primary = checks.primary_key_check(stored)
+    profiles = None
+    for name, df in stored.items():
+        p = checks.key_profile(df, name)
+        profiles = p if profiles is None else profiles.unionByName(p)
+    profiles = spark.createDataFrame(profiles.collect(), checks.KEY_CHECK_SCHEMA)
+    primary = profiles.withColumn("ok", (F.col("null_ids") == 0) & (F.col("duplicate_ids") == 0))
     checks.require_clean(primary, checks.foreign_key_check(stored, SNOWFLAKE_EDGES))
     published = {}
     for name, mart in warehouse_marts(stored).items():
         publish_sorted(mart, f"{target}/marts/{name}", MART_ORDER[name])
         published[name] = spark.read.parquet(f"{target}/marts/{name}")
-    rows = None
-    for name, df in stored.items():
-        row = checks.key_profile(df, name).select(
-            "table_name", "row_count", "null_ids", F.col("duplicate_rows").alias("duplicate_ids")
-        )
-        rows = row if rows is None else rows.unionByName(row)
+    rows = profiles.select("table_name", "row_count", "null_ids", F.col("duplicate_rows").alias("duplicate_ids"))
     for name, df in published.items():
         row = df.agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
@@ -370,3 +371,83 @@ PER_ROW_FACT_SQL = (
     + ", ".join(f"CAST(uid + 1 AS BIGINT) AS {k}" for k in ["customer_id", "seller_id", "product_id", "store_id", "supplier_id", "category_id"])
     + ", sale_quantity, sale_total_price FROM u"
 )
+
+_DISTINCT_FACT_ROWS = f"SELECT DISTINCT {', '.join(_FACT_COLS)} FROM ({_RESOLVED_FACTS})"
+
+DISTINCT_BUILD_SQL = f"""
+WITH {_BATCHED_ROWS}, f AS ({_DISTINCT_FACT_ROWS})
+SELECT CAST((SELECT count(*) FROM sale_records) AS BIGINT) AS source_rows,
+       CAST((SELECT count(*) FROM f) AS BIGINT) AS fact_rows,
+       CAST((SELECT count(*) FROM ({_DISTINCT_PRODUCT})) AS BIGINT) AS products,
+       CAST((SELECT count_if(customer_id IS NULL) FROM f) AS BIGINT) AS missing_customers,
+       CAST((SELECT count_if(seller_id IS NULL) FROM f) AS BIGINT) AS missing_seller,
+       CAST((SELECT count_if(product_id IS NULL) FROM f) AS BIGINT) AS missing_products,
+       CAST((SELECT count_if(supplier_id IS NULL) FROM f) AS BIGINT) AS missing_suppliers,
+       CAST((SELECT count_if(store_id IS NULL) FROM f) AS BIGINT) AS missing_stores,
+       CAST((SELECT count_if(category_id IS NULL) FROM f) AS BIGINT) AS missing_categories
+"""
+
+_MART_MONTHS = f"SELECT DISTINCT year({sql.leading_date('sale_date')}) AS y, month({sql.leading_date('sale_date')}) AS m FROM sale_records"
+REFRESH_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST((SELECT count(*) FROM sale_records) AS BIGINT) AS row_count, "
+    "CAST(0 AS BIGINT) AS null_ids, CAST(0 AS BIGINT) AS duplicate_ids"
+    for name in WAREHOUSE_TABLES + ["rpt_sales_product", "rpt_sales_customer", "rpt_sales_store", "rpt_sales_supplier",
+                                    "rpt_product_quality"]
+) + (
+    f" UNION ALL SELECT 'rpt_sales_time', CAST((SELECT count(*) FROM ({_MART_MONTHS})) AS BIGINT), CAST(0 AS BIGINT), "
+    "CAST(0 AS BIGINT)"
+)
+
+_CLEAN_EVENTS = "SELECT " + ", ".join(
+    f"{sql.clean(c)} AS {c}" if c in TEXT_NAMES else c for c in STAGED_NAMES
+) + " FROM sale_records"
+
+
+def _first_seen_counts() -> str:
+    keys = {
+        "dim_category": ("pet_category, source_file", "pet_category IS NOT NULL"),
+        "dim_pet": (
+            "customer_pet_type, customer_pet_name, customer_pet_breed, source_file",
+            "(customer_pet_type IS NOT NULL OR customer_pet_name IS NOT NULL OR customer_pet_breed IS NOT NULL)",
+        ),
+        "dim_customer": ("sale_customer_id, source_file", "sale_customer_id IS NOT NULL AND source_file IS NOT NULL"),
+        "dim_product": ("sale_product_id, source_file", "sale_product_id IS NOT NULL AND source_file IS NOT NULL"),
+        "dim_seller": ("sale_seller_id, source_file", "sale_seller_id IS NOT NULL AND source_file IS NOT NULL"),
+        "dim_store": ("store_email, source_file", "store_email IS NOT NULL AND source_file IS NOT NULL"),
+        "dim_supplier": ("supplier_email, source_file", "supplier_email IS NOT NULL AND source_file IS NOT NULL"),
+    }
+    sizes = ", ".join(
+        f"CAST((SELECT count(*) FROM (SELECT DISTINCT {k} FROM e WHERE {w})) AS BIGINT) AS {t}_rows"
+        for t, (k, w) in keys.items()
+    )
+    return f"""
+SELECT 'first_seen' AS mode, {sizes}, CAST(count(*) AS BIGINT) AS fact_rows,
+       CAST(sum(sale_total_price) AS DECIMAL(22,2)) AS total_revenue,
+       CAST(count_if(sale_customer_id IS NULL OR source_file IS NULL) AS BIGINT) AS null_customer_keys,
+       CAST(count_if(store_email IS NULL OR source_file IS NULL) AS BIGINT) AS null_store_keys,
+       CAST(count_if(pet_category IS NULL) AS BIGINT) AS null_category_keys
+FROM e
+"""
+
+
+_DIM_SQL = {
+    "dim_category": _DISTINCT_CATEGORY, "dim_pet": _DISTINCT_PET, "dim_customer": _DISTINCT_CUSTOMER,
+    "dim_product": _DISTINCT_PRODUCT, "dim_seller": _DISTINCT_SELLER, "dim_store": _DISTINCT_STORE,
+    "dim_supplier": _DISTINCT_SUPPLIER,
+}
+MODE_RECONCILIATION_SQL = f"""
+WITH {_BATCHED_ROWS}, f AS ({_DISTINCT_FACT_ROWS}), e AS ({_CLEAN_EVENTS})
+SELECT 'distinct' AS mode,
+       {', '.join(f"CAST((SELECT count(*) FROM ({q})) AS BIGINT) AS {t}_rows" for t, q in _DIM_SQL.items())},
+       CAST(count(*) AS BIGINT) AS fact_rows, CAST(sum(sale_total_price) AS DECIMAL(22,2)) AS total_revenue,
+       CAST(count_if(customer_id IS NULL) AS BIGINT) AS null_customer_keys,
+       CAST(count_if(store_id IS NULL) AS BIGINT) AS null_store_keys,
+       CAST(count_if(category_id IS NULL) AS BIGINT) AS null_category_keys
+FROM f
+UNION ALL
+SELECT 'per_row', {', '.join(f'CAST(count(*) AS BIGINT)' for _ in _DIM_SQL)}, CAST(count(*) AS BIGINT),
+       CAST(sum(sale_total_price) AS DECIMAL(22,2)), CAST(0 AS BIGINT), CAST(0 AS BIGINT), CAST(0 AS BIGINT)
+FROM sale_records
+UNION ALL
+{_first_seen_counts()}
+"""

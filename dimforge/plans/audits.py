@@ -99,22 +99,30 @@ def staged_as_events(staged: DataFrame) -> DataFrame:
     return staged.select(*[blank_to_null(c).alias(c) if c in TEXT_COLUMNS else F.col(c) for c in STAGED_NAMES])
 
 
+DIMENSION_TABLES = ["dim_category", "dim_pet", "dim_customer", "dim_product", "dim_seller", "dim_store", "dim_supplier"]
+
+
 def warehouse_summary(mode: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row of table sizes, fact revenue and NULL keys for one built warehouse."""
-    counts = {name: tables[name].agg(F.count(F.lit(1)).alias("n")) for name in
-              ["dim_category", "dim_pet", "dim_customer", "dim_product", "dim_seller", "dim_store", "dim_supplier"]}
+    """One row of table sizes, fact revenue and NULL keys for one built warehouse (one small aggregate per table)."""
+    parts = [
+        tables[name].agg(F.lit(name).alias("_t"), F.count(F.lit(1)).alias("_n")) for name in DIMENSION_TABLES
+    ]
+    sizes = parts[0]
+    for p in parts[1:]:
+        sizes = sizes.unionByName(p)
+    pivoted = sizes.groupBy().pivot("_t", DIMENSION_TABLES).agg(F.first("_n"))
     fact = tables["fact_sale"].agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.sum("sale_total_price").cast("decimal(22,2)").alias("total_revenue"),
         F.count_if(F.col("customer_id").isNull()).cast("bigint").alias("null_customer_keys"),
         F.count_if(F.col("store_id").isNull()).cast("bigint").alias("null_store_keys"),
         F.count_if(F.col("category_id").isNull()).cast("bigint").alias("null_category_keys"),
+        F.lit(1).alias("_j"),
     )
-    values = {name: df.first()["n"] for name, df in counts.items()}
-    return fact.select(
+    return pivoted.withColumn("_j", F.lit(1)).join(fact, "_j").select(
         F.lit(mode).alias("mode"),
-        *[F.lit(values[name]).cast("bigint").alias(f"{name}_rows") for name in counts],
-        "fact_rows", "total_revenue", "null_customer_keys", "null_store_keys", "null_category_keys",
+        *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(f"{name}_rows") for name in DIMENSION_TABLES],
+        F.col("fact_rows").cast("bigint"), "total_revenue", "null_customer_keys", "null_store_keys", "null_category_keys",
     )
 
 

@@ -23,6 +23,9 @@ CASES = [
     (s.per_row_dim_store, s.PER_ROW_STORE_SQL),
     (s.per_row_dim_supplier, s.PER_ROW_SUPPLIER_SQL),
     (s.per_row_fact_sale, s.PER_ROW_FACT_SQL),
+    (s.distinct_snowflake_build, s.DISTINCT_BUILD_SQL),
+    (s.warehouse_refresh, s.REFRESH_SQL),
+    (s.mode_reconciliation, s.MODE_RECONCILIATION_SQL),
 ]
 
 
