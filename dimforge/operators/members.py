@@ -122,9 +122,13 @@ def lowest_id_lookup(
     rows: DataFrame, members: DataFrame, pairs: list[tuple[str, str]], out_col: str, id_col: str = "id"
 ) -> DataFrame:
     """Left-join the smallest member id per key, so the row is never multiplied."""
+    return lookup_id(rows, smallest_ids(members, pairs, id_col), pairs, out_col, null_safe=False, id_col=id_col)
+
+
+def smallest_ids(members: DataFrame, pairs: list[tuple[str, str]], id_col: str = "id") -> DataFrame:
+    """The smallest member id per key (pre-aggregated, one row per key)."""
     keys = [m for _, m in pairs]
-    smallest = members.groupBy(*keys).agg(F.min(id_col).alias(id_col))
-    return lookup_id(rows, smallest, pairs, out_col, null_safe=False, id_col=id_col)
+    return members.groupBy(*keys).agg(F.min(id_col).alias(id_col))
 
 
 def new_members(candidates: DataFrame, stored: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:

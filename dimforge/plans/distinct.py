@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions import guarded_date, present, trim_spaces
-from dimforge.operators.members import lookup_id, lowest_id_lookup
+from dimforge.operators.members import broadcast_if_small, lookup_id, smallest_ids
 from dimforge.operators.numbering import dense_ids
 from dimforge.schema import PRODUCT_ATTRS, PRODUCT_DATES, PRODUCT_TEXT, SELLER_ATTRS, STORE_ATTRS, SUPPLIER_ATTRS
 
@@ -136,19 +136,28 @@ def fact_rows(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         trim_spaces("supplier_name").alias("_supplier_name"),
         trim_spaces("supplier_email").alias("_supplier_email"),
     )
-    keyed = lookup_id(keyed, dims["dim_category"], [("batch_id", "batch_id"), ("_cat", "category")], "category_id")
-    keyed = lookup_id(keyed, dims["dim_customer"], [("batch_id", "batch_id"), ("sale_customer_id", "source_id")], "customer_id")
-    keyed = lookup_id(keyed, dims["dim_seller"], [("batch_id", "batch_id"), ("sale_seller_id", "source_id")], "seller_id")
-    keyed = lookup_id(keyed, dims["dim_product"], [("batch_id", "batch_id"), ("sale_product_id", "source_id")], "product_id")
-    keyed = lowest_id_lookup(
-        keyed, dims["dim_store"],
-        [("batch_id", "batch_id"), ("_store_name", "store_name"), ("_store_email", "store_email")], "store_id",
+
+    def keys(table: str, cols: list[str]) -> DataFrame:
+        # Numbered dimensions are checkpoint-backed, so measuring them is a cheap scan.
+        return broadcast_if_small(dims[table].select("id", "batch_id", *cols))
+
+    keyed = lookup_id(keyed, keys("dim_category", ["category"]), [("batch_id", "batch_id"), ("_cat", "category")], "category_id")
+    keyed = lookup_id(
+        keyed, keys("dim_customer", ["source_id"]), [("batch_id", "batch_id"), ("sale_customer_id", "source_id")], "customer_id"
+    )
+    keyed = lookup_id(
+        keyed, keys("dim_seller", ["source_id"]), [("batch_id", "batch_id"), ("sale_seller_id", "source_id")], "seller_id"
     )
-    keyed = lowest_id_lookup(
-        keyed, dims["dim_supplier"],
-        [("batch_id", "batch_id"), ("_supplier_name", "supplier_name"), ("_supplier_email", "supplier_email")],
-        "supplier_id",
+    keyed = lookup_id(
+        keyed, keys("dim_product", ["source_id"]), [("batch_id", "batch_id"), ("sale_product_id", "source_id")], "product_id"
     )
+    for table, fk, pairs in [
+        ("dim_store", "store_id", [("batch_id", "batch_id"), ("_store_name", "store_name"), ("_store_email", "store_email")]),
+        ("dim_supplier", "supplier_id",
+         [("batch_id", "batch_id"), ("_supplier_name", "supplier_name"), ("_supplier_email", "supplier_email")]),
+    ]:
+        smallest = broadcast_if_small(smallest_ids(dims[table], pairs).persist())
+        keyed = lookup_id(keyed, smallest, pairs, fk)
     return keyed.select("batch_id", *DISTINCT_FACT_COLUMNS)
 
 
