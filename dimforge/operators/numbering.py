@@ -66,16 +66,30 @@ def global_rank(df: DataFrame, order: list[Column | str], rank_col: str) -> Data
     return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
+# Up to this many groups, per-group offsets travel as a literal map instead of a join.
+MAX_LITERAL_GROUPS = 10000
+
+
 def dense_ids_per_group(
     df: DataFrame, group: str, order: list[Column | str], id_col: str, starts: dict | None = None
 ) -> DataFrame:
     """Number rows ``starts[group]`` (default 1) upward within each group, in one numbering pass.
 
     All groups are numbered together on (group, order); each group's smallest
-    number (one row per group) then shifts its rows to start at its own start.
+    number then shifts its rows to start at its own start. With few groups the
+    shifts are applied as a literal map, so rows are not shuffled by group (a
+    join on a handful of group values would put each group in one task).
     """
     numbered = dense_ids(df, [ascending(group), *order], "_dpg_id", start=0)
     firsts = numbered.groupBy(group).agg(F.min("_dpg_id").alias("_dpg_first"))
+    starts = starts or {}
+    few = firsts.limit(MAX_LITERAL_GROUPS + 1).collect()
+    if len(few) <= MAX_LITERAL_GROUPS:
+        shift = {r[group]: int(starts.get(r[group], 1)) - int(r["_dpg_first"]) for r in few}
+        if not shift:
+            return numbered.withColumn(id_col, F.col("_dpg_id").cast("bigint")).drop("_dpg_id")
+        mapping = F.create_map(*[x for k, v in shift.items() for x in (F.lit(k), F.lit(v))])
+        return numbered.withColumn(id_col, (F.col("_dpg_id") + mapping[F.col(group)]).cast("bigint")).drop("_dpg_id")
     if starts:
         start_map = F.create_map(*[x for k, v in starts.items() for x in (F.lit(k), F.lit(int(v)))])
         begin = F.coalesce(start_map[F.col(group)], F.lit(1))
