@@ -41,9 +41,14 @@ def load_batches(staged: DataFrame) -> DataFrame:
 
 
 def stamp_batches(staged: DataFrame, batches: DataFrame) -> DataFrame:
-    """Add ``batch_id`` to every staged row (one small row per load is joined to each row)."""
-    right = batches.select(
-        F.col("batch_id"), F.col("source_file").alias("_b_file"), F.col("loaded_at").alias("_b_at")
+    """Add ``batch_id`` to every staged row (one small row per load is joined to each row).
+
+    One file may hold a large share of all rows, so the registry (one row per
+    load) is broadcast when its measured size allows instead of shuffling the
+    rows by file.
+    """
+    right = broadcast_if_small(
+        batches.select(F.col("batch_id"), F.col("source_file").alias("_b_file"), F.col("loaded_at").alias("_b_at"))
     )
     cond = F.col("source_file").eqNullSafe(F.col("_b_file")) & F.col("loaded_at").eqNullSafe(F.col("_b_at"))
     return staged.join(right, cond, "left").drop("_b_file", "_b_at")
@@ -85,7 +90,7 @@ def dim_customer(rows: DataFrame, pets: DataFrame) -> DataFrame:
     )
     linked = lookup_id(
         admitted,
-        pets,
+        broadcast_if_small(pets),
         [("batch_id", "batch_id"), ("_pt", "pet_type"), ("_pn", "pet_name"), ("_pb", "pet_breed")],
         "pet_id",
     )
