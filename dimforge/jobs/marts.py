@@ -39,6 +39,11 @@ def rpt_sales_supplier(spark: SparkSession, folder: str) -> DataFrame:
     return marts.sales_supplier(sales_model(spark, folder))
 
 
+def seller_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and average sale per seller ranked by revenue, top ten flagged, with country totals."""
+    return marts.sales_seller(sales_model(spark, folder))
+
+
 def rpt_product_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Three rankings by rating and reviews with rank-one flags and the rating-to-units correlation."""
     return marts.product_quality(sales_model(spark, folder))
@@ -245,3 +250,27 @@ SELECT a.sale_year, a.sale_month, CAST(a.rev AS DECIMAL(22,2)) AS monthly_revenu
        CAST(coalesce(a.rev - coalesce(c.rev, 0), 0) AS DECIMAL(23,2)) AS revenue_delta_vs_prev_year
 FROM m a LEFT JOIN m b ON b.idx = a.idx - 1 LEFT JOIN m c ON c.idx = a.idx - 12
 """
+
+_SELLERS = sql.first_row(
+    "sale_seller_id",
+    f"{sql.clean('seller_first_name')} AS seller_first_name, {sql.clean('seller_last_name')} AS seller_last_name, "
+    f"{sql.clean('seller_country')} AS seller_country",
+)
+
+SELLER_SALES_SQL = f"""
+WITH g AS (
+  SELECT sale_seller_id AS seller_key, sum(sale_total_price) AS total, count(*) AS n, avg(sale_total_price) AS avg_check
+  FROM sale_records GROUP BY sale_seller_id
+), j AS (
+  SELECT g.*, s.seller_first_name, s.seller_last_name, s.seller_country FROM g LEFT JOIN {_SELLERS} s ON g.seller_key = s._key
+), r AS (
+  SELECT *, row_number() OVER (ORDER BY total DESC NULLS LAST, seller_key ASC NULLS FIRST) AS rk,
+         sum(total) OVER (PARTITION BY seller_country) AS country_total
+  FROM j
+)
+SELECT CAST(seller_key AS BIGINT) AS seller_source_id, seller_first_name, seller_last_name, seller_country,
+       CAST(total AS DECIMAL(22,2)) AS total_revenue, CAST(n AS BIGINT) AS orders_count,
+       CAST(avg_check AS DECIMAL(16,6)) AS avg_check, CAST(rk AS INTEGER) AS seller_rank_by_revenue,
+       CASE WHEN rk <= 10 THEN 1 ELSE 0 END AS is_top_10_seller, CAST(country_total AS DECIMAL(32,2)) AS country_total_revenue
+FROM r
+"""

@@ -29,11 +29,13 @@ STAGED_FIRST = ["loaded_at", "source_file", "id"]
 class SalesModel:
     """Facts and members for the marts.
 
-    facts: product_key, customer_key, store_key, supplier_key, category, sale_date, sale_quantity, sale_total_price
+    facts: product_key, customer_key, seller_key, store_key, supplier_key, category, sale_date, sale_quantity,
+        sale_total_price
     products: product_key, product_name, product_rating, product_reviews, product_price, product_category
     customers: customer_key, customer_first_name, customer_last_name, customer_country
     stores: store_key, store_name, store_city, store_country
     suppliers: supplier_key, supplier_name, supplier_country
+    sellers: seller_key, seller_first_name, seller_last_name, seller_country
     """
 
     facts: DataFrame
@@ -41,6 +43,7 @@ class SalesModel:
     customers: DataFrame
     stores: DataFrame
     suppliers: DataFrame
+    sellers: DataFrame
 
 
 def first_rows(staged: DataFrame, key: Column, attrs: dict[str, Column], key_name: str) -> DataFrame:
@@ -64,6 +67,7 @@ def merged_model(staged: DataFrame) -> SalesModel:
     facts = staged.select(
         F.col("sale_product_id").alias("product_key"),
         F.col("sale_customer_id").alias("customer_key"),
+        F.col("sale_seller_id").alias("seller_key"),
         blank_to_null("store_email").alias("store_key"),
         blank_to_null("supplier_email").alias("supplier_key"),
         blank_to_null("pet_category").alias("category"),
@@ -103,7 +107,16 @@ def merged_model(staged: DataFrame) -> SalesModel:
         {"supplier_name": blank_to_null("supplier_name"), "supplier_country": blank_to_null("supplier_country")},
         "supplier_key",
     )
-    return SalesModel(facts, products, customers, stores, suppliers)
+    sellers = first_rows(
+        staged, F.col("sale_seller_id"),
+        {
+            "seller_first_name": blank_to_null("seller_first_name"),
+            "seller_last_name": blank_to_null("seller_last_name"),
+            "seller_country": blank_to_null("seller_country"),
+        },
+        "seller_key",
+    )
+    return SalesModel(facts, products, customers, stores, suppliers, sellers)
 
 
 def warehouse_model(tables: dict[str, DataFrame]) -> SalesModel:
@@ -112,6 +125,7 @@ def warehouse_model(tables: dict[str, DataFrame]) -> SalesModel:
     facts = tables["fact_sale"].join(categories, F.col("category_id") == F.col("_cid"), "left").select(
         F.col("product_id").alias("product_key"),
         F.col("customer_id").alias("customer_key"),
+        F.col("seller_id").alias("seller_key"),
         F.col("store_id").alias("store_key"),
         F.col("supplier_id").alias("supplier_key"),
         "category", "sale_date", "sale_quantity", "sale_total_price",
@@ -125,7 +139,10 @@ def warehouse_model(tables: dict[str, DataFrame]) -> SalesModel:
     )
     stores = tables["dim_store"].select(F.col("id").alias("store_key"), "store_name", "store_city", "store_country")
     suppliers = tables["dim_supplier"].select(F.col("id").alias("supplier_key"), "supplier_name", "supplier_country")
-    return SalesModel(facts, products, customers, stores, suppliers)
+    sellers = tables["dim_seller"].select(
+        F.col("id").alias("seller_key"), "seller_first_name", "seller_last_name", "seller_country"
+    )
+    return SalesModel(facts, products, customers, stores, suppliers, sellers)
 
 
 def _attach(groups: DataFrame, members: DataFrame, key: str, cols: list[Column | str]) -> DataFrame:
@@ -247,6 +264,23 @@ def sales_supplier(model: SalesModel, key_name: str = "supplier_email") -> DataF
     )
 
 
+def sales_seller(model: SalesModel, key_name: str = "seller_source_id") -> DataFrame:
+    """Revenue, orders and average sale per seller, ranked by revenue, top ten flagged, with country totals."""
+    groups = model.facts.groupBy("seller_key").agg(
+        F.sum("sale_total_price").alias("total_revenue"),
+        F.count(F.lit(1)).alias("orders_count"),
+        F.avg("sale_total_price").alias("avg_check"),
+    )
+    joined = _attach(groups, model.sellers, "seller_key", ["seller_first_name", "seller_last_name", "seller_country"])
+    ranked = global_rank(joined, [descending("total_revenue"), ascending("seller_key")], "seller_rank_by_revenue")
+    ranked = attach_group_total(ranked, "seller_country", "total_revenue", "country_total_revenue")
+    return ranked.select(
+        F.col("seller_key").alias(key_name), "seller_first_name", "seller_last_name", "seller_country",
+        "total_revenue", "orders_count", "avg_check", "seller_rank_by_revenue",
+        top_n_flag("seller_rank_by_revenue", 10).alias("is_top_10_seller"), "country_total_revenue",
+    )
+
+
 def product_quality(model: SalesModel, key_name: str = "product_source_id") -> DataFrame:
     """Three rankings by rating and reviews, rank-one flags, and the rating-to-units correlation on every row."""
     groups = model.facts.groupBy("product_key").agg(

@@ -15,6 +15,7 @@ CASES = [
     (marts.revenue_by_product_category, marts.CATEGORY_REVENUE_SQL),
     (marts.yearly_sales_trend, marts.YEARLY_TREND_SQL),
     (marts.calendar_month_comparison, marts.CALENDAR_MONTHS_SQL),
+    (marts.seller_sales_mart, marts.SELLER_SALES_SQL),
 ]
 
 
