@@ -56,10 +56,8 @@ def prefix_max_before(df: DataFrame, key: str, value: str, out_col: str) -> Data
     into a running maximum of earlier partitions and broadcast back, and rows
     combine it with the running maximum of earlier keys inside their partition.
     """
-    spark = df.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(value).alias("_pm_v"))
-    ranged = per_key.repartitionByRange(parts, F.col(key).asc()).withColumn("_pm_part", F.spark_partition_id())
+    ranged = per_key.repartitionByRange(F.col(key).asc()).withColumn("_pm_part", F.spark_partition_id())
     tagged = materialize(ranged)
     part_max = tagged.groupBy("_pm_part").agg(F.max("_pm_v").alias("_pm_pv"))
     earlier_parts = Window.orderBy("_pm_part").rowsBetween(Window.unboundedPreceding, -1)
