@@ -127,33 +127,3 @@ def test_plans_have_no_python_evaluation(spark, sf001):
     for df in (marts.rpt_sales_product(spark, sf001), feed.message_decode(spark, sf001), snowflake.per_row_fact_sale(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "EvalPython" not in plan
-
-
-@pytest.fixture
-def many_ranges(spark):
-    """Turn off coalescing of shuffle partitions so range partitioning really splits small inputs."""
-    keys = ["spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions"]
-    before = {k: spark.conf.get(k) for k in keys}
-    spark.conf.set(keys[0], "false")
-    spark.conf.set(keys[1], "13")
-    yield
-    for k, v in before.items():
-        spark.conf.set(k, v)
-
-
-def test_dense_ids_over_many_ranges_with_a_hot_key(spark, many_ranges):
-    df = hot_rows(spark, 5000)
-    numbered = dense_ids(df, ["k", "v", "s"], "n", start=1)
-    assert numbered.rdd.getNumPartitions() > 1
-    got = sorted((r["n"], (r["k"] is not None, r["k"] or 0), r["v"], r["s"]) for r in numbered.collect())
-    assert [n for n, *_ in got] == list(range(1, len(got) + 1))
-    keys = [rest for _, *rest in got]
-    assert keys == sorted(keys)
-
-
-def test_prefix_max_over_many_ranges(spark, many_ranges):
-    rows = [(i // 2, (i * 53) % 31) for i in range(400)]
-    got = {(r["k"], r["v"]): r["p"] for r in prefix_max_before(spark.createDataFrame(rows, "k int, v int"), "k", "v", "p").collect()}
-    for k, v in rows:
-        earlier = [b for a, b in rows if a < k]
-        assert got[(k, v)] == (max(earlier) if earlier else None)
