@@ -8,8 +8,8 @@ positions and the counts below see the same rows, and the per-partition counts
 (one row per partition, a proven-small table) are turned into offsets and
 broadcast back. Rows tied on the whole order are exact repeats or carry a scan
 position as the last tie-break, so a hot key is still spread over partitions.
-The number of ranges is left to adaptive execution, which only merges
-neighbouring ranges, so partitions follow the data size and keep their order.
+The number of ranges is ``spark.sql.shuffle.partitions``, the knob a team sizes
+for its data, so every step downstream of the checkpoint keeps that parallelism.
 """
 
 from __future__ import annotations
@@ -38,10 +38,11 @@ def _as_order(item: Column | str) -> Column:
 
 def dense_ids(df: DataFrame, order: list[Column | str], id_col: str, start: int = 1) -> DataFrame:
     """Append ``id_col`` = start, start+1, ... following ``order`` (strings mean ascending, NULLs first)."""
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keys = [_as_order(o) for o in order] + [F.col("_dense_tie").asc()]
     ranged = (
         df.withColumn("_dense_tie", F.monotonically_increasing_id())
-        .repartitionByRange(*keys)
+        .repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_dense_pos", F.monotonically_increasing_id())
         .drop("_dense_tie")
