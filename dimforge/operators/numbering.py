@@ -8,8 +8,8 @@ positions and the counts below see the same rows, and the per-partition counts
 (one row per partition, a proven-small table) are turned into offsets and
 broadcast back. Rows tied on the whole order are exact repeats or carry a scan
 position as the last tie-break, so a hot key is still spread over partitions.
-The number of ranges is ``spark.sql.shuffle.partitions``, the knob a team sizes
-for its data, so every step downstream of the checkpoint keeps that parallelism.
+The number of ranges follows the optimizer's size estimate of the input,
+bounded by the session's cores and ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
@@ -36,9 +36,29 @@ def _as_order(item: Column | str) -> Column:
     return ascending(item) if isinstance(item, str) else item
 
 
+def range_partitions(df: DataFrame) -> int:
+    """How many ranges to split ``df`` into for a sort-like step.
+
+    One range per advisory partition size of the optimizer's size estimate for
+    ``df`` (no job runs), at least the session's cores and at most
+    ``spark.sql.shuffle.partitions``. Tiny inputs then stay on a few partitions
+    and large ones get as many as the session allows.
+    """
+    spark = df.sparkSession
+    cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    floor = max(1, spark.sparkContext.defaultParallelism)
+    target = int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "67108864").rstrip("bB") or 67108864)
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return cap
+    wanted = -(-size // max(1, target))
+    return max(1, min(cap, max(floor, wanted)))
+
+
 def dense_ids(df: DataFrame, order: list[Column | str], id_col: str, start: int = 1) -> DataFrame:
     """Append ``id_col`` = start, start+1, ... following ``order`` (strings mean ascending, NULLs first)."""
-    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = range_partitions(df)
     keys = [_as_order(o) for o in order] + [F.col("_dense_tie").asc()]
     ranged = (
         df.withColumn("_dense_tie", F.monotonically_increasing_id())

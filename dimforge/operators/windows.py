@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.operators.members import broadcast_if_small
+from dimforge.operators.numbering import range_partitions
 from dimforge.session import materialize
 
 
@@ -56,8 +57,8 @@ def prefix_max_before(df: DataFrame, key: str, value: str, out_col: str) -> Data
     into a running maximum of earlier partitions and broadcast back, and rows
     combine it with the running maximum of earlier keys inside their partition.
     """
-    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(value).alias("_pm_v"))
+    parts = range_partitions(per_key)
     ranged = per_key.repartitionByRange(parts, F.col(key).asc()).withColumn("_pm_part", F.spark_partition_id())
     tagged = materialize(ranged)
     part_max = tagged.groupBy("_pm_part").agg(F.max("_pm_v").alias("_pm_pv"))

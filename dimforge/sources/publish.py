@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.operators.numbering import range_partitions
+
 
 def publish_sorted(df: DataFrame, path: str, keys: list[str]) -> None:
     """Replace the table at ``path`` with ``df`` stored in ascending order of ``keys`` (NULLs first)."""
     order: list[Column] = [F.col(k).asc_nulls_first() for k in keys]
-    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = range_partitions(df)
     df.repartitionByRange(parts, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
 
 
