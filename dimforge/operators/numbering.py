@@ -5,8 +5,9 @@ Instead the table is range-partitioned on the requested order, each row takes
 its position inside its partition from ``monotonically_increasing_id`` (whose
 upper bits are the partition index), the tagged table is checkpointed so the
 positions and the counts below see the same rows, and the per-partition counts
-(one row per partition, a proven-small table) are turned into offsets and
-broadcast back. Rows tied on the whole order are exact repeats or carry a scan
+(one row per partition, a proven-small table) are turned into offsets that
+travel with the plan as a literal array (or, beyond many thousands of ranges,
+as a broadcast table of the same size). Rows tied on the whole order are exact repeats or carry a scan
 position as the last tie-break, so a hot key is still spread over partitions.
 The number of ranges follows the optimizer's size estimate of the input,
 bounded by the session's cores and ``spark.sql.shuffle.partitions``.
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from dimforge.session import materialize
 
 _POS_BITS = 33
+# Up to this many ranges, per-range offsets are applied as a literal array;
+# beyond it, as a broadcast table with one row per range.
+MAX_LITERAL_OFFSETS = 20000
 
 
 def ascending(name: str) -> Column:
@@ -71,11 +75,22 @@ def dense_ids(df: DataFrame, order: list[Column | str], id_col: str, start: int
     part = F.shiftright(F.col("_dense_pos"), _POS_BITS)
     index = F.col("_dense_pos").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     counts = tagged.groupBy(part.alias("_dense_part")).agg(F.count(F.lit(1)).alias("_dense_n"))
+    if parts <= MAX_LITERAL_OFFSETS:
+        # One count per range: prefix sums become a literal array indexed by range.
+        sizes = {int(r["_dense_part"]): int(r["_dense_n"]) for r in counts.collect()}
+        offsets, running = [], 0
+        for p in range(max(sizes, default=-1) + 1):
+            offsets.append(running)
+            running += sizes.get(p, 0)
+        if not offsets:
+            return tagged.withColumn(id_col, F.lit(None).cast("bigint")).drop("_dense_pos")
+        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
+        return tagged.withColumn(id_col, (F.lit(start) + offset + index).cast("bigint")).drop("_dense_pos")
     before = Window.orderBy("_dense_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_dense_part", F.coalesce(F.sum("_dense_n").over(before), F.lit(0)).alias("_dense_off"))
+    table = counts.select("_dense_part", F.coalesce(F.sum("_dense_n").over(before), F.lit(0)).alias("_dense_off"))
     return (
         tagged.withColumn("_dense_part", part)
-        .join(F.broadcast(offsets), "_dense_part")
+        .join(F.broadcast(table), "_dense_part")
         .withColumn(id_col, (F.lit(start) + F.col("_dense_off") + index).cast("bigint"))
         .drop("_dense_part", "_dense_off", "_dense_pos")
     )

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.operators.members import broadcast_if_small
 from dimforge.operators.numbering import range_partitions
 from dimforge.session import materialize
 
@@ -41,12 +40,12 @@ def lag_deltas(series: DataFrame, order: list[Column], value: str, offsets: dict
 def attach_group_total(df: DataFrame, key: str, measure: str, out_col: str) -> DataFrame:
     """Add the sum of ``measure`` over all rows sharing ``key`` (NULL keys form one group).
 
-    Keys such as a city often have few values; the totals (one row per key) are
-    broadcast when their measured size allows, so rows are not shuffled by a
-    key that could put most of them in one task.
+    Keys such as a city often have few values; then the totals (one row per
+    key) are small and adaptive execution turns the join into a broadcast from
+    their measured size, so rows are not funnelled into one task per key.
     """
-    totals = df.groupBy(key).agg(F.sum(measure).alias(out_col)).withColumnRenamed(key, "_gt_key").persist()
-    return df.join(broadcast_if_small(totals), F.col(key).eqNullSafe(F.col("_gt_key")), "left").drop("_gt_key")
+    totals = df.groupBy(key).agg(F.sum(measure).alias(out_col)).withColumnRenamed(key, "_gt_key")
+    return df.join(totals, F.col(key).eqNullSafe(F.col("_gt_key")), "left").drop("_gt_key")
 
 
 def prefix_max_before(df: DataFrame, key: str, value: str, out_col: str) -> DataFrame:

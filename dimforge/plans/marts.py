@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from dimforge.functions import blank_to_null, leading_date
 from dimforge.operators.aggregates import pearson
-from dimforge.operators.members import broadcast_if_small
 from dimforge.operators.numbering import ascending, descending, global_rank
 from dimforge.operators.windows import attach_group_total, lag_deltas, top_n_flag
 
@@ -181,11 +180,10 @@ def sales_customer(model: SalesModel, key_name: str = "customer_source_id") -> D
         F.avg("sale_total_price").alias("avg_check"),
     )
     joined = _attach(groups, model.customers, "customer_key", ["customer_first_name", "customer_last_name", "customer_country"])
-    per_country = broadcast_if_small(
+    per_country = (
         model.customers.where(F.col("customer_country").isNotNull())
         .groupBy(F.col("customer_country").alias("_country"))
         .agg(F.count(F.lit(1)).alias("customers_in_country"))
-        .persist()
     )
     joined = joined.join(per_country, F.col("customer_country") == F.col("_country"), "left").drop("_country")
     ranked = global_rank(joined, [descending("total_purchase_amount"), ascending("customer_key")], "customer_rank_by_revenue")
