@@ -8,11 +8,17 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables written by ``stored`` in this run: folder -> session, and DataFrame -> folder.
+_kept: dict[str, SparkSession] = {}
+_folders: dict[int, tuple[weakref.ref, str]] = {}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting one only for a local session that has none."""
@@ -35,6 +41,42 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/dimforge-work/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
+
+    Later steps read only the columns they need, and a lost executor costs no
+    recomputation. ``discard`` removes the table; what is left goes when the
+    program ends.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _kept[path] = spark
+    _folders[id(table)] = (weakref.ref(table), path)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``stored`` wrote and that no later step reads."""
+    for table in tables:
+        ref, path = _folders.pop(id(table), (None, None))
+        if ref is not None and ref() is table:
+            _remove(_kept.pop(path), path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+@atexit.register
+def _remove_the_rest() -> None:
+    for path, spark in list(_kept.items()):
+        if spark.sparkContext._jsc is not None:
+            _remove(spark, path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
     checkpoint_root(df.sparkSession)
