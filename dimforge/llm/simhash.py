@@ -16,7 +16,6 @@ task gets an unbounded group and no pair is missed.
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +34,8 @@ _UNSIGNED = (1 << 64) - 1
 _SHINGLES_AT_ONCE = 1 << 16
 # Fingerprints in one part of a shard.
 PART_SIZE = 1024
-# Aimed-at number of unrelated fingerprints in a shard.
-SHARD_SIZE = 16
+# Blocks on which the fingerprints of a shard agree: 27 bits at a distance of 4.
+SHARED_BLOCKS = 3
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -124,18 +123,12 @@ def shard_masks(max_distance: int, shared_blocks: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def _shared_blocks(count: int, max_distance: int) -> int:
-    """The fewest blocks whose bits tell unrelated fingerprints apart, for so many fingerprints."""
-    bits = max(1.0, math.log2(max(1, count) / SHARD_SIZE))
-    return next(n for n in range(1, 64) if n == 63 - max_distance or 64 * n / (max_distance + n) >= bits)
-
-
 def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints within ``max_distance`` bits of each other, directly or by others.
 
     ``fingerprints`` has one column, ``fingerprint``, of distinct integers.
     """
-    masks = shard_masks(max_distance, _shared_blocks(fingerprints.count(), max_distance))
+    masks = shard_masks(max_distance, SHARED_BLOCKS)
     shards = F.array(
         *[
             F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
