@@ -1,18 +1,15 @@
 """Dimension membership: which rows become members and which member a row points at.
 
-``first_seen_members`` keeps the attributes of the first row per natural key
-(partial aggregation, so a hot key is combined map-side). ``lookup_id`` and
-``lowest_id_lookup`` resolve surrogate keys with plain equi-joins; AQE picks the
-join strategy and splits skewed partitions at run time.
+``first_seen_candidates`` keeps the attributes of the first row per natural key
+(partial aggregation, so a hot key is combined map-side). ``lookup_id`` resolves
+surrogate keys with plain equi-joins; AQE broadcasts small sides by their real
+size and splits skewed partitions at run time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from dimforge.operators.numbering import dense_ids
 
 
 def first_seen_candidates(
@@ -40,58 +37,6 @@ def first_seen_candidates(
     )
 
 
-def first_seen_members(
-    events: DataFrame,
-    key: list[str],
-    attrs: list[str],
-    order: list[str],
-    admit: Column | None = None,
-    start: int = 1,
-) -> DataFrame:
-    """Like ``first_seen_candidates``, numbered ``start``, ``start+1`` ... in order of first event."""
-    flat = first_seen_candidates(events, key, attrs, order, admit)
-    numbered = dense_ids(flat, [f"first_{c}" for c in order], "id", start=start)
-    return numbered.select("id", *flat.columns)
-
-
-def broadcast_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when its size is under the session's broadcast threshold.
-
-    The size is the row count (given, or counted once) times the schema's row
-    width; beyond the threshold the frame is returned unchanged and the join
-    shuffles, with AQE still splitting skewed partitions.
-    """
-    spark = df.sparkSession
-    limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
-    if limit <= 0:
-        return df
-    width = sum(_width(f.dataType) for f in df.schema.fields) + 8
-    count = df.count() if rows is None else rows
-    return F.broadcast(df) if count * width <= limit else df
-
-
-def _width(dtype: T.DataType) -> int:
-    """Estimated bytes of one value: text counts as 32 bytes, fixed-width types as their size."""
-    if isinstance(dtype, T.StringType):
-        return 32
-    if isinstance(dtype, (T.IntegerType, T.DateType, T.FloatType)):
-        return 4
-    if isinstance(dtype, T.DecimalType):
-        return 16
-    if isinstance(dtype, T.StructType):
-        return sum(_width(f.dataType) for f in dtype.fields)
-    return 8
-
-
-def _bytes(text: str) -> int:
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    t = str(text).strip().lower()
-    for suffix in sorted(units, key=len, reverse=True):
-        if t.endswith(suffix) and t[: -len(suffix)].strip().lstrip("-").isdigit():
-            return int(t[: -len(suffix)]) * units[suffix]
-    return int(t)
-
-
 def lookup_id(
     rows: DataFrame,
     members: DataFrame,
@@ -118,13 +63,6 @@ def lookup_id(
     return rows.join(right, cond, "left").drop(*[f"_lk{i}" for i in range(len(pairs))])
 
 
-def lowest_id_lookup(
-    rows: DataFrame, members: DataFrame, pairs: list[tuple[str, str]], out_col: str, id_col: str = "id"
-) -> DataFrame:
-    """Left-join the smallest member id per key, so the row is never multiplied."""
-    return lookup_id(rows, smallest_ids(members, pairs, id_col), pairs, out_col, null_safe=False, id_col=id_col)
-
-
 def smallest_ids(members: DataFrame, pairs: list[tuple[str, str]], id_col: str = "id") -> DataFrame:
     """The smallest member id per key (pre-aggregated, one row per key)."""
     keys = [m for _, m in pairs]

@@ -1,16 +1,15 @@
 """Dense, deterministic numbering of a whole table without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Instead the table is range-partitioned on the requested order, each row takes
-its position inside its partition from ``monotonically_increasing_id`` (whose
-upper bits are the partition index), the tagged table is checkpointed so the
-positions and the counts below see the same rows, and the per-partition counts
-(one row per partition, a proven-small table) are turned into offsets that
-travel with the plan as a literal array (or, beyond many thousands of ranges,
-as a broadcast table of the same size). Rows tied on the whole order are exact repeats or carry a scan
-position as the last tie-break, so a hot key is still spread over partitions.
-The number of ranges follows the optimizer's size estimate of the input,
-bounded by the session's cores and ``spark.sql.shuffle.partitions``.
+Instead the table is range-partitioned on the requested order, and each row takes
+its position inside its range from ``monotonically_increasing_id``, whose upper
+bits are the partition index. The rows are stored with these positions, so that
+they and the counts per range stay the same however often they are read; running
+totals of the counts, one row per range, then turn positions into numbers. Rows
+tied on the whole order are told apart by where they stood in the input, so a hot
+key is still spread over ranges. The number of ranges grows with the rows.
+
+Callers select the columns they need first: all columns are sorted and stored.
 """
 
 from __future__ import annotations
@@ -18,12 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.session import materialize
+from dimforge.session import discard, stored
 
 _POS_BITS = 33
-# Up to this many ranges, per-range offsets are applied as a literal array;
-# beyond it, as a broadcast table with one row per range.
-MAX_LITERAL_OFFSETS = 20000
+ROWS_PER_RANGE = 1_000_000
 
 
 def ascending(name: str) -> Column:
@@ -40,57 +37,32 @@ def _as_order(item: Column | str) -> Column:
     return ascending(item) if isinstance(item, str) else item
 
 
-def range_partitions(df: DataFrame) -> int:
-    """How many ranges to split ``df`` into for a sort-like step.
-
-    One range per advisory partition size of the optimizer's size estimate for
-    ``df`` (no job runs), at least the session's cores and at most
-    ``spark.sql.shuffle.partitions``. Tiny inputs then stay on a few partitions
-    and large ones get as many as the session allows.
-    """
-    spark = df.sparkSession
-    cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    floor = max(1, spark.sparkContext.defaultParallelism)
-    target = int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "67108864").rstrip("bB") or 67108864)
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return cap
-    wanted = -(-size // max(1, target))
-    return max(1, min(cap, max(floor, wanted)))
+def range_count(table: DataFrame) -> int:
+    """Ranges to split a stored table into for sorting: at least one for each core."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, table.count() // ROWS_PER_RANGE + 1)
 
 
 def dense_ids(df: DataFrame, order: list[Column | str], id_col: str, start: int = 1) -> DataFrame:
     """Append ``id_col`` = start, start+1, ... following ``order`` (strings mean ascending, NULLs first)."""
-    parts = range_partitions(df)
+    source = stored(df, "unnumbered")
     keys = [_as_order(o) for o in order] + [F.col("_dense_tie").asc()]
     ranged = (
-        df.withColumn("_dense_tie", F.monotonically_increasing_id())
-        .repartitionByRange(parts, *keys)
+        source.withColumn("_dense_tie", F.monotonically_increasing_id())
+        .repartitionByRange(range_count(source), *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_dense_pos", F.monotonically_increasing_id())
         .drop("_dense_tie")
     )
-    tagged = materialize(ranged)
-    part = F.shiftright(F.col("_dense_pos"), _POS_BITS)
+    tagged = stored(ranged, "numbered")
+    discard(source)
+    part = F.shiftright(F.col("_dense_pos"), _POS_BITS).alias("_dense_part")
     index = F.col("_dense_pos").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
-    counts = tagged.groupBy(part.alias("_dense_part")).agg(F.count(F.lit(1)).alias("_dense_n"))
-    if parts <= MAX_LITERAL_OFFSETS:
-        # One count per range: prefix sums become a literal array indexed by range.
-        sizes = {int(r["_dense_part"]): int(r["_dense_n"]) for r in counts.collect()}
-        offsets, running = [], 0
-        for p in range(max(sizes, default=-1) + 1):
-            offsets.append(running)
-            running += sizes.get(p, 0)
-        if not offsets:
-            return tagged.withColumn(id_col, F.lit(None).cast("bigint")).drop("_dense_pos")
-        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
-        return tagged.withColumn(id_col, (F.lit(start) + offset + index).cast("bigint")).drop("_dense_pos")
     before = Window.orderBy("_dense_part").rowsBetween(Window.unboundedPreceding, -1)
-    table = counts.select("_dense_part", F.coalesce(F.sum("_dense_n").over(before), F.lit(0)).alias("_dense_off"))
+    offsets = tagged.groupBy(part).count().select("_dense_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_dense_off"))
+    # The offsets have one row for each range.
     return (
-        tagged.withColumn("_dense_part", part)
-        .join(F.broadcast(table), "_dense_part")
+        tagged.select("*", part)
+        .join(F.broadcast(offsets), "_dense_part")
         .withColumn(id_col, (F.lit(start) + F.col("_dense_off") + index).cast("bigint"))
         .drop("_dense_part", "_dense_off", "_dense_pos")
     )
@@ -102,37 +74,23 @@ def global_rank(df: DataFrame, order: list[Column | str], rank_col: str) -> Data
     return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
-# Up to this many groups, per-group offsets travel as a literal map instead of a join.
-MAX_LITERAL_GROUPS = 10000
-
-
 def dense_ids_per_group(
     df: DataFrame, group: str, order: list[Column | str], id_col: str, starts: dict | None = None
 ) -> DataFrame:
     """Number rows ``starts[group]`` (default 1) upward within each group, in one numbering pass.
 
     All groups are numbered together on (group, order); each group's smallest
-    number then shifts its rows to start at its own start. With few groups the
-    shifts are applied as a literal map, so rows are not shuffled by group (a
-    join on a handful of group values would put each group in one task).
+    number then shifts its rows to its own start. Rows with a NULL group form a
+    group of their own.
     """
     numbered = dense_ids(df, [ascending(group), *order], "_dpg_id", start=0)
-    firsts = numbered.groupBy(group).agg(F.min("_dpg_id").alias("_dpg_first"))
-    starts = starts or {}
-    few = firsts.limit(MAX_LITERAL_GROUPS + 1).collect()
-    if len(few) <= MAX_LITERAL_GROUPS:
-        shift = {r[group]: int(starts.get(r[group], 1)) - int(r["_dpg_first"]) for r in few}
-        if not shift:
-            return numbered.withColumn(id_col, F.col("_dpg_id").cast("bigint")).drop("_dpg_id")
-        mapping = F.create_map(*[x for k, v in shift.items() for x in (F.lit(k), F.lit(v))])
-        return numbered.withColumn(id_col, (F.col("_dpg_id") + mapping[F.col(group)]).cast("bigint")).drop("_dpg_id")
+    begin = F.lit(1)
     if starts:
-        start_map = F.create_map(*[x for k, v in starts.items() for x in (F.lit(k), F.lit(int(v)))])
-        begin = F.coalesce(start_map[F.col(group)], F.lit(1))
-    else:
-        begin = F.lit(1)
+        begin = F.coalesce(F.create_map(*[F.lit(x) for pair in starts.items() for x in pair])[F.col("_dpg_group")], begin)
+    shifts = numbered.groupBy(F.col(group).alias("_dpg_group")).agg(F.min("_dpg_id").alias("_dpg_first"))
+    shifts = shifts.select("_dpg_group", (begin - F.col("_dpg_first")).alias("_dpg_shift"))
     return (
-        numbered.join(firsts, group)
-        .withColumn(id_col, (F.col("_dpg_id") - F.col("_dpg_first") + begin).cast("bigint"))
-        .drop("_dpg_id", "_dpg_first")
+        numbered.join(shifts, F.col(group).eqNullSafe(F.col("_dpg_group")))
+        .withColumn(id_col, (F.col("_dpg_id") + F.col("_dpg_shift")).cast("bigint"))
+        .drop("_dpg_id", "_dpg_group", "_dpg_shift")
     )

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.operators.numbering import range_partitions
-from dimforge.session import materialize
+from dimforge.operators.numbering import range_count
+from dimforge.session import discard, stored
 
 
 def top_n_flag(rank: Column | str, n: int) -> Column:
@@ -52,14 +52,15 @@ def prefix_max_before(df: DataFrame, key: str, value: str, out_col: str) -> Data
     """For each row, the largest ``value`` among rows with a strictly smaller ``key`` (NULL if none).
 
     Runs as a distributed scan: keys are collapsed, range-partitioned and
-    checkpointed; each partition's maximum (one row per partition) is turned
+    stored; each partition's maximum (one row per partition) is turned
     into a running maximum of earlier partitions and broadcast back, and rows
     combine it with the running maximum of earlier keys inside their partition.
     """
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(value).alias("_pm_v"))
-    parts = range_partitions(per_key)
-    ranged = per_key.repartitionByRange(parts, F.col(key).asc()).withColumn("_pm_part", F.spark_partition_id())
-    tagged = materialize(ranged)
+    per_key = stored(per_key, "maxima")
+    ranged = per_key.repartitionByRange(range_count(per_key), F.col(key).asc()).withColumn("_pm_part", F.spark_partition_id())
+    tagged = stored(ranged, "maxima")
+    discard(per_key)
     part_max = tagged.groupBy("_pm_part").agg(F.max("_pm_v").alias("_pm_pv"))
     earlier_parts = Window.orderBy("_pm_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = part_max.select("_pm_part", F.max("_pm_pv").over(earlier_parts).alias("_pm_carry"))

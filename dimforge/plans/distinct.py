@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions import guarded_date, present, trim_spaces
-from dimforge.operators.members import broadcast_if_small, lookup_id, smallest_ids
+from dimforge.operators.members import lookup_id, smallest_ids
 from dimforge.operators.numbering import dense_ids
 from dimforge.schema import PRODUCT_ATTRS, PRODUCT_DATES, PRODUCT_TEXT, SELLER_ATTRS, STORE_ATTRS, SUPPLIER_ATTRS
 
@@ -41,15 +41,8 @@ def load_batches(staged: DataFrame) -> DataFrame:
 
 
 def stamp_batches(staged: DataFrame, batches: DataFrame) -> DataFrame:
-    """Add ``batch_id`` to every staged row (one small row per load is joined to each row).
-
-    One file may hold a large share of all rows, so the registry (one row per
-    load) is broadcast when its measured size allows instead of shuffling the
-    rows by file.
-    """
-    right = broadcast_if_small(
-        batches.select(F.col("batch_id"), F.col("source_file").alias("_b_file"), F.col("loaded_at").alias("_b_at"))
-    )
+    """Add ``batch_id`` to every staged row (one small row per load is joined to each row)."""
+    right = batches.select("batch_id", F.col("source_file").alias("_b_file"), F.col("loaded_at").alias("_b_at"))
     cond = F.col("source_file").eqNullSafe(F.col("_b_file")) & F.col("loaded_at").eqNullSafe(F.col("_b_at"))
     return staged.join(right, cond, "left").drop("_b_file", "_b_at")
 
@@ -90,7 +83,7 @@ def dim_customer(rows: DataFrame, pets: DataFrame) -> DataFrame:
     )
     linked = lookup_id(
         admitted,
-        broadcast_if_small(pets),
+        pets,
         [("batch_id", "batch_id"), ("_pt", "pet_type"), ("_pn", "pet_name"), ("_pb", "pet_breed")],
         "pet_id",
     )
@@ -143,8 +136,7 @@ def fact_rows(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     )
 
     def keys(table: str, cols: list[str]) -> DataFrame:
-        # Numbered dimensions are checkpoint-backed, so measuring them is a cheap scan.
-        return broadcast_if_small(dims[table].select("id", "batch_id", *cols))
+        return dims[table].select("id", "batch_id", *cols)
 
     keyed = lookup_id(keyed, keys("dim_category", ["category"]), [("batch_id", "batch_id"), ("_cat", "category")], "category_id")
     keyed = lookup_id(
@@ -161,8 +153,7 @@ def fact_rows(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         ("dim_supplier", "supplier_id",
          [("batch_id", "batch_id"), ("_supplier_name", "supplier_name"), ("_supplier_email", "supplier_email")]),
     ]:
-        smallest = broadcast_if_small(smallest_ids(dims[table], pairs).persist())
-        keyed = lookup_id(keyed, smallest, pairs, fk)
+        keyed = lookup_id(keyed, smallest_ids(dims[table], pairs), pairs, fk)
     return keyed.select("batch_id", *DISTINCT_FACT_COLUMNS)
 
 

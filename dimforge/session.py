@@ -77,23 +77,6 @@ def _remove_the_rest() -> None:
             _remove(spark, path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored in ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that arrives in fewer partitions than the session has cores.
-
-    Small inputs stored as one file are read by one task; CPU-heavy steps on
-    them (such as decoding JSON) then use one core. Large inputs already have
-    many partitions and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
