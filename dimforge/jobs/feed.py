@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from dimforge.jobs import sql_text as sql
 from dimforge.plans import checks
 from dimforge.plans.audits import repeated_messages
-from dimforge.plans.first_seen import FEED_ORDER, build_first_seen
+from dimforge.plans.first_seen import FEED_ORDER, build_dimension, build_first_seen, missing_keys
 from dimforge.plans.staging import product_member_additions, store_member_additions
 from dimforge.schema import EXPORT_NAMES, SNOWFLAKE_EDGES
-from dimforge.session import read_table, work_path
+from dimforge.session import discard, exists, read_table, stored, work_path
 from dimforge.sources.messages import decode_messages
 
 
@@ -32,37 +32,37 @@ def message_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_seen_dim_pet(spark: SparkSession, folder: str) -> DataFrame:
     """Pet members of the feed: one per (type, name, breed, file), first event wins."""
-    return feed_warehouse(spark, folder)["dim_pet"]
+    return build_dimension(feed_events(spark, folder), FEED_ORDER, "dim_pet")
 
 
 def first_seen_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customer members of the feed: one per (source id, file), attributes and pet of the first event."""
-    return feed_warehouse(spark, folder)["dim_customer"]
+    return build_dimension(feed_events(spark, folder), FEED_ORDER, "dim_customer")
 
 
 def first_seen_dim_seller(spark: SparkSession, folder: str) -> DataFrame:
     """Seller members of the feed: one per (source id, file)."""
-    return feed_warehouse(spark, folder)["dim_seller"]
+    return build_dimension(feed_events(spark, folder), FEED_ORDER, "dim_seller")
 
 
 def first_seen_dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
     """Supplier members of the feed: one per (e-mail, file); the name is not part of the key."""
-    return feed_warehouse(spark, folder)["dim_supplier"]
+    return build_dimension(feed_events(spark, folder), FEED_ORDER, "dim_supplier")
 
 
 def first_seen_dim_store(spark: SparkSession, folder: str) -> DataFrame:
     """Store members of the feed: one per (e-mail, file); a later second phone number is not recorded."""
-    return feed_warehouse(spark, folder)["dim_store"]
+    return build_dimension(feed_events(spark, folder), FEED_ORDER, "dim_store")
 
 
 def first_seen_dim_category(spark: SparkSession, folder: str) -> DataFrame:
     """Category members of the feed: one per non-blank pet category and file."""
-    return feed_warehouse(spark, folder)["dim_category"]
+    return build_dimension(feed_events(spark, folder), FEED_ORDER, "dim_category")
 
 
 def first_seen_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Product members of the feed: one per (source id, file), dates kept as text."""
-    return feed_warehouse(spark, folder)["dim_product"]
+    return build_dimension(feed_events(spark, folder), FEED_ORDER, "dim_product")
 
 
 def first_seen_fact_sale(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,23 +72,22 @@ def first_seen_fact_sale(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, facts and products of the feed warehouse side by side."""
-    messages = read_table(spark, folder, "sale_messages")
-    tables = feed_warehouse(spark, folder)
-    source = messages.agg(F.count(F.lit(1)).alias("source_rows")).first()["source_rows"]
-    products = tables["dim_product"].agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return tables["fact_sale"].agg(
-        F.lit(source).cast("bigint").alias("source_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
-        F.lit(products).cast("bigint").alias("products"),
+    products = F.struct("source_file", "sale_product_id")
+    admitted = F.col("source_file").isNotNull() & F.col("sale_product_id").isNotNull()
+    source = read_table(spark, folder, "sale_messages").agg(F.count(F.lit(1)).alias("source_rows"))
+    built = feed_events(spark, folder).agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.count_distinct(F.when(admitted, products)).alias("products")
     )
+    return source.join(built, F.lit(True))
 
 
 def missing_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Facts of the feed warehouse with a NULL in each foreign key (it does not look for orphans)."""
-    fact = feed_warehouse(spark, folder)["fact_sale"]
-    return fact.agg(
+    events = feed_events(spark, folder)
+    missing = missing_keys(events)
+    return events.agg(
         *[
-            F.count_if(F.col(fk).isNull()).cast("bigint").alias(name)
+            missing[fk].alias(name)
             for fk, name in [
                 ("customer_id", "missing_customers"), ("seller_id", "missing_seller"),
                 ("product_id", "missing_products"), ("supplier_id", "missing_suppliers"),
@@ -134,24 +133,32 @@ def message_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_messages(read_table(spark, folder, "sale_messages"))
 
 
-def _upsert(spark: SparkSession, folder: str, table: str, additions) -> DataFrame:
-    stored = read_table(spark, folder, table)
-    target = work_path(spark, table)
-    stored.write.mode("overwrite").parquet(target)
+def _upsert(spark: SparkSession, folder: str, table: str, additions, target: str | None) -> DataFrame:
+    target = target or work_path(spark, table)
+    if not exists(spark, target):
+        read_table(spark, folder, table).write.parquet(target)
     current = spark.read.parquet(target)
-    added = additions(feed_events(spark, folder), current, FEED_ORDER)
+    # The new members are stored first: a table can't be read while it is added to.
+    added = stored(additions(feed_events(spark, folder), current, FEED_ORDER), "members")
     added.write.mode("append").parquet(target)
+    discard(added)
     return spark.read.parquet(target)
 
 
-def product_member_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Append product members for unseen (file, source id) keys of the feed to the stored products."""
-    return _upsert(spark, folder, "product_members", product_member_additions)
+def product_member_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Append product members for unseen (file, source id) keys of the feed to the products stored at ``target``.
+
+    Where nothing is stored yet, or without a target, it starts from a copy of the ``product_members`` table.
+    """
+    return _upsert(spark, folder, "product_members", product_member_additions, target)
+
 
+def store_member_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Append store members for unseen (file, store e-mail) keys of the feed to the stores stored at ``target``.
 
-def store_member_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Append store members for unseen (file, store e-mail) keys of the feed to the stored stores."""
-    return _upsert(spark, folder, "store_members", store_member_additions)
+    Where nothing is stored yet, or without a target, it starts from a copy of the ``store_members`` table.
+    """
+    return _upsert(spark, folder, "store_members", store_member_additions, target)
 
 
 # Reference SQL (DuckDB) for the feed jobs, written directly over sale_messages.

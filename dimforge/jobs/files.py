@@ -40,18 +40,19 @@ def export_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def load_files(spark: SparkSession, records: DataFrame, target: str) -> DataFrame:
-    """Type the records (aborting on a bad value), number the files, write staging table and batch registry."""
+    """Type the records (aborting on a bad value), number the files, write staging table, then batch registry."""
     typed = typed_records(records)
     files = typed.select("source_file").distinct()
     batches = dense_ids(files, ["source_file"], "load_batch_id")
-    loaded_at = F.current_timestamp()
-    batches.select(F.col("load_batch_id").alias("batch_id"), "source_file", loaded_at.alias("loaded_at")).write.mode(
-        "overwrite"
-    ).parquet(f"{target}/load_batches")
     staged = typed.join(batches, "source_file").select(
         *[F.col(c).cast("int").alias(c) if c == "row_no" else F.col(c) for c in STAGED_FILE_COLUMNS]
     )
     staged.write.mode("overwrite").parquet(f"{target}/staged")
+    # Only a complete load is registered.
+    loaded_at = F.current_timestamp()
+    batches.select(F.col("load_batch_id").alias("batch_id"), "source_file", loaded_at.alias("loaded_at")).write.mode(
+        "overwrite"
+    ).parquet(f"{target}/load_batches")
     return spark.read.parquet(f"{target}/staged")
 
 

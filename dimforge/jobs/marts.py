@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.jobs import sql_text as sql
 from dimforge.plans import marts
-from dimforge.session import read_table
+from dimforge.session import read_table, work_path
+from dimforge.sources.publish import publish_sorted
 
 
 def sales_model(spark: SparkSession, folder: str) -> marts.SalesModel:
@@ -14,9 +15,19 @@ def sales_model(spark: SparkSession, folder: str) -> marts.SalesModel:
     return marts.merged_model(read_table(spark, folder, "sale_records"))
 
 
-def rpt_sales_product(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue, units and sales per product and pet category, ranked by units sold; top ten flagged."""
-    return marts.sales_product(sales_model(spark, folder))
+def _published(spark: SparkSession, mart: DataFrame, name: str, keys: list[str], target: str | None) -> DataFrame:
+    target = target or work_path(spark, name)
+    publish_sorted(mart, target, keys)
+    return spark.read.parquet(target)
+
+
+def rpt_sales_product(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Revenue, units and sales per product and pet category, ranked by units sold; top ten flagged.
+
+    The mart replaces what is stored at ``target`` (a new folder by default), in product order.
+    """
+    mart = marts.sales_product(sales_model(spark, folder))
+    return _published(spark, mart, "rpt_sales_product", ["product_source_id", "category"], target)
 
 
 def rpt_sales_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,9 +35,13 @@ def rpt_sales_customer(spark: SparkSession, folder: str) -> DataFrame:
     return marts.sales_customer(sales_model(spark, folder))
 
 
-def rpt_sales_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly totals with revenue change against the previous row and the row twelve earlier."""
-    return marts.sales_time(sales_model(spark, folder))
+def rpt_sales_time(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Monthly totals with revenue change against the previous row and the row twelve earlier.
+
+    The mart replaces what is stored at ``target`` (a new folder by default), in order of months.
+    """
+    mart = marts.sales_time(sales_model(spark, folder))
+    return _published(spark, mart, "rpt_sales_time", ["sale_year", "sale_month"], target)
 
 
 def rpt_sales_store(spark: SparkSession, folder: str) -> DataFrame:

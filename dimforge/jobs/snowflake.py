@@ -9,7 +9,17 @@ from dimforge.jobs import sql_text as sql
 from dimforge.plans import checks, distinct, marts, per_row
 from dimforge.plans.audits import mode_reconciliation as reconcile
 from dimforge.plans.audits import revenue_conservation
-from dimforge.schema import SNOWFLAKE_EDGES, STAGED_NAMES, WAREHOUSE_TABLES
+from dimforge.schema import (
+    CUSTOMER_ATTRS,
+    PET_SOURCE,
+    PRODUCT_ATTRS,
+    SELLER_ATTRS,
+    SNOWFLAKE_EDGES,
+    STAGED_NAMES,
+    STORE_ATTRS,
+    SUPPLIER_ATTRS,
+    WAREHOUSE_TABLES,
+)
 from dimforge.schema import TEXT_COLUMNS as TEXT_NAMES
 from dimforge.session import read_table, work_path
 from dimforge.sources.publish import publish_sorted
@@ -85,10 +95,7 @@ def distinct_snowflake_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the distinct snowflake, drop batch lineage, check keys, and report validation counts."""
     staged = _staged(spark, folder)
     target = work_path(spark, "distinct_snowflake")
-    built = distinct.build_distinct(staged)
-    built["load_batches"].write.mode("overwrite").parquet(f"{target}/load_batches")
-    stored = store_tables(spark, built, target)
-    stored = store_tables(spark, distinct.drop_lineage(stored), f"{target}/final")
+    stored = store_tables(spark, distinct.drop_lineage(distinct.build_distinct(staged)), target)
     checks.require_clean(checks.primary_key_check(stored), checks.foreign_key_check(stored, SNOWFLAKE_EDGES))
     source_rows = staged.count()
     products = stored["dim_product"].count()
@@ -114,42 +121,42 @@ def per_row_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def per_row_dim_category(spark: SparkSession, folder: str) -> DataFrame:
     """Categories, one per staged row, blanks as the unknown token."""
-    return per_row.dim_category(per_row.with_row_uid(_staged(spark, folder)))
+    return per_row.dim_category(per_row.with_row_uid(_staged(spark, folder), ["pet_category"]))
 
 
 def per_row_dim_pet(spark: SparkSession, folder: str) -> DataFrame:
     """Pets, one per staged row, blanks as the unknown token."""
-    return per_row.dim_pet(per_row.with_row_uid(_staged(spark, folder)))
+    return per_row.dim_pet(per_row.with_row_uid(_staged(spark, folder), PET_SOURCE))
 
 
 def per_row_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, one per staged row, trimmed, pointing at the same row's pet."""
-    return per_row.dim_customer(per_row.with_row_uid(_staged(spark, folder)))
+    return per_row.dim_customer(per_row.with_row_uid(_staged(spark, folder), [*CUSTOMER_ATTRS, "sale_customer_id"]))
 
 
 def per_row_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Products, one per staged row, trimmed, with guarded date parsing."""
-    return per_row.dim_product(per_row.with_row_uid(_staged(spark, folder)))
+    return per_row.dim_product(per_row.with_row_uid(_staged(spark, folder), [*PRODUCT_ATTRS, "sale_product_id"]))
 
 
 def per_row_dim_seller(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers, one per staged row, trimmed, keeping the source id."""
-    return per_row.dim_seller(per_row.with_row_uid(_staged(spark, folder)))
+    return per_row.dim_seller(per_row.with_row_uid(_staged(spark, folder), [*SELLER_ATTRS, "sale_seller_id"]))
 
 
 def per_row_dim_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stores, one per staged row, blanks as the unknown token."""
-    return per_row.dim_store(per_row.with_row_uid(_staged(spark, folder)))
+    return per_row.dim_store(per_row.with_row_uid(_staged(spark, folder), STORE_ATTRS))
 
 
 def per_row_dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
     """Suppliers, one per staged row, blanks as the unknown token."""
-    return per_row.dim_supplier(per_row.with_row_uid(_staged(spark, folder)))
+    return per_row.dim_supplier(per_row.with_row_uid(_staged(spark, folder), SUPPLIER_ATTRS))
 
 
 def per_row_fact_sale(spark: SparkSession, folder: str) -> DataFrame:
     """One fact per staged row whose six keys point at that row's members."""
-    return per_row.fact_sale(per_row.with_row_uid(_staged(spark, folder)))
+    return per_row.fact_sale(per_row.with_row_uid(_staged(spark, folder), ["sale_date", "sale_quantity", "sale_total_price"]))
 
 
 # The six marts and the key columns each is stored in order of.
@@ -203,9 +210,9 @@ def refresh(spark: SparkSession, staged: DataFrame, target: str) -> DataFrame:
     return rows
 
 
-def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the per-row snowflake, check its keys, then rebuild and publish the six marts from stored tables."""
-    return refresh(spark, _staged(spark, folder), work_path(spark, "warehouse_refresh"))
+def warehouse_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replace the per-row snowflake in ``target`` (a new folder by default), check its keys, then rebuild and publish the six marts from stored tables."""
+    return refresh(spark, _staged(spark, folder), target or work_path(spark, "warehouse_refresh"))
 
 
 def mode_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,7 +72,7 @@ def customer_version_conflicts(staged: DataFrame) -> DataFrame:
 
 def revenue_conservation(staged: DataFrame) -> DataFrame:
     """Per load batch: staged rows and revenue against the distinct fact rows and revenue built from it."""
-    tables = distinct.build_distinct(staged)
+    tables = distinct.build_dimensions(staged)
     batches = tables["load_batches"]
     rows = distinct.stamp_batches(staged, batches)
     resolved = distinct.fact_rows(rows, tables).distinct()

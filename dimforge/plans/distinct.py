@@ -165,6 +165,12 @@ def fact_sale(resolved: DataFrame) -> DataFrame:
 
 def build_distinct(staged: DataFrame) -> dict[str, DataFrame]:
     """All eight tables of the distinct snowflake (dimensions still carry ``batch_id``), plus ``load_batches``."""
+    dims = build_dimensions(staged)
+    return dims | {"fact_sale": fact_sale(fact_rows(stamp_batches(staged, dims["load_batches"]), dims))}
+
+
+def build_dimensions(staged: DataFrame) -> dict[str, DataFrame]:
+    """The seven dimensions and ``load_batches``."""
     batches = load_batches(staged)
     rows = stamp_batches(staged, batches)
     dims: dict[str, DataFrame] = {"load_batches": batches}
@@ -175,7 +181,6 @@ def build_distinct(staged: DataFrame) -> dict[str, DataFrame]:
     dims["dim_seller"] = dim_seller(rows)
     dims["dim_store"] = dim_store(rows)
     dims["dim_supplier"] = dim_supplier(rows)
-    dims["fact_sale"] = fact_sale(fact_rows(rows, dims))
     return dims
 
 

@@ -129,8 +129,9 @@ def resolve_members(
     numbered: DataFrame,
     starts: dict[str, int] | None = None,
     stored: dict[str, DataFrame] | None = None,
+    tables: list[str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Build the seven dimensions from numbered events; new ids start at ``starts[table]`` (default 1).
+    """Build the dimensions in ``tables`` (all seven by default, parents included) from numbered events; new ids start at ``starts[table]`` (default 1).
 
     "First" is the event number, so members are numbered in order of their first
     event. A member is identified by its first event, so all seven dimensions are
@@ -138,7 +139,7 @@ def resolve_members(
     members (earlier micro-batches), only unseen keys become members and the
     result holds just those; customers may point at stored pets.
     """
-    rules = member_rules()
+    rules = [r for r in member_rules() if tables is None or r.table in tables]
     candidates = {}
     for rule in rules:
         found = first_seen_candidates(numbered, rule.key, rule.attrs, ["_event_id"], admit=rule.admit)
@@ -192,6 +193,18 @@ def build_first_seen(events: DataFrame, order: list[str]) -> dict[str, DataFrame
     return dims
 
 
+def build_dimension(events: DataFrame, order: list[str], table: str) -> DataFrame:
+    """One dimension of the first-seen snowflake, with only the parent it points at."""
+    parents = ["dim_pet"] if table == "dim_customer" else []
+    return resolve_members(number_events(events, order), tables=[*parents, table])[table]
+
+
+def missing_keys(events: DataFrame) -> dict[str, Column]:
+    """Per fact key, how many events have none: every event that a dimension admits finds its member."""
+    admitted = {r.table: r.admit for r in member_rules()}
+    return {fk: F.count_if(~admitted[table]).cast("bigint") for fk, table in FACT_LOOKUPS}
+
+
 def facts_with_natural_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Replace each fact's surrogate ids by the natural key of the referenced member."""
     spec = [

@@ -26,8 +26,13 @@ ROW_ORDER = ["source_file", "loaded_at", "id"]
 LINEAGE = ["source_file", "source_row_uid"]
 
 
-def with_row_uid(staged: DataFrame) -> DataFrame:
-    """Add ``source_row_uid``: the row's position from 0 in (source_file, loaded_at, id) order, NULL id first."""
+def with_row_uid(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Add ``source_row_uid``: the row's position from 0 in (source_file, loaded_at, id) order, NULL id first.
+
+    Only ``columns`` (all by default) and those of the order are read and kept.
+    """
+    if columns is not None:
+        staged = staged.select(*dict.fromkeys([*ROW_ORDER, *columns]))
     return dense_ids(staged, ROW_ORDER, "source_row_uid", start=0)
 
 

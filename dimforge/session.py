@@ -65,6 +65,12 @@ def discard(*tables: DataFrame) -> None:
             _remove(_kept.pop(path), path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``; a store that can't be reached is an error."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)

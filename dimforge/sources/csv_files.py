@@ -10,6 +10,7 @@ record numbers come from the scan position inside that task.
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,6 @@ def write_export_files(lines: DataFrame, folder: str) -> list[Layout]:
     line_no): the partitioned writer needs its partition columns as the leading
     sort keys, and any other order would make it re-sort and lose line order.
     """
-    lines = lines.dropDuplicates(["file_name", "line_no"])
     heads = lines.where(F.col("line_no") == 1).select(
         "file_name", F.regexp_replace(F.col("line_text"), f"^{BYTE_ORDER_MARK}", "").alias("header")
     )
@@ -59,7 +59,15 @@ def write_export_files(lines: DataFrame, folder: str) -> list[Layout]:
         .text(folder)
     )
     layouts = heads.select("layout", "header").distinct().collect()
-    return [Layout(int(r["layout"]), [c.strip() for c in r["header"].split(",")]) for r in layouts]
+    return [Layout(int(r["layout"]), header_columns(r["header"])) for r in layouts]
+
+
+def header_columns(header: str) -> list[str]:
+    """Column names of a CSV header, quoted or not; a header without any known name is an error."""
+    names = [name.strip() for name in next(csv.reader([header], skipinitialspace=True), [])]
+    if not set(names) & set(EXPORT_NAMES):
+        raise ValueError(f"not a header of export columns: {header!r}")
+    return names
 
 
 def _read_layout(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:

@@ -4,12 +4,11 @@ Fields are taken by name, so unknown fields are ignored, missing ones are NULL
 and a non-string value (for example a nested object) is NULL. Malformed JSON
 raises and stops the job. The same expressions serve batch and streaming reads.
 
-Decoding has two paths, unioned. A message that is a flat object of
-string values (no colon followed by anything but a quote) goes through the
-streaming JSON parser with an all-string schema in fail-fast mode. Any other
-message (a nested or numeric value, a top-level non-object, or merely a colon
-inside a text) is parsed into a VARIANT, whose value types are exact. The
-second path is several times slower, so it only runs for those rows.
+Decoding has two paths, unioned. A message that is one flat object of string
+values goes through the streaming JSON parser with an all-string schema. Any
+other message (a nested or numeric value, or no object at all) is parsed into a
+VARIANT, whose value types are exact. The second path is several times slower,
+so it only runs for those rows.
 """
 
 from __future__ import annotations
@@ -25,14 +24,14 @@ from dimforge.schema import EXPORT_COLUMNS, EXPORT_NAMES
 FILE_FIELD = "_file"
 FIELDS = EXPORT_NAMES + [FILE_FIELD]
 _ALL_STRINGS_DDL = ", ".join(f"`{n}` STRING" for n in EXPORT_NAMES + [FILE_FIELD])
-# A message starts as an object, and every value of a flat object of strings
-# follows its colon with a quote. Patterns are Spark SQL string literals.
-_OBJECT_START = "^\\\\s*\\\\{"
-_NON_STRING_VALUE = ':\\\\s*[^\\\\s\\"]'
+# One flat object of strings and nothing else. No part of the pattern gives back what it
+# has matched, so long texts need neither time nor stack.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_FLAT_OBJECT = rf'(?s)^\s*+\{{\s*+(?:{_STRING}\s*+:\s*+{_STRING}\s*+(?:,\s*+(?=")|(?=\}})))*+\}}\s*+$'
 
 
 def _variant_string_sql(name: str) -> str:
-    value = f"try_variant_get(_m, '$.{name}', 'variant')"
+    value = f"try_variant_get(_m, '$[0].{name}', 'variant')"
     return f"(CASE WHEN schema_of_variant({value}) = 'STRING' THEN try_variant_get({value}, '$', 'string') END)"
 
 
@@ -48,12 +47,15 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value", keep: lis
     """
     carried = [quote(c) for c in (keep or [])]
     value = quote(value_col)
-    exact = f"(NOT {value} RLIKE '{_OBJECT_START}' OR {value} RLIKE '{_NON_STRING_VALUE}')"
-    flat = messages.where(f"NOT {exact}").selectExpr(
+    is_flat = F.coalesce(F.rlike(value_col, F.lit(_FLAT_OBJECT)), F.lit(False))
+    flat = messages.where(is_flat).selectExpr(
         *carried, f"from_json({value}, '{_ALL_STRINGS_DDL}', map('mode', 'FAILFAST')) AS _m"
     )
     flat = flat.selectExpr(*carried, *[f"_m.{quote(n)} AS {quote(n)}" for n in FIELDS])
-    other = messages.where(exact).selectExpr(*carried, f"parse_json({value}) AS _m")
+    # In an array, text behind the first value is an error or a second element.
+    other = messages.where(~is_flat).selectExpr(*carried, f"parse_json(concat('[', {value}, ']')) AS _m")
+    single = "try_variant_get(_m, '$[0]', 'variant') IS NOT NULL AND try_variant_get(_m, '$[1]', 'variant') IS NULL"
+    other = other.selectExpr(*carried, f"CASE WHEN _m IS NULL OR {single} THEN _m ELSE raise_error('not one JSON value') END AS _m")
     other = other.selectExpr(*carried, *[f"{_variant_string_sql(n)} AS {quote(n)}" for n in FIELDS])
     texts = flat.unionByName(other)
     # Strip first, in a projection of its own, so each stripped value is computed once.
