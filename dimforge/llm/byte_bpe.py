@@ -29,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 COMMON_WORDS = 50_000
 LONGEST_WORD = 32
 _BUCKETS = 8192
-_WORDS_KEPT = 1_000_000
+_WORDS_KEPT = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -78,7 +78,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Stretches of lines that repeat an earlier run: doc, version (a hash of the text), first_line and last_line, from 0.
 
     A run is one or more lines in a row with ``min_words`` words or more between them. Lines are
-    compared without the spaces around them, and empty lines are passed over. Of equal runs the one
+    compared without the spaces around them. Empty lines are passed over: those inside a run belong to
+    it, those between two runs do not. Of equal runs the one
     with the smallest document id, or the first in its document, is no copy. Rows equal in id and
     text count as one document. Null and empty texts have no lines.
     """
@@ -111,6 +112,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     discard(suffixes)
     key, spot = ["lines", "head", "tail"], F.struct(*_DOC, "place")
     earliest = runs.groupBy(*key).agg(F.min(spot).alias("earliest"), F.count("*").alias("runs")).where("runs > 1")
+    # Stored, so that both sides of the join are dealt out anew and Spark can split a very common run.
+    earliest = stored(earliest, "earliest-runs")
     copies = runs.join(earliest, key).where(spot != F.col("earliest")).select(*_DOC, "first_line", "last_line")
     order = Window.partitionBy(*_DOC).orderBy("first_line", "last_line")
     before = F.max("last_line").over(order.rowsBetween(Window.unboundedPreceding, -1))

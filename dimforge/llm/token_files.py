@@ -24,7 +24,7 @@ _HEAD = struct.Struct("<4sBQ")
 _MAGIC = b"TKEF"
 # Ids after which a segment is closed.
 SEGMENT_IDS = 1 << 21
-_WORDS_KEPT = 1_000_000
+_WORDS_KEPT = 600_000
 _SEGMENTS = "part int, segment int, doc_ids array<bigint>, n_ids bigint, data binary"
 
 
