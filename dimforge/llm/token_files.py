@@ -64,7 +64,7 @@ class WordTokenizer:
             self.words.clear()
         texts = [w.decode() for w in words]
         if self.separator and not any("<" in t for t in texts):
-            ids = np.array(self.joint.encode(self.separator.join(texts), add_special_tokens=False).ids, f"<u{self.width}")
+            ids = np.array(self.joint.encode_batch_fast([self.separator.join(texts)], add_special_tokens=False)[0].ids, f"<u{self.width}")
             cuts = np.flatnonzero(ids == self.joint.token_to_id(self.separator)).tolist()
             found = [ids[i:j].tobytes() for i, j in zip([0, *(c + 1 for c in cuts)], [*cuts, len(ids)])]
             self.words.update(zip(words, found))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimforge.session import stored
+
 NOT_MODIFIED = "server-not-modified"
 # Headers that describe one message and not the page, so a not-modified answer can't change them.
 MESSAGE_HEADERS = [
@@ -47,29 +49,27 @@ def field(fields: str | Column, name: str) -> Column:
     return F.get(F.filter(fields, lambda x: x["name"] == name), F.lit(0))["value"]
 
 
-def _after(text: Column, mark: str) -> Column:
-    at = F.instr(text, mark)
-    return F.when(at > 0, F.substring(text, at + len(mark), F.length(text))).otherwise("")
-
-
 def read_records(records: DataFrame, record_col: str = "record") -> DataFrame:
     """Columns record_id, kind, url, date, profile, status, headers and body from the text of WARC records.
 
     ``headers`` is an array of (name, value). Missing fields and dates that can't be read are null;
     a null record gives a row of nulls.
     """
-    head = F.substring_index(record_col, _END, 1)
-    split = records.select(_fields(head).alias("warc"), _after(F.col(record_col), _END).alias("message"))
-    http = F.substring_index("message", _END, 1)
+    parts = records.select(F.split(record_col, _END, 3).alias("parts"))
+    split = parts.select(
+        _fields(F.get("parts", F.lit(0))).alias("warc"),
+        F.get("parts", F.lit(1)).alias("http"),
+        F.coalesce(F.get("parts", F.lit(2)), F.lit("")).alias("body"),
+    )
     return split.select(
         field("warc", "warc-record-id").alias("record_id"),
         field("warc", "warc-type").alias("kind"),
         field("warc", "warc-target-uri").alias("url"),
         F.try_to_timestamp(field("warc", "warc-date")).alias("date"),
         F.regexp_extract(field("warc", "warc-profile"), "([^/]+)/*$", 1).alias("profile"),
-        F.regexp_extract(http, r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"),
-        _fields(http).alias("headers"),
-        _after(F.col("message"), _END).alias("body"),
+        F.regexp_extract("http", r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"),
+        _fields(F.col("http")).alias("headers"),
+        "body",
     )
 
 
@@ -122,6 +122,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     without an id, address or date. Of responses at the same moment the greatest id counts.
     Repeated records count once.
     """
+    # Read several times below, each time with few columns.
+    records = stored(records, "records")
     is_revisit = "kind = 'revisit' and profile = '" + NOT_MODIFIED + "'"
     revisits = records.where(is_revisit).select("record_id", "url", "date", F.col("headers").alias("sent")).distinct()
     matched = latest_earlier_response(records).distinct().select(

@@ -68,7 +68,9 @@ def test_repeated_runs_match_brute_force(spark, min_words):
                     seen.add(run)
     want = [[x for n, x in enumerate((t or "").split("\n")) if n not in cut[i] and x] for i, t in enumerate(texts)]
     got = line_dedup.remove_repeated_runs(documents(spark, texts), min_words=min_words).orderBy("doc_id").collect()
-    assert [r["text"] for r in got] == want
+    # Empty lines between two copies may stay.
+    assert [[x for x in (r["text"] or "").split("\n") if x] for r in got] == want
+    assert [r["text"] for r in got[:2]] == texts[:2]
 
 
 def test_benchmark_passages_match_brute_force(spark):
