@@ -1,7 +1,8 @@
 """From raw documents to token ids: language, repeated lines, near copies, benchmark passages, tokens.
 
 Every stage takes (spark, docs, folder) and works on all documents that the one before it kept.
-All but the last return the columns of the documents table.
+All but the last return the columns of the documents table. Each row is judged by its own text,
+so missing or repeated document ids do no harm; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -13,6 +14,11 @@ from dimforge.llm import decontamination, jobs, language_id, line_dedup, simhash
 from dimforge.session import read_table, stored
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number for each row, since document ids may be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in which a language was recognised."""
     found = language_id.identify_languages(docs, read_table(spark, folder, "documents"))
@@ -26,15 +32,22 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_distance=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group of near copies; a missing id counts as smallest.
+
+    Texts without a word are copies of each other.
+    """
+    rows = numbered(docs)
+    keyed = rows.select(F.struct("doc_id", "_row").alias("key"), "text")
+    groups = simhash.near_duplicate_groups(keyed, shingle_words=4, max_distance=4, id_col="key")
+    first = groups.where("key = component_id").select("key._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    leaks = decontamination.benchmark_passages(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = decontamination.benchmark_passages(rows, read_table(spark, folder, "benchmark"), id_col="_row")
+    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
