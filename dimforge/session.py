@@ -12,6 +12,7 @@ import atexit
 import tempfile
 import uuid
 import weakref
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,10 +62,19 @@ def discard(*tables: DataFrame) -> None:
     """Remove tables that ``stored`` wrote and that no later step reads."""
     for table in tables:
         ref, path = _folders.pop(id(table), (None, None))
-        if ref is not None and ref() is table:
+        if ref is not None and ref() is table and path in _kept:
             _remove(_kept.pop(path), path)
 
 
+def finished(step: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``step`` returns, then remove the tables that it stored on the way."""
+    before = set(_kept)
+    table = stored(step(), name)
+    for path in set(_kept) - before - {_folders[id(table)][1]}:
+        _remove(_kept.pop(path), path)
+    return table
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether something is stored at ``path``; a store that can't be reached is an error."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

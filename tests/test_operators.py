@@ -12,7 +12,7 @@ from dimforge.jobs import feed, staged
 from dimforge.operators.numbering import ascending, dense_ids, descending
 from dimforge.operators.tokens import token_frequency, token_pairs
 from dimforge.operators.windows import prefix_max_before
-from dimforge.session import read_table
+from dimforge.session import discard, exists, finished, read_table, stored
 
 
 def hot_rows(spark, n=3000):
@@ -157,3 +157,17 @@ def test_prefix_max_over_many_ranges(spark, many_ranges):
     for k, v in rows:
         earlier = [b for a, b in rows if a < k]
         assert got[(k, v)] == (max(earlier) if earlier else None)
+
+
+def test_a_finished_step_leaves_only_its_result(spark):
+    steps = []
+
+    def step():
+        steps.append(stored(spark.range(5), "on-the-way"))
+        return steps[0].where("id > 2")
+
+    earlier = stored(spark.range(2), "earlier")
+    result = finished(step, "result")
+    assert not exists(spark, steps[0].inputFiles()[0])
+    discard(steps[0])
+    assert (earlier.count(), result.count()) == (2, 2)
