@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm import decontamination, jobs, language_id, line_dedup, simhash
-from dimforge.session import read_table, stored
+from dimforge.session import discard, finished, read_table, stored
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -70,8 +70,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents in a folder, each stored before the next one reads it."""
+    """All stages over the documents in a folder, each stored before the next one reads it.
+
+    Only one stage's result is kept at a time.
+    """
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        kept = finished(lambda: stage(spark, docs, folder), name.replace(" ", "-"))
+        discard(docs)
+        docs = kept
     return docs
