@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from dimforge.llm.elias_fano import EliasFano
 
@@ -25,28 +27,40 @@ _MAGIC = b"TKEF"
 # Ids after which a segment is closed.
 SEGMENT_IDS = 1 << 21
 _WORDS_KEPT = 600_000
+_LETTERS = regex.compile(r"\p{L}*")
+# In lower case a letter and a mark, which are cut apart: the letter belongs to those before it.
+_DOTTED = "İ"
 _SEGMENTS = "part int, segment int, doc_ids array<bigint>, n_ids bigint, data binary"
 
 
 class WordTokenizer:
-    """Encodes texts with a vocabulary that drops white space, looking up words met before.
+    """Encodes texts with a vocabulary that drops white space and marks ends of words, looking up words met before.
 
     Such a vocabulary never joins characters across white space, so a text's ids are those of
-    its words in order. Words are told apart without regard to A-Z, which the vocabulary
-    lower-cases. Strings of special tokens in a text count as ordinary text.
+    its words in order. Nor does it join a letter with another kind of character after it, so the
+    letters that a word begins with are learnt apart from what follows, mostly punctuation. Words
+    are told apart without regard to A-Z, which the vocabulary lower-cases. Strings of special
+    tokens in a text count as ordinary text.
     """
 
     _loaded: dict[int, WordTokenizer] = {}
 
     def __init__(self, definition: str) -> None:
-        self.plain, self.joint = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self.plain, self.letters = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
         self.plain.encode_special_tokens = True
         self.width = 2 if self.plain.get_vocab_size() <= 1 << 16 else 4
-        special = next((t for t in self.joint.get_added_tokens_decoder().values() if t.special), None)
-        self.separator = special.content if special else None
+        # Letters alone need no search for places to cut.
+        self.letters.normalizer = normalizers.Lowercase()
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        suffix = getattr(self.plain.model, "end_of_word_suffix", None)
+        vocabulary = self.plain.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.words: dict[bytes, bytes] = {}
-        if self._encode("a B") != self._encode("a") + self._encode("b"):
-            raise ValueError("this vocabulary keeps white space or capitals; its texts can't be encoded by words")
+        if not suffix or self._encode("a B,") != self._encode("a") + self._encode("b") + self._encode(","):
+            raise ValueError("this vocabulary keeps white space or capitals, or has no ends of words; its texts can't be encoded by words")
 
     @classmethod
     def shared(cls, definition: str) -> WordTokenizer:
@@ -59,17 +73,29 @@ class WordTokenizer:
     def _encode(self, text: str) -> bytes:
         return np.array(self.plain.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
 
+    def _learn_letters(self, words: list[str]) -> None:
+        ids = np.array(self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, f"<u{self.width}")
+        cuts = (np.flatnonzero(self.ends_word[ids]) + 1) * self.width
+        data = ids.tobytes()
+        self.words.update((w.encode(), data[i:j]) for w, i, j in zip(words, [0, *cuts.tolist()], cuts.tolist()))
+
     def _learn(self, words: list[bytes]) -> None:
         if len(self.words) > _WORDS_KEPT:
             self.words.clear()
-        texts = [w.decode() for w in words]
-        if self.separator and not any("<" in t for t in texts):
-            ids = np.array(self.joint.encode_batch_fast([self.separator.join(texts)], add_special_tokens=False)[0].ids, f"<u{self.width}")
-            cuts = np.flatnonzero(ids == self.joint.token_to_id(self.separator)).tolist()
-            found = [ids[i:j].tobytes() for i, j in zip([0, *(c + 1 for c in cuts)], [*cuts, len(ids)])]
-            self.words.update(zip(words, found))
-        else:
-            self.words.update((w, self._encode(t)) for w, t in zip(words, texts))
+        parts = []
+        for text in (w.decode() for w in words):
+            start = _LETTERS.match(text).end() if is_normalized("NFC", text) and _DOTTED not in text else 0
+            parts.append((text[:start], text[start:]))
+        known = self.words
+        new = [s for s in dict.fromkeys(start for start, _ in parts) if s and s.encode() not in known]
+        if new:
+            self._learn_letters(new)
+        for word, (start, rest) in zip(words, parts):
+            if rest:
+                key = rest.encode()
+                if key not in known:
+                    known[key] = self._encode(rest)
+                known[word] = known[start.encode()] + known[key] if start else known[key]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian integers of ``width`` bytes."""

@@ -117,11 +117,12 @@ def test_byte_bpe_equals_the_library_and_round_trips(spark):
 
 
 def test_token_files_hold_every_document_in_order(spark):
+    texts = ODD + ["Wort, eevİ,b wort. (wort don't", "e\u0301t e\u0301t² Ünd ünd3 漢字。"]
     path = os.path.join(tempfile.mkdtemp(prefix="dimforge-tokens-"), "files")
-    token_files.write_token_files(documents(spark, ODD).repartition(3), path, vocabulary("word_bpe_49k.json"), 1)
+    token_files.write_token_files(documents(spark, texts).repartition(3), path, vocabulary("word_bpe_49k.json"), 1)
     library, start = Tokenizer.from_file(vocabulary("word_bpe_49k.json")), 0
     library.encode_special_tokens = True
-    for row, text in zip(token_files.read_token_files(spark, path).orderBy("doc_id").collect(), ODD, strict=True):
+    for row, text in zip(token_files.read_token_files(spark, path).orderBy("doc_id").collect(), texts, strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids + [1]
         assert (row["start"], row["n_tokens"], row["ids"]) == (start, len(ids), ids)
         start += len(ids)
