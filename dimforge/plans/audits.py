@@ -8,13 +8,13 @@ keep, and how the three member rules compare on the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions import blank_to_null, guarded_date, trim_spaces
 from dimforge.operators.windows import prefix_max_before
-from dimforge.plans import distinct, per_row
-from dimforge.plans.first_seen import STAGED_ORDER, build_first_seen
+from dimforge.plans import distinct
+from dimforge.plans.first_seen import member_rules, missing_keys
 from dimforge.schema import STAGED_NAMES, TEXT_COLUMNS
 
 
@@ -126,14 +126,28 @@ def warehouse_summary(mode: str, tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def counted_summary(mode: str, rows: DataFrame, sizes: dict[str, Column], missing: dict[str, Column]) -> DataFrame:
+    """The row of ``warehouse_summary`` for a rule that makes one fact of every row, counted without building the warehouse."""
+    nothing = F.lit(0).cast("bigint")
+    return rows.agg(
+        F.lit(mode).alias("mode"),
+        *[sizes[name].alias(f"{name}_rows") for name in DIMENSION_TABLES],
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum("sale_total_price").cast("decimal(22,2)").alias("total_revenue"),
+        *[missing.get(f"{key}_id", nothing).alias(f"null_{key}_keys") for key in ("customer", "store", "category")],
+    )
+
+
 def mode_reconciliation(staged: DataFrame) -> DataFrame:
-    """Sizes, revenue and NULL keys of the distinct, per-row and first-seen warehouses built from the same rows."""
-    summaries = [
-        warehouse_summary("distinct", distinct.build_distinct(staged)),
-        warehouse_summary("per_row", per_row.build_per_row(staged)),
-        warehouse_summary("first_seen", build_first_seen(staged_as_events(staged), STAGED_ORDER)),
-    ]
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+    """Sizes, revenue and NULL keys of the distinct, per-row and first-seen warehouses of the same rows.
+
+    Only the distinct rule needs its tables built: its facts depend on member ids.
+    """
+    events = staged_as_events(staged)
+    every_row = {name: F.count(F.lit(1)) for name in DIMENSION_TABLES}
+    members = {r.table: F.count_distinct(F.when(r.admit, F.struct(*r.key))) for r in member_rules()}
+    return (
+        warehouse_summary("distinct", distinct.build_distinct(staged))
+        .unionByName(counted_summary("per_row", staged, every_row, {}))
+        .unionByName(counted_summary("first_seen", events, members, missing_keys(events)))
+    )
