@@ -5,15 +5,18 @@ positive-unlabelled risk. The share of toxic texts among all texts (the class pr
 much of the unlabelled risk the hidden toxic texts make up; that part is taken off, and the
 rest is kept from falling below zero, which would only reward overfitting.
 
-Features are the words of a text and their first letters, so that inflected forms of a stem
-count together. Only features that stand out in toxic texts enter the model.
+Features are the words of a text, and how many of its words begin alike, so that inflected forms
+and compounds of a stem count together. Every feature has a weight. The less a feature stands out
+in toxic texts beyond chance, the more its weight costs, so chance finds in few texts stay small.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from dataclasses import dataclass, field
+from array import array
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,73 +26,98 @@ from pyspark.sql import functions as F
 from dimforge.llm.samples import sample_by
 
 FEATURE_BITS = 22
-PREFIXES = (4, 5, 6)
+PREFIXES = (3, 4, 5, 6)
+# Words that begin alike are told apart as one, two, three, and this many or more.
+LEVELS = 4
 # Documents in the training sample: confirmed toxic ones, and as many unlabelled ones.
 SAMPLE_DOCUMENTS = 3000
-# A feature enters the model if so many sampled toxic texts have it, and it stands out by so many standard errors.
-LEAST_TEXTS = 8
-LEAST_SURPRISE = 6.0
+# A feature's input is halved where it stands out by so many standard errors.
+HALF_TRUSTED = 4.0
+# Cost of squared weights, shared by the texts of the sample.
+PENALTY = 0.3
 _WORDS = re.compile(r"\w+")
-_WORDS_KEPT = 500_000
+_MASK = np.uint32((1 << FEATURE_BITS) - 1)
+_LEVEL_STEP = np.uint32(0x9E3779B1)
 
 
-def word_features(word: str) -> list[int]:
-    """Hashed features of a lower-case word: the word itself and its beginnings."""
-    parts = [word + "$", *(word[:n] for n in PREFIXES if len(word) >= n)]
-    return [zlib.crc32(p.encode()) & ((1 << FEATURE_BITS) - 1) for p in parts]
+@lru_cache(200_000)
+def _word_hashes(word: str) -> bytes:
+    """32-bit hashes of a lower-case word and of its beginnings."""
+    parts = [word + "$", *[word[:n] for n in PREFIXES if len(word) >= n]]
+    return array("I", [zlib.crc32(p.encode()) for p in parts]).tobytes()
 
 
-def _words(text: str | None) -> set[str]:
-    return set(_WORDS.findall(text.lower())) if text else set()
+def text_features(text: str | None) -> np.ndarray:
+    """Hashed features of a text: its distinct words, and each beginning once for every word that has it, up to ``LEVELS``."""
+    words = set(_WORDS.findall(text.lower())) if text else ()
+    hashes = np.sort(np.frombuffer(b"".join(map(_word_hashes, words)), np.uint32))
+    place = np.arange(len(hashes), dtype=np.uint32)
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    level = place - np.maximum.accumulate(place * new)
+    return ((hashes + level * _LEVEL_STEP) & _MASK)[level < LEVELS].astype(np.int32)
 
 
 @dataclass
 class ToxicityModel:
-    """Weights by feature, and the score's starting point."""
+    """A weight for every hashed feature, and the score's starting point; no weights stand for zeros."""
 
-    weights: dict[int, float]
+    weights: np.ndarray | None
     bias: float
-    seen: dict[str, tuple[int, ...]] = field(default_factory=dict)
 
     def score(self, text: str | None) -> float:
-        if len(self.seen) > _WORDS_KEPT:
-            self.seen.clear()
-        found: set[int] = set()
-        for word in _words(text):
-            features = self.seen.get(word)
-            if features is None:
-                features = self.seen[word] = tuple(f for f in word_features(word) if f in self.weights)
-            if features:
-                found.update(features)
-        total = self.bias + sum(self.weights[f] for f in sorted(found))
+        total = self.bias if self.weights is None else self.bias + self.weights[text_features(text)].sum(dtype=np.float64)
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
-def fit_nonnegative_pu(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic model with the smallest non-negative positive-unlabelled risk."""
+def _trust(positive: np.ndarray, unlabelled: np.ndarray, texts: tuple[int, int]) -> np.ndarray:
+    """From 0 to 1, how far each feature stands out in toxic texts, by the numbers of texts that have it.
+
+    Most of one text is taken off, since a text's own words always stand out in it.
+    """
+    positive = np.maximum(positive - 0.9, 0)
+    error = np.sqrt((positive + unlabelled + 1) / sum(texts) * (1 / texts[0] + 1 / texts[1]))
+    surprise = np.maximum(positive / texts[0] - unlabelled / texts[1], 0) / error
+    return surprise**2 / (surprise**2 + HALF_TRUSTED**2)
+
+
+def fit_nonnegative_pu(
+    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 150
+) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic model with the smallest non-negative positive-unlabelled risk; texts are lists of features."""
 
     def sigmoid(z: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
 
-    w, b = np.zeros(positive.shape[1]), -2.0
+    texts, n = [*positive, *unlabelled], len(positive)
+    known, column = np.unique(np.concatenate(texts), return_inverse=True)
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
+    column, split = column.astype(np.int32), int(np.searchsorted(row, n))
+    counts = [np.bincount(c, minlength=len(known)) for c in (column[:split], column[split:])]
+    trust = _trust(*counts, (n, len(unlabelled)))
+    w, b = np.zeros(len(known)), -2.0
     m, v = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
-        zp, zu = positive @ w + b, unlabelled @ w + b
+        z = np.bincount(row, (w * trust)[column], len(texts)) + b
+        zp, zu = z[:n], z[n:]
         as_clean_u, as_clean_p = np.logaddexp(0, zu).mean(), np.logaddexp(0, zp).mean()
         gp = -prior * (1 - sigmoid(zp)) / len(zp)
         if as_clean_u - prior * as_clean_p >= 0:
             gp, gu = gp - prior * sigmoid(zp) / len(zp), sigmoid(zu) / len(zu)
         else:  # undo the part of the risk that fell below zero
             gp, gu = prior * sigmoid(zp) / len(zp), -sigmoid(zu) / len(zu)
-        grad = np.append(positive.T @ gp + unlabelled.T @ gu + 1e-4 * w, gp.sum() + gu.sum())
+        slope = np.concatenate([gp, gu])
+        grad = np.append(np.bincount(column, slope[row], len(known)) * trust + PENALTY / len(texts) * w, slope.sum())
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
         move = 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
         w, b = w - move[:-1], b - move[-1]
-    return w, float(b)
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    weights[known] = w * trust
+    return weights, float(b)
 
 
 def _text_features(texts: pd.Series) -> pd.Series:
-    return pd.Series([np.array(sorted({f for w in _words(t) for f in word_features(w)}), np.int32) for t in texts])
+    return pd.Series([text_features(t) for t in texts])
 
 
 def train_toxicity_model(
@@ -106,16 +134,8 @@ def train_toxicity_model(
     rows = sample_by(marked, "toxic", documents).select("toxic", features("text").alias("features")).toPandas()
     sides = [list(rows.loc[rows["toxic"] == k, "features"]) for k in (1, 0)]
     if not all(sides):
-        return ToxicityModel({}, -6.0)
-    counts = [np.bincount(np.concatenate(s).astype(np.int64), minlength=1 << FEATURE_BITS) for s in sides]
-    shares = [c / len(s) for c, s in zip(counts, sides)]
-    error = np.sqrt((counts[0] + counts[1] + 1) / (len(sides[0]) + len(sides[1])) * (1 / len(sides[0]) + 1 / len(sides[1])))
-    chosen = np.flatnonzero((counts[0] >= LEAST_TEXTS) & (shares[0] - shares[1] > LEAST_SURPRISE * error))
-    if not len(chosen):
-        return ToxicityModel({}, -6.0)
-    matrices = [np.array([np.isin(chosen, f) for f in s], np.float64) for s in sides]
-    weights, bias = fit_nonnegative_pu(*matrices, min(max(prior, 1e-3), 0.999))
-    return ToxicityModel(dict(zip(chosen.tolist(), weights.tolist())), bias)
+        return ToxicityModel(None, -6.0)
+    return ToxicityModel(*fit_nonnegative_pu(*sides, min(max(prior, 1e-3), 0.999)))
 
 
 def toxicity_score(text: str, model: ToxicityModel) -> Column:

@@ -44,6 +44,24 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(0 <= r[0] < 0.5 for r in odd)
 
 
+def test_toxic_words_of_few_texts_are_learnt_in_every_language(spark):
+    # Invented words stand for languages and insults.
+    rng, sounds = random.Random(6), {"aa": ["ba", "bo", "ka", "ti", "mu"], "bb": ["üt", "ör", "ich", "eng", "al"]}
+    insults = {"aa": ["nasty", "vilest"], "bb": ["schuft"]}
+    rows = []
+    for i in range(400):
+        lang, toxic = ("aa", "bb")[i % 2], i % 20 < 2
+        words = ["".join(rng.choices(sounds[lang], k=rng.randint(1, 5))) for _ in range(40)]
+        rows.append((i, lang, int(toxic), " ".join(words + [rng.choice(insults[lang]) + rng.choice(sounds[lang]) for _ in range(4 * toxic)])))
+    docs = spark.createDataFrame(rows, "doc_id int, lang string, toxic int, text string")
+    training = docs.where("doc_id < 140")
+    model = toxicity.train_toxicity_model(training.where("toxic = 1"), training, 0.1)
+    scored = docs.where("doc_id >= 140").select("lang", "toxic", toxicity.toxicity_score("text", model).alias("s")).collect()
+    for lang in sounds:
+        assert np.mean([r["s"] >= 0.5 for r in scored if r["lang"] == lang and r["toxic"]]) > 0.9
+    assert np.mean([r["s"] >= 0.5 for r in scored if not r["toxic"]]) < 0.02
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     table = rng.normal(0, 0.3, (300, 12)).round(1)
