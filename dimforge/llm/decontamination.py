@@ -68,8 +68,14 @@ def _blocks(fingerprint: Column) -> Column:
 
 
 def _missing(size: Column) -> Column:
-    """How many of an item's shingles a window of its size may lack at the least similarity."""
-    return F.floor(size * (1 - 2 * SIMILARITY / (1 + SIMILARITY)) + 1e-9).cast("int")
+    """How many of an item's shingles a window may lack at the least similarity; the most are lacking where a short document ends."""
+    return F.floor(size * (1 - SIMILARITY) + 1e-9).cast("int")
+
+
+def _may_be_similar(window: Column, shingles: Column) -> Column:
+    """False only where so many of an item's shingles are not in the window that the similarity can't reach the least one."""
+    lacking = F.size(F.array_except(shingles, window))
+    return F.size(shingles) - lacking >= SIMILARITY * (F.size(window) + lacking) - 1e-9
 
 
 def _filter(anchors: DataFrame):
@@ -101,10 +107,8 @@ def benchmark_passages(
     items = benchmark.select(F.col(item_col).alias("item"), shingle_hashes(F.col(text_col)).alias("shingles"))
     items = stored(items.where(F.size("shingles") > 0).distinct().withColumn("size", F.size("shingles")), "items")
     # A similar window lacks so few shingles that it has at least one of these.
-    chosen = F.slice(
-        F.array_sort(F.transform("shingles", lambda h, j: F.struct(h.alias("shingle"), j.alias("place")))), F.lit(1), _missing(F.col("size")) + 1
-    )
-    anchors = stored(items.select("size", F.inline(chosen)).distinct(), "anchors")
+    chosen = F.slice(F.array_sort("shingles"), F.lit(1), _missing(F.col("size")) + 1)
+    anchors = stored(items.select("size", "shingles", F.explode(chosen).alias("shingle")).distinct(), "anchors")
     longest = items.agg(F.max("size")).first()[0] or 1
     passes = _filter(anchors)
 
@@ -121,12 +125,12 @@ def benchmark_passages(
         ),
     )
     hits = shingles.select("doc", F.inline(spots)).join(anchors, "shingle")
-    shift = F.explode(F.sequence(-_missing(F.col("size")), _missing(F.col("size"))))
-    placed = hits.withColumn("shift", shift).withColumn(
-        "start", F.greatest(F.least(F.col("at") - F.col("place") + F.col("shift"), F.col("length") - F.col("size")), F.lit(0))
-    )
-    window = F.slice("around", F.col("start") - F.col("from") + 1, F.col("size"))
-    windows = stored(placed.select("doc", "size", "start", window.alias("window")).distinct(), "windows")
+    # Sentences may stand in another order than in the item, so the shingle can be anywhere in the window.
+    last = F.greatest(F.col("length") - F.col("size"), F.lit(0))
+    starts = F.sequence(F.greatest(F.least(F.col("at") - F.col("size") + 1, last), F.lit(0)), F.least(F.col("at"), last))
+    window = lambda start: F.slice("around", start - F.col("from") + 1, F.col("size"))
+    placed = hits.withColumn("start", F.explode(F.filter(starts, lambda start: _may_be_similar(window(start), F.col("shingles")))))
+    windows = stored(placed.select("doc", "size", "start", window(F.col("start")).alias("window")).distinct(), "windows")
 
     # Copies of a passage have equal windows: each is looked up once.
     contents = windows.select("size", "window").distinct().withColumn("print", simhash(F.col("window")))

@@ -81,6 +81,11 @@ def test_benchmark_passages_match_brute_force(spark):
         passage = rng.choice(items[3:]).split()
         passage = passage[rng.randint(0, 5) : len(passage) - rng.randint(0, 5)]
         texts.append(" ".join([words_of(rng, rng.randint(0, 30)), *passage, words_of(rng, rng.randint(0, 30))]))
+    for n in (50, 59, 75, 100):  # halves in another order, and a document that ends within the item
+        items.append(words_of(rng, n))
+        words = items[-1].split()
+        texts.append(" ".join([words_of(rng, 40), *words[n // 2 :], *words[: n // 2], words_of(rng, 40)]))
+        texts.append(" ".join(words[: n - n // 7]))
 
     def shingles(text):
         words = (text or "").split()
