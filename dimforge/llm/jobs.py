@@ -22,6 +22,7 @@ from dimforge.llm import (
     top_k,
     toxicity,
 )
+from dimforge.llm.samples import sample_by
 from dimforge.session import read_table, work_path
 
 SHARDS = 16
@@ -46,10 +47,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; a fifth of them, held out, teach nothing."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     training = docs.where(_remainder(5) != 0)
-    labels = read_table(spark, folder, "labels").where("toxic is not null").select("doc_id", "toxic")
-    labelled = training.join(labels, "doc_id")
-    prior = labels.where(_remainder(5) != 0).agg(F.avg("toxic")).first()[0] or 0.0
-    model = toxicity.train_toxicity_model(labelled.where("toxic = 1"), training, prior)
+    labels = read_table(spark, folder, "labels").where("toxic is not null").where(_remainder(5) != 0)
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    # The ids are chosen first: they are few, and so no text has to be shuffled to its label.
+    chosen = sample_by(labels.where("toxic = 1").select("doc_id", "toxic"), "toxic", toxicity.SAMPLE_DOCUMENTS)
+    toxic = training.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
+    model = toxicity.train_toxicity_model(toxic, training, prior)
     scored = docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), toxicity.toxicity_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

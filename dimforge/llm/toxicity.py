@@ -117,7 +117,7 @@ def fit_nonnegative_pu(
 
 
 def _text_features(texts: pd.Series) -> pd.Series:
-    return pd.Series([text_features(t) for t in texts])
+    return pd.Series([text_features(t).tobytes() for t in texts], dtype=object)
 
 
 def train_toxicity_model(
@@ -130,9 +130,9 @@ def train_toxicity_model(
     marked = toxic.select(F.lit(1).alias("toxic"), F.col(text_col).alias("text")).union(
         unlabelled.select(F.lit(0), F.col(text_col))
     )
-    features = F.pandas_udf(_text_features, "array<int>")
+    features = F.pandas_udf(_text_features, "binary")
     rows = sample_by(marked, "toxic", documents).select("toxic", features("text").alias("features")).toPandas()
-    sides = [list(rows.loc[rows["toxic"] == k, "features"]) for k in (1, 0)]
+    sides = [[np.frombuffer(f, np.int32) for f in rows.loc[rows["toxic"] == k, "features"]] for k in (1, 0)]
     if not all(sides):
         return ToxicityModel(None, -6.0)
     return ToxicityModel(*fit_nonnegative_pu(*sides, min(max(prior, 1e-3), 0.999)))

@@ -44,6 +44,17 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(0 <= r[0] < 0.5 for r in odd)
 
 
+def test_toxicity_is_learnt_from_texts_of_which_some_are_empty(spark):
+    # Made-up texts.
+    rows = [(i, i % 4 == 0, (None, "", "calm words", "vile words")[i % 2 * 2 + (i % 4 == 0)] if i < 40 else ("calm day", "vile day")[i % 4 == 0]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id int, toxic boolean, text string")
+    model = toxicity.train_toxicity_model(docs.where("toxic"), docs, 0.25)
+    assert model.score("vile day") > model.score("calm day")
+    assert model.score("") == model.score(None) and 0 <= model.score("") <= 1
+    nothing = docs.withColumn("text", F.lit(""))
+    assert 0 <= toxicity.train_toxicity_model(nothing, nothing, 0.25).score("vile day") <= 1
+
+
 def test_toxic_words_of_few_texts_are_learnt_in_every_language(spark):
     # Invented words stand for languages and insults.
     rng, sounds = random.Random(6), {"aa": ["ba", "bo", "ka", "ti", "mu"], "bb": ["üt", "ör", "ich", "eng", "al"]}
