@@ -7,6 +7,9 @@ so missing or repeated document ids do no harm; an empty table gives an empty on
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +72,18 @@ STAGES = [
 ]
 
 
+@contextmanager
+def short_plan_texts(spark: SparkSession) -> Iterator[None]:
+    """Cut the texts of plans, which Spark keeps on the driver for every query: some hold large lookup tables."""
+    setting = "spark.sql.maxPlanStringLength"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20000")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents in a folder, each stored before the next one reads it.
 
@@ -76,7 +91,10 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        kept = finished(lambda: stage(spark, docs, folder), name.replace(" ", "-"))
+        with short_plan_texts(spark):
+            kept = finished(lambda: stage(spark, docs, folder), name.replace(" ", "-"))
         discard(docs)
+        # Spark frees the shuffle files and broadcasts of a stage once the driver has collected their handles.
+        spark._jvm.System.gc()
         docs = kept
     return docs
