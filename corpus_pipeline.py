@@ -7,8 +7,8 @@ so missing or repeated document ids do no harm; an empty table gives an empty on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +17,43 @@ from dimforge.llm import decontamination, jobs, language_id, line_dedup, simhash
 from dimforge.session import discard, finished, read_table, stored
 
 
+# Characters that the driver keeps of the text of a plan; some plans hold large lookup tables.
+PLAN_TEXT = 20_000
+
+
+def tidy(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """``stage``, after Spark was let free what the stages before it left behind."""
+
+    @wraps(stage)
+    def tidied(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.maxPlanStringLength", PLAN_TEXT)
+        # Shuffle files and broadcasts are deleted once the driver has collected their handles.
+        spark._jvm.System.gc()
+        return stage(spark, docs, folder)
+
+    return tidied
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs``, stored with a number for each row, since document ids may be missing or repeated."""
     return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
+@tidy
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in which a language was recognised."""
     found = language_id.identify_languages(docs, read_table(spark, folder, "documents"))
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
 
+@tidy
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the runs of lines that an earlier place has already."""
     kept = line_dedup.remove_repeated_runs(docs)
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
+@tidy
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; a missing id counts as smallest.
 
@@ -46,6 +66,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
+@tidy
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     rows = numbered(docs)
@@ -53,6 +74,7 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
+@tidy
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, ids (little-endian, 32 bits each), n_tokens, and whether the ids decode to the text again."""
     return jobs.encode_documents(docs.select("doc_id", "text")).select(
@@ -72,18 +94,6 @@ STAGES = [
 ]
 
 
-@contextmanager
-def short_plan_texts(spark: SparkSession) -> Iterator[None]:
-    """Cut the texts of plans, which Spark keeps on the driver for every query: some hold large lookup tables."""
-    setting = "spark.sql.maxPlanStringLength"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "20000")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents in a folder, each stored before the next one reads it.
 
@@ -91,10 +101,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        with short_plan_texts(spark):
-            kept = finished(lambda: stage(spark, docs, folder), name.replace(" ", "-"))
+        kept = finished(lambda: stage(spark, docs, folder), name.replace(" ", "-"))
         discard(docs)
-        # Spark frees the shuffle files and broadcasts of a stage once the driver has collected their handles.
-        spark._jvm.System.gc()
         docs = kept
     return docs
