@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dimforge.llm import (
     byte_bpe,
     decontamination,
+    divergence,
     language_id,
     line_dedup,
     sharding,
@@ -117,3 +118,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _remainder(4) == 2
     found = language_id.identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other in their words, and the words that set each apart."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
