@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dimforge.llm import (
     byte_bpe,
+    collocations,
     decontamination,
     divergence,
     language_id,
@@ -123,3 +124,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language are from each other in their words, and the words that set each apart."""
     return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def sticky_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))

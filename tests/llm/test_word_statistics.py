@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from dimforge.llm import divergence
+from dimforge.llm import collocations, divergence
 
 
 def made_up_documents(rng, n):
@@ -60,3 +60,47 @@ def test_source_divergence_matches_brute_force(spark, monkeypatch, block, at_onc
     got = [tuple(r) for r in divergence.source_divergence(docs, 3, 12, block).collect()]
     assert len(got) == len(set(got)) and set(got) == divergence_by_hand(rows, 3, 12)
     assert divergence.source_divergence(docs.where("false")).count() == 0
+
+
+def collocations_by_hand(rows, max_words, min_count, top):
+    counts, totals = defaultdict(Counter), Counter()
+    for _, text, lang, _ in rows:
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split("[.,;:!?\x0A-\x0D]", lower):
+            words = re.findall("[^\x20\x09]+", piece)
+            totals[lang or "und"] += len(words)
+            for size in range(1, max_words + 1):
+                counts[lang or "und"].update(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
+    out = set()
+    for lang, f in counts.items():
+        candidates = {p: a for p, a in f.items() if len(p) > 1 and a >= min_count}
+        inside = defaultdict(int)
+        for p, a in candidates.items():
+            for size in range(2, len(p)):
+                for i in range(len(p) - size + 1):
+                    inside[p[i : i + size]] = max(inside[p[i : i + size]], a)
+        found = []
+        for p, a in candidates.items():
+            if 2 * inside[p] < a:
+                score, k = min((10**6 * a * a // (f[p[:k]] * f[p[k:]]), k) for k in range(1, len(p)))
+                found.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        for rank, (score, a, phrase, l, r) in enumerate(sorted(found)[:top], 1):
+            out.add((lang, rank, phrase.decode(), -a, l, r, totals[lang], -score))
+    return out
+
+
+@pytest.mark.parametrize("max_words,block,side,at_once", [(2, 10**6, 1024, 64), (3, 10**6, 1024, 64), (3, 60, 4, 3), (4, 200, 8, 2)])
+def test_collocations_match_brute_force(spark, monkeypatch, max_words, block, side, at_once):
+    monkeypatch.setattr(collocations, "TILE_SIDE", side)
+    monkeypatch.setattr(collocations, "DENSE_FROM", side)
+    monkeypatch.setattr(collocations, "HELD_BYTES", 16 * side)
+    monkeypatch.setattr(collocations, "ADDED_AT_ONCE", at_once)
+    rows = made_up_documents(random.Random(max_words), 250)
+    # Made-up texts in which some words always stand together.
+    rows += [(9000 + i, "odd\tcouple. odd couple\nnew york city, \x00 new york city odd new york", "xx", "a") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string").repartition(4)
+    got = [tuple(r) for r in collocations.collocations(docs, max_words, 5, 40, block).collect()]
+    want = collocations_by_hand(rows, max_words, 5, 40)
+    assert len(got) == len(set(got)) and set(got) == want and any(" " in r[2].strip() for r in got)
+    if max_words == 2:
+        assert collocations.collocations(docs.where("false")).count() == 0
