@@ -18,6 +18,7 @@ from dimforge.llm import (
     divergence,
     language_id,
     line_dedup,
+    packing,
     sharding,
     simhash,
     token_files,
@@ -29,6 +30,7 @@ from dimforge.session import read_table, work_path
 
 SHARDS = 16
 END_OF_TEXT = 1
+SEQUENCE_TOKENS = 4096
 
 
 def vocabulary(name: str) -> str:
@@ -129,3 +131,10 @@ def source_differences(spark: SparkSession, folder: str) -> DataFrame:
 def sticky_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words stick together most."""
     return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document, in pieces if it is long, in training sequences of 4,096 tokens, with a checksum of its ids."""
+    docs = read_table(spark, folder, "documents")
+    pieces = packing.token_pieces(docs, vocabulary("word_bpe_49k.json"), END_OF_TEXT, SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
