@@ -37,14 +37,16 @@ def test_evolution_often_beats_fitting_in_the_longest_first():
     rng, better, open_cases = np.random.default_rng(0), 0, 0
     for case in range(100):
         lengths = rng.integers(15, 50, rng.integers(12, 40))
-        found = [packing.decreasing_fit(lengths, 100)]
-        before = found[0].max() + 1
+        islands = [[packing.decreasing_fit(lengths, 100)], [], []]
+        before = islands[0][0].max() + 1
         if before * 100 - lengths.sum() >= 100:
             open_cases += 1
-            for epoch in range(6):
-                found = packing.evolved(found, lengths, 100, np.random.default_rng([case, epoch]))
-            assert found[0].max() + 1 <= before
-            better += found[0].max() + 1 < before
+            for epoch in range(3):
+                found = [packing.evolved(p, lengths, 100, np.random.default_rng([case, i, epoch])) for i, p in enumerate(islands)]
+                islands = [[*own, found[i - 1][0]] for i, own in enumerate(found)]
+            after = min(own[0].max() + 1 for own in islands)
+            assert after <= before
+            better += after < before
     assert better > open_cases / 2 > 5
 
 
