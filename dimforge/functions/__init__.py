@@ -1,6 +1,6 @@
 """Column-level building blocks: text cleansing, lenient numbers and guarded dates."""
 
-from dimforge.functions.dates import guarded_date, leading_date
+from dimforge.functions.dates import guarded_date, leading_date, utc_day
 from dimforge.functions.numbers import lenient_number_sql
 from dimforge.functions.text import (
     UNKNOWN_TOKEN,
@@ -25,4 +25,5 @@ __all__ = [
     "present",
     "strip_control_edges",
     "trim_spaces",
+    "utc_day",
 ]

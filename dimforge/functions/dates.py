@@ -27,3 +27,8 @@ def leading_date(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     head = F.regexp_extract(col, _LEADING_DATE, 1)
     return F.when(head != F.lit(""), F.try_to_date(head, DATE_FORMAT))
+
+
+def utc_day(c: str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))

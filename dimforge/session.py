@@ -58,6 +58,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return table
 
 
+def stored_in_buckets(df: DataFrame, column: str, buckets: int, name: str) -> DataFrame:
+    """Like ``stored``, in ``buckets`` by a hash of ``column``: tables with as many buckets join on it without a shuffle."""
+    spark = df.sparkSession
+    table, path = f"{name}_{uuid.uuid4().hex}", work_path(spark, name)
+    writer = df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+    writer.option("path", path).saveAsTable(table)
+    rows = spark.table(table)
+    # The files stay; only the entry in the catalog goes.
+    spark.sql(f"DROP TABLE {table}")
+    _kept[path] = spark
+    _folders[id(rows)] = (weakref.ref(rows), path)
+    return rows
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove tables that ``stored`` wrote and that no later step reads."""
     for table in tables:
