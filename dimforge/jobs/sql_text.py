@@ -62,7 +62,7 @@ def duck_type(spark_type) -> str:
     return _DUCK_TYPES.get(name, name.upper())
 
 
-def decoded_messages(table: str = "sale_messages") -> str:
+def decoded_messages(table: str = "sale_messages", carried: str = "topic_partition, msg_offset") -> str:
     """The feed decoded like the job: fields by name, strings only, cleansed, numbers lenient."""
     fields = []
     for name, dtype in EXPORT_COLUMNS:
@@ -80,7 +80,7 @@ def decoded_messages(table: str = "sale_messages") -> str:
             fields.append(f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {duck_type(dtype)}) END) AS {name}")
     file_raw = "(CASE WHEN json_type(msg_value, '$._file') = 'VARCHAR' THEN json_extract_string(msg_value, '$._file') END)"
     fields.append(f"{clean(file_raw)} AS source_file")
-    return f"(SELECT topic_partition, msg_offset, {', '.join(fields)} FROM {table})"
+    return f"(SELECT {carried}, {', '.join(fields)} FROM {table})"
 
 
 STAGED_COLUMNS = ", ".join(EXPORT_NAMES + ["source_file", "loaded_at"])
