@@ -17,19 +17,8 @@ from dimforge.sources.csv_files import (
 )
 from dimforge.sources.publish import publish_messages
 
-# Column order of the typed staging table written by the file load.
-STAGED_FILE_COLUMNS = [
-    "id", "customer_first_name", "sale_customer_id", "sale_total_price", "product_description",
-    "customer_last_name", "customer_age", "customer_email", "customer_country", "customer_postal_code",
-    "customer_pet_type", "customer_pet_name", "customer_pet_breed", "seller_first_name", "seller_last_name",
-    "seller_email", "seller_country", "seller_postal_code", "product_name", "product_category", "product_price",
-    "product_quantity", "sale_date", "sale_seller_id", "sale_product_id", "sale_quantity", "store_name",
-    "store_location", "store_city", "store_state", "store_country", "store_phone", "store_email", "pet_category",
-    "product_weight", "product_color", "product_size", "product_brand", "product_material", "product_rating",
-    "product_reviews", "product_release_date", "product_expiry_date", "supplier_name", "supplier_contact",
-    "supplier_email", "supplier_phone", "supplier_address", "supplier_city", "supplier_country",
-    "source_file", "load_batch_id", "row_no",
-]
+# Columns of the typed staging table written by the file load.
+STAGED_FILE_COLUMNS = [*EXPORT_NAMES, "source_file", "load_batch_id", "row_no"]
 
 
 def export_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
