@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dimforge.jobs import sql_text as sql
 from dimforge.plans import checks
-from dimforge.plans.audits import repeated_messages
-from dimforge.plans.first_seen import FEED_ORDER, build_dimension, build_first_seen, missing_keys
+from dimforge.plans.audits import counted_rows, missing_keys, repeated_messages
+from dimforge.plans.first_seen import FEED_ORDER, build_dimension, build_facts, build_first_seen
 from dimforge.plans.staging import product_member_additions, store_member_additions
 from dimforge.schema import EXPORT_NAMES, SNOWFLAKE_EDGES
 from dimforge.session import discard, exists, read_table, stored, work_path
@@ -67,34 +67,18 @@ def first_seen_dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_seen_fact_sale(spark: SparkSession, folder: str) -> DataFrame:
     """One fact per message with keys resolved by natural key, NULL where a dimension rejects the event."""
-    return feed_warehouse(spark, folder)["fact_sale"]
+    return build_facts(feed_events(spark, folder), FEED_ORDER)[0]
 
 
 def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages, facts and products of the feed warehouse side by side."""
-    products = F.struct("source_file", "sale_product_id")
-    admitted = F.col("source_file").isNotNull() & F.col("sale_product_id").isNotNull()
-    source = read_table(spark, folder, "sale_messages").agg(F.count(F.lit(1)).alias("source_rows"))
-    built = feed_events(spark, folder).agg(
-        F.count(F.lit(1)).alias("fact_rows"), F.count_distinct(F.when(admitted, products)).alias("products")
-    )
-    return source.join(built, F.lit(True))
+    """Messages, and the facts and products of the warehouse built from them, side by side."""
+    facts, members = build_facts(feed_events(spark, folder), FEED_ORDER)
+    return counted_rows(read_table(spark, folder, "sale_messages"), facts, members["dim_product"])
 
 
 def missing_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Facts of the feed warehouse with a NULL in each foreign key (it does not look for orphans)."""
-    events = feed_events(spark, folder)
-    missing = missing_keys(events)
-    return events.agg(
-        *[
-            missing[fk].alias(name)
-            for fk, name in [
-                ("customer_id", "missing_customers"), ("seller_id", "missing_seller"),
-                ("product_id", "missing_products"), ("supplier_id", "missing_suppliers"),
-                ("store_id", "missing_stores"), ("category_id", "missing_categories"),
-            ]
-        ]
-    )
+    return missing_keys(build_facts(feed_events(spark, folder), FEED_ORDER)[0])
 
 
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,13 +8,14 @@ keep, and how the three member rules compare on the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions import blank_to_null, guarded_date, trim_spaces
 from dimforge.operators.windows import prefix_max_before
 from dimforge.plans import distinct
-from dimforge.plans.first_seen import member_rules, missing_keys
+from dimforge.plans.first_seen import STAGED_ORDER, build_first_seen
+from dimforge.plans.per_row import build_per_row
 from dimforge.schema import STAGED_NAMES, TEXT_COLUMNS
 
 
@@ -94,6 +95,24 @@ def revenue_conservation(staged: DataFrame) -> DataFrame:
     )
 
 
+def counted_rows(messages: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
+    """The sizes of a feed and of two tables of the warehouse built from it; a lost or doubled fact shows here."""
+    sizes = [table.agg(F.count(F.lit(1)).alias(name)) for name, table in [("source_rows", messages), ("fact_rows", facts), ("products", products)]]
+    return sizes[0].join(sizes[1], F.lit(True)).join(sizes[2], F.lit(True))
+
+
+# Counts of facts without a key, by the key.
+MISSING_KEYS = {
+    "missing_customers": "customer_id", "missing_seller": "seller_id", "missing_products": "product_id",
+    "missing_suppliers": "supplier_id", "missing_stores": "store_id", "missing_categories": "category_id",
+}
+
+
+def missing_keys(facts: DataFrame) -> DataFrame:
+    """How many built facts have a NULL in each foreign key."""
+    return facts.agg(*[F.count_if(F.col(key).isNull()).cast("bigint").alias(name) for name, key in MISSING_KEYS.items()])
+
+
 def staged_as_events(staged: DataFrame) -> DataFrame:
     """Staged rows cleansed like the message feed (edge characters stripped, blank as NULL)."""
     return staged.select(*[blank_to_null(c).alias(c) if c in TEXT_COLUMNS else F.col(c) for c in STAGED_NAMES])
@@ -126,28 +145,15 @@ def warehouse_summary(mode: str, tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def counted_summary(mode: str, rows: DataFrame, sizes: dict[str, Column], missing: dict[str, Column]) -> DataFrame:
-    """The row of ``warehouse_summary`` for a rule that makes one fact of every row, counted without building the warehouse."""
-    nothing = F.lit(0).cast("bigint")
-    return rows.agg(
-        F.lit(mode).alias("mode"),
-        *[sizes[name].alias(f"{name}_rows") for name in DIMENSION_TABLES],
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.sum("sale_total_price").cast("decimal(22,2)").alias("total_revenue"),
-        *[missing.get(f"{key}_id", nothing).alias(f"null_{key}_keys") for key in ("customer", "store", "category")],
-    )
-
-
 def mode_reconciliation(staged: DataFrame) -> DataFrame:
-    """Sizes, revenue and NULL keys of the distinct, per-row and first-seen warehouses of the same rows.
-
-    Only the distinct rule needs its tables built: its facts depend on member ids.
-    """
-    events = staged_as_events(staged)
-    every_row = {name: F.count(F.lit(1)) for name in DIMENSION_TABLES}
-    members = {r.table: F.count_distinct(F.when(r.admit, F.struct(*r.key))) for r in member_rules()}
-    return (
-        warehouse_summary("distinct", distinct.build_distinct(staged))
-        .unionByName(counted_summary("per_row", staged, every_row, {}))
-        .unionByName(counted_summary("first_seen", events, members, missing_keys(events)))
-    )
+    """Sizes, revenue and NULL keys of the distinct, per-row and first-seen warehouses built from the same rows."""
+    warehouses = {
+        "distinct": distinct.build_distinct(staged),
+        "per_row": build_per_row(staged),
+        "first_seen": build_first_seen(staged_as_events(staged), STAGED_ORDER),
+    }
+    rows = None
+    for mode, tables in warehouses.items():
+        row = warehouse_summary(mode, tables)
+        rows = row if rows is None else rows.unionByName(row)
+    return rows

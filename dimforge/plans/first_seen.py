@@ -199,10 +199,27 @@ def build_dimension(events: DataFrame, order: list[str], table: str) -> DataFram
     return resolve_members(number_events(events, order), tables=[*parents, table])[table]
 
 
-def missing_keys(events: DataFrame) -> dict[str, Column]:
-    """Per fact key, how many events have none: every event that a dimension admits finds its member."""
-    admitted = {r.table: r.admit for r in member_rules()}
-    return {fk: F.count_if(~admitted[table]).cast("bigint") for fk, table in FACT_LOOKUPS}
+def build_facts(events: DataFrame, order: list[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The facts of the first-seen snowflake, and the id and natural key of every member they point at.
+
+    Only keys and measures are numbered and stored, not the members' attributes; the ids are those of
+    the whole build.
+    """
+    rules = [r for r in member_rules() if r.table in dict(FACT_LOOKUPS).values()]
+    measures = ["source_file", "sale_date", "sale_quantity", "sale_total_price"]
+    numbered = number_events(events.select(*dict.fromkeys([*order, *measures, *[k for r in rules for k in r.key]])), order)
+    firsts = None
+    for rule in rules:
+        found = numbered.where(rule.admit).groupBy(*rule.key).agg(F.min("_event_id").alias("_first"))
+        keys = F.struct(*[F.col(k).cast("string").alias(f"k{i}") for i, k in enumerate(rule.key)])
+        part = found.select(F.lit(rule.table).alias("_table"), "_first", keys.alias("_key"))
+        firsts = part if firsts is None else firsts.unionByName(part)
+    ids = dense_ids_per_group(firsts, "_table", ["_first"], "id")
+    members = {}
+    for rule in rules:
+        keys = [F.col(f"_key.k{i}").cast(numbered.schema[k].dataType).alias(rule.renames.get(k, k)) for i, k in enumerate(rule.key)]
+        members[rule.table] = ids.where(F.col("_table") == rule.table).select("id", *keys)
+    return resolve_facts(numbered, members), members
 
 
 def facts_with_natural_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
