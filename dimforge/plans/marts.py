@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions import blank_to_null, leading_date
 from dimforge.operators.aggregates import pearson
-from dimforge.operators.numbering import ascending, descending, global_rank
+from dimforge.operators.numbering import ascending, dense_ids_per_group, descending, global_rank
 from dimforge.operators.windows import attach_group_total, lag_deltas, top_n_flag
 
 STAGED_FIRST = ["loaded_at", "source_file", "id"]
@@ -290,15 +290,20 @@ def product_quality(model: SalesModel, key_name: str = "product_source_id") -> D
         ["product_name", F.col("product_rating").cast("decimal(7,6)").alias("avg_product_rating"), "product_reviews"],
     )
     correlation = joined.agg(pearson("avg_product_rating", "total_sales_quantity")).first()[0]
-    ranked = global_rank(
-        joined, [descending("avg_product_rating"), descending("product_reviews"), ascending("product_key")],
-        "highest_rating_rank",
-    )
-    ranked = global_rank(
-        ranked, [ascending("avg_product_rating"), descending("product_reviews"), ascending("product_key")],
-        "lowest_rating_rank",
-    )
-    ranked = global_rank(ranked, [descending("product_reviews"), ascending("product_key")], "reviews_rank")
+    # All three rankings are numbered in one go. Negated values put NULL last where it has to be.
+    rating, reviews = F.col("avg_product_rating").cast("double"), F.col("product_reviews").cast("double")
+    last = F.lit(float("inf"))
+    orders = {
+        "highest_rating_rank": (F.coalesce(-rating, last), F.coalesce(-reviews, last)),
+        "lowest_rating_rank": (rating, F.coalesce(-reviews, last)),
+        "reviews_rank": (F.coalesce(-reviews, last), F.lit(0.0)),
+    }
+    keyed = joined.select("product_key", F.explode(F.array(*[F.struct(F.lit(n).alias("_ranking"), a.alias("_a"), b.alias("_b")) for n, (a, b) in orders.items()])).alias("_o"))
+    numbered = dense_ids_per_group(keyed.select("product_key", "_o.*"), "_ranking", ["_a", "_b", "product_key"], "_rank")
+    ranks = numbered.groupBy(F.col("product_key").alias("_pk")).agg(
+        *[F.max(F.when(F.col("_ranking") == name, F.col("_rank"))).cast("int").alias(name) for name in orders]
+    )
+    ranked = joined.join(ranks, F.col("product_key").eqNullSafe(F.col("_pk")))
     return ranked.select(
         F.col("product_key").alias(key_name), "product_name", "total_sales_quantity", "total_revenue",
         "avg_product_rating", "product_reviews", "highest_rating_rank", "lowest_rating_rank", "reviews_rank",
