@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["sale_records", "sale_messages", "export_lines", "product_members", "store_members"]
+TABLES = ["sale_records", "sale_messages", "export_lines", "product_members", "store_members", "feed_loads"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
