@@ -16,10 +16,9 @@ both have, taken shard by shard.
 from __future__ import annotations
 
 import heapq
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -28,95 +27,142 @@ from pyspark.sql import functions as F
 
 from dimforge.session import discard, stored
 
-# Postings that a task holds before it hands on a run.
-BLOCK_POSTINGS = 1_000_000
+# Words that a task indexes before it hands on a run.
+BLOCK_WORDS = 4_000_000
 # Runs merged in one go, and postings in a shard.
 MERGED_AT_ONCE = 64
-SHARD_POSTINGS = 500_000
+SHARD_POSTINGS = 100_000
 # ASCII letters in lower case and all bytes of other characters; anything else parts words.
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
-_POSTINGS = "lang string, term binary, source string, n bigint, docs bigint"
+# ``place`` numbers the words of a run or shard in their order.
+_POSTINGS = "run bigint, place bigint, lang string, term binary, source string, n bigint, docs bigint"
 
 
-def word_runs(docs: DataFrame, block_postings: int = BLOCK_POSTINGS) -> DataFrame:
+class WordBlock:
+    """The words of some texts of one language, as numbers, with the source of each text."""
+
+    def __init__(self) -> None:
+        self.terms: dict[bytes, int] = defaultdict(count().__next__)
+        self.sources: dict[str, int] = defaultdict(count().__next__)
+        self.texts: list[np.ndarray] = []
+        self.text_sources: list[int] = []
+
+    def add(self, source: str, words: list[bytes]) -> None:
+        self.texts.append(np.fromiter(map(self.terms.__getitem__, words), np.int32, len(words)))
+        self.text_sources.append(self.sources[source])
+
+    def postings(self) -> pd.DataFrame:
+        """place, term, source, n and docs, sorted by term."""
+        terms = sorted(self.terms)
+        rank = np.empty(len(terms), np.int64)
+        rank[[self.terms[t] for t in terms]] = np.arange(len(terms))
+
+        def counted(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+            source = np.repeat(self.text_sources, [len(t) for t in texts])
+            return np.unique(rank[np.concatenate(texts)] * len(self.sources) + source, return_counts=True)
+
+        pairs, n = counted(self.texts)
+        _, docs = counted([np.unique(t) for t in self.texts])
+        place, source = np.divmod(pairs, len(self.sources))
+        names = np.array(terms, object), np.array(list(self.sources), object)
+        return pd.DataFrame({"place": place, "term": names[0][place], "source": names[1][source], "n": n, "docs": docs})
+
+
+def word_runs(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Sorted runs of (lang, term, source, occurrences, documents) over all texts; null values count as ''."""
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, holders, held, part, number = {}, {}, 0, 0, 0
+        blocks: dict[str, WordBlock] = defaultdict(WordBlock)
+        held = part = number = 0
 
-        def run() -> pd.DataFrame:
-            keys = sorted((lang, term, source) for (lang, source), counts in words.items() for term in counts)
-            rows = [(*k, words[k[0], k[2]][k[1]], holders[k[0], k[2]][k[1]]) for k in keys]
-            frame = pd.DataFrame(rows, columns=["lang", "term", "source", "n", "docs"])
-            return frame.assign(run=(part << 24) + number)
+        def run() -> Iterator[pd.DataFrame]:
+            first = 0
+            for lang in sorted(blocks):
+                postings = blocks[lang].postings().assign(lang=lang, run=(part << 24) + number)
+                postings["place"] += first
+                first += len(blocks[lang].terms)
+                yield postings[["run", "place", "lang", "term", "source", "n", "docs"]]
 
         for batch in batches:
             for part, lang, source, text in zip(batch["part"], batch["lang"], batch["source"], batch["text"]):
-                found = text.encode().translate(_LETTERS).split()
-                counts = words.setdefault((lang, source), Counter())
-                held -= len(counts)
-                counts.update(found)
-                held += len(counts)
-                holders.setdefault((lang, source), Counter()).update(set(found))
-                if held >= block_postings:
-                    yield run()
-                    words, holders, held, number = {}, {}, 0, number + 1
-        if held:
-            yield run()
+                words = text.encode().translate(_LETTERS).split()
+                if words:
+                    blocks[lang].add(source, words)
+                    held += len(words)
+                if held >= block_words:
+                    yield from run()
+                    blocks.clear()
+                    held, number = 0, number + 1
+        yield from run()
 
     texts = docs.select(F.spark_partition_id().alias("part"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    return texts.mapInPandas(index, _POSTINGS + ", run bigint")
-
-
-def _merged(runs: pd.DataFrame) -> Iterator[tuple[tuple[str, bytes], dict[str, list[int]]]]:
-    """Each word of a shard with the occurrences and documents that every source has of it."""
-    columns = ["lang", "term", "source", "n", "docs"]
-    # A shuffle may mix the rows of a run; sorting what is nearly sorted costs little.
-    readers = [sorted(zip(*(run[c] for c in columns))) for _, run in runs.groupby("run")]
-    for word, postings in groupby(heapq.merge(*readers), itemgetter(0, 1)):
-        sources: dict[str, list[int]] = {}
-        for _, _, source, n, docs in postings:
-            sums = sources.setdefault(source, [0, 0])
-            sums[0] += n
-            sums[1] += docs
-        yield word, sources
-
-
-def word_frequencies(docs: DataFrame, min_docs: int, block_postings: int = BLOCK_POSTINGS, at_once: int = MERGED_AT_ONCE) -> DataFrame:
-    """lang, term, source, n, total (in the language), is_first (once for each word) and shard of words in ``min_docs`` documents of a language."""
+    return texts.mapInPandas(index, _POSTINGS)
+
+
+def _merged(runs: pd.DataFrame) -> pd.DataFrame:
+    """place, lang, term, source, n and docs of a shard: its runs merged by a heap, word by word."""
+    order = np.lexsort((runs["place"], runs["run"]))
+    run, place = runs["run"].to_numpy()[order], runs["place"].to_numpy()[order]
+    starts = np.flatnonzero((np.diff(run, prepend=run[0]) != 0) | (np.diff(place, prepend=-1) != 0))
+    langs, terms = (runs[c].to_numpy()[order[starts]] for c in ("lang", "term"))
+    cuts = [*np.flatnonzero(np.diff(run[starts], prepend=run[0] - 1)).tolist(), len(starts)]
+    readers = [zip(langs[i:j], terms[i:j], range(i, j)) for i, j in zip(cuts, cuts[1:])]
+    number, last, numbers, firsts = -1, None, np.empty(len(starts), np.int64), []
+    for lang, term, word in heapq.merge(*readers):
+        if (lang, term) != last:
+            last, number = (lang, term), number + 1
+            firsts.append(word)
+        numbers[word] = number
+    source, sources = pd.factorize(runs["source"].to_numpy()[order])
+    pairs = np.repeat(numbers, np.diff(np.append(starts, len(run)))) * len(sources) + source
+    found, inverse = np.unique(pairs, return_inverse=True)
+    sums = np.zeros((2, len(found)), np.int64)
+    for total, column in zip(sums, ("n", "docs")):
+        np.add.at(total, inverse, runs[column].to_numpy()[order])
+    place, source = np.divmod(found, len(sources))
+    word = np.array(firsts)[place]
+    return pd.DataFrame({"place": place, "lang": langs[word], "term": terms[word], "source": sources[source], "n": sums[0], "docs": sums[1]})
+
+
+def word_frequencies(docs: DataFrame, min_docs: int, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """shard and place (which tell words apart), lang, term, source, n, total (in the language) and is_first (once for each word).
+
+    Words that fewer than ``min_docs`` documents of a language hold are left out.
+    """
 
     def merge(runs: pd.DataFrame) -> pd.DataFrame:
-        shard, part = runs["shard"].iat[0], runs["part"].iat[0]
-        rows = [(*word, source, *sums, part, shard) for word, sources in _merged(runs) for source, sums in sources.items()]
-        return pd.DataFrame(rows, columns=["lang", "term", "source", "n", "docs", "run", "shard"])
+        return _merged(runs).assign(run=runs["part"].iat[0], shard=runs["shard"].iat[0])
 
     def finish(runs: pd.DataFrame) -> pd.DataFrame:
-        rows, shard = [], runs["shard"].iat[0]
-        for word, sources in _merged(runs):
-            if sum(docs for _, docs in sources.values()) >= min_docs:
-                total = sum(n for n, _ in sources.values())
-                rows += [(*word, source, n, total, i == 0, shard) for i, (source, (n, _)) in enumerate(sources.items())]
-        return pd.DataFrame(rows, columns=["lang", "term", "source", "n", "total", "is_first", "shard"])
-
-    runs = stored(word_runs(docs, block_postings), "word-runs")
+        found = _merged(runs)
+        sums = np.zeros((2, found["place"].iat[-1] + 1), np.int64)
+        for total, column in zip(sums, ("n", "docs")):
+            np.add.at(total, found["place"], found[column])
+        found = found.assign(total=sums[0][found["place"]], is_first=found["place"].diff().ne(0), shard=runs["shard"].iat[0])
+        return found.loc[sums[1][found["place"]] >= min_docs, ["shard", "place", "lang", "term", "source", "n", "total", "is_first"]]
+
+    runs = stored(word_runs(docs, block_words), "word-runs")
     size = runs.agg(F.count(F.lit(1)).alias("postings"), F.count_distinct("run").alias("runs")).first()
-    shards = max(docs.sparkSession.sparkContext.defaultParallelism, size["postings"] // SHARD_POSTINGS + 1)
+    shards = max(4 * docs.sparkSession.sparkContext.defaultParallelism, size["postings"] // SHARD_POSTINGS + 1)
     split = runs.withColumn("shard", F.pmod(F.xxhash64("lang", "term"), F.lit(shards)))
     left = size["runs"]
-    while left > at_once:
-        left = -(-left // at_once)
+    while left > MERGED_AT_ONCE:
+        left = -(-left // MERGED_AT_ONCE)
         parted = split.withColumn("part", F.pmod(F.xxhash64("run"), F.lit(left)))
-        split = parted.groupBy("shard", "part").applyInPandas(merge, _POSTINGS + ", run bigint, shard bigint")
-    columns = "lang string, term binary, source string, n bigint, total bigint, is_first boolean, shard bigint"
+        split = parted.groupBy("shard", "part").applyInPandas(merge, _POSTINGS + ", shard bigint")
+    columns = "shard bigint, place bigint, lang string, term binary, source string, n bigint, total bigint, is_first boolean"
     found = stored(split.groupBy("shard").applyInPandas(finish, columns), "word-frequencies")
     discard(runs)
     return found
 
 
-def share(count: Column, size: Column) -> Column:
-    """1 + floor(10^9 * (count + 1) / size), exactly."""
-    scaled = (count + 1).cast("decimal(19,0)") * F.lit(1_000_000_000).cast("decimal(10,0)")
-    return F.call_function("div", scaled, size.cast("decimal(29,0)")) + 1
+def share(count: str, size: str) -> Column:
+    """1 + floor(10^9 * (count + 1) / size), exactly, for sizes below 2^53: long division by three digits at a time."""
+    return F.expr(
+        f"1 + ({count} + 1) * 1000 div {size} * 1000000"
+        f" + ({count} + 1) * 1000 % {size} * 1000 div {size} * 1000"
+        f" + ({count} + 1) * 1000 % {size} * 1000 % {size} * 1000 div {size}"
+    )
 
 
 def difference(p: Column, q: Column) -> Column:
@@ -126,8 +172,8 @@ def difference(p: Column, q: Column) -> Column:
 
 def _pair_corrections(postings: pd.DataFrame) -> pd.DataFrame:
     """What words that two sources share add to the sum of their differences, beside what each adds alone."""
-    postings = postings.sort_values(["lang", "term"])
-    word = (postings["lang"].ne(postings["lang"].shift()) | postings["term"].ne(postings["term"].shift())).cumsum().to_numpy()
+    postings = postings.sort_values("place")
+    word = postings["place"].to_numpy()
     place, groups = postings.set_index(["lang", "source"]).index.factorize()
     p, p0 = postings["p"].to_numpy(), postings["p0"].to_numpy()
 
@@ -153,7 +199,7 @@ def _pair_corrections(postings: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200, block_postings: int = BLOCK_POSTINGS) -> DataFrame:
+def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200, block_words: int = BLOCK_WORDS) -> DataFrame:
     """lang, source, part, item, value and rank: how far each source is from every other, and the words that set it apart.
 
     ``docs`` needs lang, source and text; null values count as ''. Part ``pair`` ranks all other
@@ -163,20 +209,24 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200,
     without words has shares too; where a language has no such words at all, its pairs have value 0.
     An empty table gives an empty one.
     """
-    words = word_frequencies(docs, min_docs, block_postings)
+    words = word_frequencies(docs, min_docs, block_words)
     sources = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     held = words.groupBy("lang", "source").agg(F.sum("n").alias("held"))
     languages = words.where("is_first").groupBy("lang").agg(F.count(F.lit(1)).alias("words"), F.sum("total").alias("lang_held"))
     sizes = (
         sources.join(held, ["lang", "source"], "left").join(languages, "lang", "left").na.fill(0, ["held", "words", "lang_held"])
         .withColumn("size", F.col("held") + F.col("words")).withColumn("lang_size", F.col("lang_held") + F.col("words"))
-        .withColumn("p0", F.when(F.col("words") > 0, share(F.lit(0), F.col("size"))))
+        .withColumn("p0", F.when(F.col("words") > 0, share("0L", "size")))
     )
     # One row for each source of a language.
     sizes = stored(sizes.select("lang", "source", "words", "size", "lang_size", "p0"), "source-sizes")
-    shares = words.join(sizes, ["lang", "source"]).withColumn("p", share(F.col("n"), F.col("size")))
+    shares = stored(
+        words.join(sizes, ["lang", "source"])
+        .select("shard", "place", "lang", "term", "source", "p0", share("n", "size").alias("p"), share("total", "lang_size").alias("q")), "word-shares"
+    )
+    discard(words)
 
-    apart = shares.withColumn("q", share(F.col("total"), F.col("lang_size"))).where("p > q")
+    apart = shares.where("p > q")
     terms = apart.select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), difference(F.col("p"), F.col("q")).alias("value"))
 
     others = sizes.select("lang", F.col("source").alias("item"), F.col("p0").alias("q0"))
@@ -187,13 +237,12 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200,
     alone = counts.join(others, "lang").where("source != item")
     own = F.col("m") * (difference(F.col("p"), F.col("q0")) - difference(F.col("p0"), F.col("q0")))
     theirs = F.col("m") * (difference(F.col("q0"), F.col("p")) - difference(F.col("q0"), F.col("p0")))
-    corrections = shares.select("shard", "lang", "term", "source", "p", "p0").groupBy("shard").applyInPandas(
+    corrections = shares.select("shard", "place", "lang", "source", "p", "p0").groupBy("shard").applyInPandas(
         _pair_corrections, "lang string, source string, item string, value bigint"
     )
+    both_ways = F.array(F.struct("source", "item", own.alias("value")), F.struct(F.col("item").alias("source"), F.col("source").alias("item"), theirs.alias("value")))
     pairs = (
-        nothing.unionByName(alone.select("lang", "source", "item", own.alias("value")))
-        .unionByName(alone.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), theirs.alias("value")))
-        .unionByName(corrections)
+        nothing.unionByName(alone.select("lang", F.explode(both_ways).alias("_pair")).select("lang", "_pair.*")).unionByName(corrections)
         .groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
         .select("lang", "source", F.lit("pair").alias("part"), "item", "value")
     )
