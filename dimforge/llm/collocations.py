@@ -17,11 +17,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.operators.numbering import dense_ids_per_group
@@ -29,7 +30,7 @@ from dimforge.session import discard, stored
 
 UNDETERMINED = "und"
 # Words in a block of texts.
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 400_000
 # Numbers on each side of a tile, and occurrences from which its cells are counted in a dense array.
 TILE_SIDE = 1024
 DENSE_FROM = TILE_SIDE * TILE_SIDE // 16
@@ -103,7 +104,7 @@ def _cells(cells: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
 
 def _neighbours(words: bytes, phrases: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where a numbered phrase of ``length`` words is followed by a numbered word, and the numbers of both."""
-    first, following = np.frombuffer(phrases, np.int64), np.frombuffer(words, np.int64)[length:]
+    first, following = np.frombuffer(phrases or words, np.int64), np.frombuffer(words, np.int64)[length:]
     first = first[: len(following)]
     places = np.flatnonzero((first >= 0) & (following >= 0))
     return places, first[places], following[places]
@@ -171,9 +172,26 @@ def _frequent_cells(min_count: int):
     return frequent
 
 
-def frequent_pairs(spans: DataFrame, length: int, blocks: int, min_count: int) -> DataFrame:
-    """lang, first, next, n: phrases of ``length`` words, by number, with a word that follows them at least ``min_count`` times."""
-    tiles = spans.mapInPandas(_count_tiles(length), _TILES)
+@contextmanager
+def few_rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand large rows to Python in small batches."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def block_tiles(spans: DataFrame, length: int) -> DataFrame:
+    """Store how often each phrase of ``length`` words is followed by each word in every block."""
+    with few_rows_at_once(spans.sparkSession, 4):
+        return stored(spans.mapInPandas(_count_tiles(length), _TILES), "tiles")
+
+
+def frequent_pairs(tiles: DataFrame, blocks: int, min_count: int) -> DataFrame:
+    """lang, first, next, n: phrases, by number, with a word that follows them at least ``min_count`` times."""
     keys = ["lang", "tile_row", "tile_column", "part"]
     left = blocks
     while True:
@@ -193,19 +211,20 @@ def _numbered_words(key: tuple, sequence: pd.DataFrame, known: pd.DataFrame) ->
     places = np.frombuffer(sequence["places"].iat[0], np.int32)
     numbers = np.full(max(places.max(initial=-1), known["place"].max() if len(known) else -1) + 2, -1, np.int64)
     numbers[known["place"].to_numpy(np.int64)] = known["number"]
-    words = numbers[places].tobytes()
-    return pd.DataFrame([(key[0], sequence["lang"].iat[0], words, words)], columns=["block", "lang", "words", "phrases"])
+    return pd.DataFrame([(key[0], sequence["lang"].iat[0], numbers[places].tobytes(), None)], columns=["block", "lang", "words", "phrases"])
 
 
-def _block_pairs(length: int):
-    """The different phrases and following words of each block."""
+def _block_pairs(side: int):
+    """The different phrases and following words of each block, from its tiles."""
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for block, lang, words, phrases in zip(*(batch[c] for c in ("block", "lang", "words", "phrases"))):
-                _, first, following = _neighbours(words, phrases, length)
-                found = pd.DataFrame({"block": block, "lang": lang, "first": first, "next": following})
-                yield found.drop_duplicates(["first", "next"])
+            cells = [np.frombuffer(c, np.int32) for c in batch["cells"]]
+            row = np.repeat(np.arange(len(batch)), [len(c) for c in cells])
+            corner = batch[["tile_row", "tile_column"]].to_numpy()[row] * side
+            cells = np.concatenate([np.empty(0, np.int32), *cells]).astype(np.int64)
+            found = {"first": cells // side + corner[:, 0], "next": cells % side + corner[:, 1]}
+            yield pd.DataFrame({"block": batch["part"].to_numpy()[row], "lang": batch["lang"].to_numpy()[row], **found})
 
     return pairs
 
@@ -239,7 +258,9 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
     inside a longer one that has at least half of its occurrences is left out. The best ``top`` of a
     language are ranked by score, then a, then in order of UTF-8 bytes. An empty table gives an empty one.
     """
-    sequences = stored(word_sequences(docs, block_words), "word-sequences")
+    spark = docs.sparkSession
+    with few_rows_at_once(spark, 1000):
+        sequences = stored(word_sequences(docs, block_words), "word-sequences")
     blocks = sequences.count()
     words = sequences.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word")).select(
         "block", "lang", "place", "word.words", "word.counts"
@@ -260,7 +281,13 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
     )
     single, found = level.select("lang", F.col("number").alias("next"), F.col("phrase").alias("word")), None
     for length in range(1, max_words):
-        pairs = stored(_ranked(frequent_pairs(spans, length, blocks, min_count), "first", "next"), "phrases")
+        tiles = block_tiles(spans, length)
+        pairs = frequent_pairs(tiles, blocks, min_count)
+        # The tiles of the most frequent words are large and come one after another.
+        with few_rows_at_once(spark, 128):
+            # The longest phrases need no numbers.
+            pairs = _ranked(pairs, "first", "next") if length + 1 < max_words else pairs.withColumn("number", F.lit(0).cast("bigint"))
+            pairs = stored(pairs, "phrases")
         before = level.select("lang", F.col("number").alias("first"), F.col("n").alias("before"), "starts", "phrase", F.col("ending").alias("inner"))
         longer = pairs.join(before, ["lang", "first"]).join(single, ["lang", "next"])
         if length == 1:
@@ -283,9 +310,10 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
         if length > 1:
             found = _uncovered(level, covers) if found is None else found.unionByName(_uncovered(level, covers))
         if length + 1 < max_words:
-            seen = spans.mapInPandas(_block_pairs(length), "block bigint, lang string, first bigint, next bigint")
+            seen = tiles.mapInPandas(_block_pairs(TILE_SIDE), "block bigint, lang string, first bigint, next bigint")
             known = seen.join(pairs, ["lang", "first", "next"]).select(F.col("block").alias("of"), "first", "next", "number")
             spans = stored(spans.groupBy("block").cogroup(known.groupBy("of")).applyInPandas(_longer_phrases(length), _SPANS), "spans")
+        discard(tiles)
         shorter, level = pairs, longer
     found = level.select("lang", "phrase", "n", "starts", "ends") if found is None else found.unionByName(level.select("lang", "phrase", "n", "starts", "ends"))
 

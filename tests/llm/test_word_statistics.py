@@ -55,7 +55,7 @@ def divergence_by_hand(rows, min_docs, top_terms):
 @pytest.mark.parametrize("block,at_once", [(10**6, 64), (40, 3)])
 def test_source_divergence_matches_brute_force(spark, monkeypatch, block, at_once):
     rows = made_up_documents(random.Random(block), 300)
-    monkeypatch.setattr(divergence.word_frequencies, "__defaults__", (block, at_once))
+    monkeypatch.setattr(divergence, "MERGED_AT_ONCE", at_once)
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string").repartition(5)
     got = [tuple(r) for r in divergence.source_divergence(docs, 3, 12, block).collect()]
     assert len(got) == len(set(got)) and set(got) == divergence_by_hand(rows, 3, 12)
