@@ -3,6 +3,7 @@
 Input tables are Parquet files named ``<table>.parquet`` in that folder:
 ``sale_records`` (staged export rows), ``sale_messages`` (the feed),
 ``export_lines`` (raw CSV files as lines), ``product_members`` and
-``store_members`` (dimension members stored earlier). Jobs that write tables
+``store_members`` (dimension members stored earlier), and ``feed_loads`` (loads
+of the feed's files). Jobs that write tables
 put them in a new folder below the session's checkpoint folder.
 """
