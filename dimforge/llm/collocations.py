@@ -35,13 +35,36 @@ BLOCK_WORDS = 400_000
 TILE_SIDE = 1024
 DENSE_FROM = TILE_SIDE * TILE_SIDE // 16
 ADDED_AT_ONCE = 64
-# Cells of one tile that a task holds before it adds them up; a full tile has a quarter of them.
-HELD_BYTES = 16 * TILE_SIDE * TILE_SIDE
+# Cells of one tile that a task holds before it adds them up.
+HELD_CELLS = 2 * TILE_SIDE * TILE_SIDE
+# Bytes handed to Python at once: blocks and tiles are large rows.
+BATCH_BYTES = 4 << 20
 # A-Z in lower case, tabs as spaces, and signs and line breaks that end a piece of text as line breaks.
 _SIGNS = bytes.maketrans(b"\t.,;:!?\x0b\x0c\r", b" " + b"\n" * 9)
 _SEQUENCES = "block bigint, lang string, words array<binary>, counts array<bigint>, places binary"
 _SPANS = "block bigint, lang string, words binary, phrases binary"
 _TILES = "lang string, tile_row bigint, tile_column bigint, part bigint, cells binary, counts binary"
+_TILE_NUMBERS = "lang string, tile_row bigint, tile_column bigint, known binary, numbers binary"
+_BLOCK_NUMBERS = "of bigint, tile_row bigint, tile_column bigint, cells binary, numbers binary"
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Integers from -1 on, each in as few bytes as the greatest needs; the first byte tells how many."""
+    width = next(w for w in (1, 2, 4, 8) if int(numbers.max(initial=0)) < 1 << (8 * w - 1))
+    return bytes([width]) + numbers.astype(f"<i{width}").tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<i{data[0]}", offset=1).astype(np.int64)
+
+
+def _packed_cells(cells: np.ndarray) -> bytes:
+    """Ascending cells by their distances, which are short in a well-filled tile."""
+    return _packed(np.diff(cells, prepend=0))
+
+
+def _unpacked_cells(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data))
 
 
 def word_sequences(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -94,7 +117,7 @@ def _cells(cells: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
             dense = np.zeros(TILE_SIDE * TILE_SIDE, np.int64)
             np.add.at(dense, cells, counts)
         found = np.flatnonzero(dense)
-        return found.astype(np.int32), dense[found].astype(np.int64)
+        return found, dense[found].astype(np.int64)
     order = np.argsort(cells, kind="stable")
     ordered = cells[order]
     starts = np.flatnonzero(np.diff(ordered, prepend=-1))
@@ -104,7 +127,7 @@ def _cells(cells: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
 
 def _neighbours(words: bytes, phrases: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where a numbered phrase of ``length`` words is followed by a numbered word, and the numbers of both."""
-    first, following = np.frombuffer(phrases or words, np.int64), np.frombuffer(words, np.int64)[length:]
+    first, following = _unpacked(phrases or words), _unpacked(words)[length:]
     first = first[: len(following)]
     places = np.flatnonzero((first >= 0) & (following >= 0))
     return places, first[places], following[places]
@@ -120,12 +143,12 @@ def _count_tiles(length: int):
                 order = np.lexsort((following // TILE_SIDE, first // TILE_SIDE))
                 first, following = first[order], following[order]
                 rows, columns = first // TILE_SIDE, following // TILE_SIDE
-                cells = (first % TILE_SIDE * TILE_SIDE + following % TILE_SIDE).astype(np.int32)
+                cells = first % TILE_SIDE * TILE_SIDE + following % TILE_SIDE
                 cuts = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(columns, prepend=-1) != 0)).tolist()
                 found = []
                 for i, j in zip(cuts, [*cuts[1:], len(cells)]):
                     different, counts = _cells(cells[i:j])
-                    found.append((lang, rows[i], columns[i], block, different.tobytes(), counts.tobytes()))
+                    found.append((lang, rows[i], columns[i], block, _packed_cells(different), _packed(counts)))
                 yield pd.DataFrame(found, columns=["lang", "tile_row", "tile_column", "part", "cells", "counts"])
 
     return tiles
@@ -136,9 +159,9 @@ def _add_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     held, size, key = [], 0, None
 
     def total() -> tuple[bytes, bytes]:
-        cells, counts = (np.concatenate([np.frombuffer(row[i], kind) for row in held]) for i, kind in enumerate((np.int32, np.int64)))
+        cells, counts = np.concatenate([_unpacked_cells(c) for c, _ in held]), np.concatenate([_unpacked(n) for _, n in held])
         cells, counts = _cells(cells, counts)
-        return cells.tobytes(), counts.tobytes()
+        return _packed_cells(cells), _packed(counts)
 
     names = ["lang", "tile_row", "tile_column", "part", "cells", "counts"]
     for batch in batches:
@@ -149,10 +172,10 @@ def _add_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 held, size = [], 0
             key = this
             held.append((cells, counts))
-            size += len(cells)
-            if size > HELD_BYTES:
+            size += len(counts) // counts[0]
+            if size > HELD_CELLS:
                 held = [total()]
-                size = len(held[0][0])
+                size = len(held[0][1]) // held[0][1][0]
         yield pd.DataFrame(rows, columns=names)
     if held:
         yield pd.DataFrame([(*key, *total())], columns=names)
@@ -164,7 +187,7 @@ def _frequent_cells(min_count: int):
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, row, column, cells, counts in zip(*(batch[c] for c in ("lang", "tile_row", "tile_column", "cells", "counts"))):
-                cells, counts = np.frombuffer(cells, np.int32).astype(np.int64), np.frombuffer(counts, np.int64)
+                cells, counts = _unpacked_cells(cells), _unpacked(counts)
                 kept = counts >= min_count
                 first, following = cells[kept] // TILE_SIDE + row * TILE_SIDE, cells[kept] % TILE_SIDE + column * TILE_SIDE
                 yield pd.DataFrame({"lang": lang, "first": first, "next": following, "n": counts[kept]})
@@ -173,11 +196,11 @@ def _frequent_cells(min_count: int):
 
 
 @contextmanager
-def few_rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Hand large rows to Python in small batches."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand at most ``BATCH_BYTES`` to Python at once."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, rows)
+    spark.conf.set(setting, BATCH_BYTES)
     try:
         yield
     finally:
@@ -186,8 +209,7 @@ def few_rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
 
 def block_tiles(spans: DataFrame, length: int) -> DataFrame:
     """Store how often each phrase of ``length`` words is followed by each word in every block."""
-    with few_rows_at_once(spans.sparkSession, 4):
-        return stored(spans.mapInPandas(_count_tiles(length), _TILES), "tiles")
+    return stored(spans.mapInPandas(_count_tiles(length), _TILES), "tiles")
 
 
 def frequent_pairs(tiles: DataFrame, blocks: int, min_count: int) -> DataFrame:
@@ -211,34 +233,49 @@ def _numbered_words(key: tuple, sequence: pd.DataFrame, known: pd.DataFrame) ->
     places = np.frombuffer(sequence["places"].iat[0], np.int32)
     numbers = np.full(max(places.max(initial=-1), known["place"].max() if len(known) else -1) + 2, -1, np.int64)
     numbers[known["place"].to_numpy(np.int64)] = known["number"]
-    return pd.DataFrame([(key[0], sequence["lang"].iat[0], numbers[places].tobytes(), None)], columns=["block", "lang", "words", "phrases"])
+    return pd.DataFrame([(key[0], sequence["lang"].iat[0], _packed(numbers[places]), None)], columns=["block", "lang", "words", "phrases"])
 
 
-def _block_pairs(side: int):
-    """The different phrases and following words of each block, from its tiles."""
+def _tile_numbers(side: int):
+    """The cells of a tile's numbered phrases, and their numbers."""
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            cells = [np.frombuffer(c, np.int32) for c in batch["cells"]]
-            row = np.repeat(np.arange(len(batch)), [len(c) for c in cells])
-            corner = batch[["tile_row", "tile_column"]].to_numpy()[row] * side
-            cells = np.concatenate([np.empty(0, np.int32), *cells]).astype(np.int64)
-            found = {"first": cells // side + corner[:, 0], "next": cells % side + corner[:, 1]}
-            yield pd.DataFrame({"block": batch["part"].to_numpy()[row], "lang": batch["lang"].to_numpy()[row], **found})
+    def numbers(key: tuple, pairs: pd.DataFrame) -> pd.DataFrame:
+        cells = (pairs["first"] % side * side + pairs["next"] % side).to_numpy()
+        order = np.argsort(cells)
+        return pd.DataFrame([(*key, _packed_cells(cells[order]), _packed(pairs["number"].to_numpy()[order]))])
 
-    return pairs
+    return numbers
 
 
-def _longer_phrases(length: int):
+def _block_numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The numbered phrases among the cells of each block's tile."""
+    for batch in batches:
+        found = []
+        for block, row, column, cells, known, numbers in zip(*(batch[c] for c in ("part", "tile_row", "tile_column", "cells", "known", "numbers"))):
+            cells, known = _unpacked_cells(cells), _unpacked_cells(known)
+            at = np.minimum(np.searchsorted(known, cells), len(known) - 1)
+            same = known[at] == cells
+            if same.any():
+                found.append((block, row, column, _packed_cells(cells[same]), _packed(_unpacked(numbers)[at[same]])))
+        yield pd.DataFrame(found, columns=["of", "tile_row", "tile_column", "cells", "numbers"])
+
+
+def _longer_phrases(length: int, side: int):
     """A block with the numbers of phrases of one word more, -1 where none is frequent."""
 
     def longer(key: tuple, span: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         words = span["words"].iat[0]
         places, first, following = _neighbours(words, span["phrases"].iat[0], length)
-        at = pd.DataFrame({"place": places, "first": first, "next": following}).merge(known[["first", "next", "number"]], on=["first", "next"])
-        phrases = np.full(len(words) // 8, -1, np.int64)
-        phrases[at["place"].to_numpy()] = at["number"]
-        return pd.DataFrame([(key[0], span["lang"].iat[0], words, phrases.tobytes())], columns=["block", "lang", "words", "phrases"])
+        phrases = np.full(len(_unpacked(words)), -1, np.int64)
+        if len(known):
+            cells = [_unpacked_cells(c) for c in known["cells"]]
+            corners = known[["tile_row", "tile_column"]].to_numpy().repeat([len(c) for c in cells], axis=0) * side
+            cells = np.concatenate(cells)
+            numbered = {"first": cells // side + corners[:, 0], "next": cells % side + corners[:, 1]}
+            numbered = pd.DataFrame({**numbered, "number": np.concatenate([_unpacked(n) for n in known["numbers"]])})
+            at = pd.DataFrame({"place": places, "first": first, "next": following}).merge(numbered, on=["first", "next"])
+            phrases[at["place"].to_numpy()] = at["number"]
+        return pd.DataFrame([(key[0], span["lang"].iat[0], words, _packed(phrases))], columns=["block", "lang", "words", "phrases"])
 
     return longer
 
@@ -248,19 +285,9 @@ def _ranked(phrases: DataFrame, *order: str) -> DataFrame:
     return dense_ids_per_group(phrases, "lang", [F.desc("n"), *order], "number").withColumn("number", F.col("number") - 1)
 
 
-def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top: int = 2000, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """lang, rank, phrase, a, l, r, n, score: the phrases of each language that stick together most.
-
-    ``docs`` needs lang and text; a null language counts as ``und``, a null text as empty. Phrases
-    have 2 to ``max_words`` words within a piece of text and occur ``a`` >= ``min_count`` times.
-    Cut in two parts that occur l and r times, a phrase scores floor(10^6 * a * a / (l * r)); its
-    weakest cut counts, of equals the first. ``n`` is the number of words of the language. A phrase
-    inside a longer one that has at least half of its occurrences is left out. The best ``top`` of a
-    language are ranked by score, then a, then in order of UTF-8 bytes. An empty table gives an empty one.
-    """
-    spark = docs.sparkSession
-    with few_rows_at_once(spark, 1000):
-        sequences = stored(word_sequences(docs, block_words), "word-sequences")
+def _counted_phrases(docs: DataFrame, max_words: int, min_count: int, block_words: int) -> tuple[DataFrame, DataFrame]:
+    """Frequent phrases that no longer one covers, with the counts of all their beginnings and endings; and the words of each language."""
+    sequences = stored(word_sequences(docs, block_words), "word-sequences")
     blocks = sequences.count()
     words = sequences.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word")).select(
         "block", "lang", "place", "word.words", "word.counts"
@@ -283,11 +310,9 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
     for length in range(1, max_words):
         tiles = block_tiles(spans, length)
         pairs = frequent_pairs(tiles, blocks, min_count)
-        # The tiles of the most frequent words are large and come one after another.
-        with few_rows_at_once(spark, 128):
-            # The longest phrases need no numbers.
-            pairs = _ranked(pairs, "first", "next") if length + 1 < max_words else pairs.withColumn("number", F.lit(0).cast("bigint"))
-            pairs = stored(pairs, "phrases")
+        # The longest phrases need no numbers.
+        pairs = _ranked(pairs, "first", "next") if length + 1 < max_words else pairs.withColumn("number", F.lit(0).cast("bigint"))
+        pairs = stored(pairs, "phrases")
         before = level.select("lang", F.col("number").alias("first"), F.col("n").alias("before"), "starts", "phrase", F.col("ending").alias("inner"))
         longer = pairs.join(before, ["lang", "first"]).join(single, ["lang", "next"])
         if length == 1:
@@ -310,13 +335,30 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
         if length > 1:
             found = _uncovered(level, covers) if found is None else found.unionByName(_uncovered(level, covers))
         if length + 1 < max_words:
-            seen = tiles.mapInPandas(_block_pairs(TILE_SIDE), "block bigint, lang string, first bigint, next bigint")
-            known = seen.join(pairs, ["lang", "first", "next"]).select(F.col("block").alias("of"), "first", "next", "number")
-            spans = stored(spans.groupBy("block").cogroup(known.groupBy("of")).applyInPandas(_longer_phrases(length), _SPANS), "spans")
+            tile = [F.col("lang"), F.floor(F.col("first") / TILE_SIDE).alias("tile_row"), F.floor(F.col("next") / TILE_SIDE).alias("tile_column")]
+            numbers = pairs.groupBy(*tile).applyInPandas(_tile_numbers(TILE_SIDE), _TILE_NUMBERS)
+            known = tiles.drop("counts").join(numbers, ["lang", "tile_row", "tile_column"]).mapInPandas(_block_numbers, _BLOCK_NUMBERS)
+            shorter_spans = spans
+            spans = stored(spans.groupBy("block").cogroup(known.groupBy("of")).applyInPandas(_longer_phrases(length, TILE_SIDE), _SPANS), "spans")
+            discard(shorter_spans)
         discard(tiles)
         shorter, level = pairs, longer
     found = level.select("lang", "phrase", "n", "starts", "ends") if found is None else found.unionByName(level.select("lang", "phrase", "n", "starts", "ends"))
+    return found, totals
+
+
+def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top: int = 2000, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """lang, rank, phrase, a, l, r, n, score: the phrases of each language that stick together most.
 
+    ``docs`` needs lang and text; a null language counts as ``und``, a null text as empty. Phrases
+    have 2 to ``max_words`` words within a piece of text and occur ``a`` >= ``min_count`` times.
+    Cut in two parts that occur l and r times, a phrase scores floor(10^6 * a * a / (l * r)); its
+    weakest cut counts, of equals the first. ``n`` is the number of words of the language. A phrase
+    inside a longer one that has at least half of its occurrences is left out. The best ``top`` of a
+    language are ranked by score, then a, then in order of UTF-8 bytes. An empty table gives an empty one.
+    """
+    with small_batches(docs.sparkSession):
+        found, totals = _counted_phrases(docs, max_words, min_count, block_words)
     a = F.col("n").cast("decimal(16,0)")
     squared = a * a * F.lit(1_000_000).cast("decimal(7,0)")
     cuts = F.transform(

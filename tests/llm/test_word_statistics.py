@@ -93,7 +93,7 @@ def collocations_by_hand(rows, max_words, min_count, top):
 def test_collocations_match_brute_force(spark, monkeypatch, max_words, block, side, at_once):
     monkeypatch.setattr(collocations, "TILE_SIDE", side)
     monkeypatch.setattr(collocations, "DENSE_FROM", side)
-    monkeypatch.setattr(collocations, "HELD_BYTES", 16 * side)
+    monkeypatch.setattr(collocations, "HELD_CELLS", 2 * side)
     monkeypatch.setattr(collocations, "ADDED_AT_ONCE", at_once)
     rows = made_up_documents(random.Random(max_words), 250)
     # Made-up texts in which some words always stand together.
