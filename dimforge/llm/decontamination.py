@@ -50,10 +50,17 @@ def simhash(shingles: Column) -> Column:
     )
 
 
+def _repeated(shingles: Column) -> Column:
+    """The different shingles that occur more than once."""
+    found = F.transform(F.array(F.array_sort(shingles)), lambda s: F.array_distinct(F.filter(s, lambda x, i: x == F.get(s, i + 1))))
+    return F.get(found, F.lit(0))
+
+
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Shared occurrences of shingles over all occurrences: the sum of smaller counts by the sum of larger ones."""
     count = lambda within, x: F.size(F.filter(within, lambda y: y == x))
-    shared = F.aggregate(F.array_intersect(a, b), F.lit(0), lambda n, x: n + F.least(count(a, x), count(b, x)))
+    more = F.aggregate(F.array_intersect(_repeated(a), _repeated(b)), F.lit(0), lambda n, x: n + F.least(count(a, x), count(b, x)) - 1)
+    shared = F.size(F.array_intersect(a, b)) + more
     return shared / (F.size(a) + F.size(b) - shared)
 
 
@@ -78,6 +85,27 @@ def _may_be_similar(window: Column, shingles: Column) -> Column:
     return F.size(shingles) - lacking >= SIMILARITY * (F.size(window) + lacking) - 1e-9
 
 
+def _starts(shingles: Column, item: Column, first: Column, last: Column) -> Column:
+    """Where windows of the item's size begin that hold enough of its shingles, if they hold a place from ``first`` to ``last``.
+
+    Of the places with a shingle of the item, a window must hold ``least``. Those that begin after one such place and up to the next
+    hold enough if the place that comes ``least`` - 1 after the next is inside them. So no place is looked at twice.
+    """
+    size, length = F.size(item), F.size(shingles)
+    window = F.least(size, length)
+    least = F.ceil((window + size) * SIMILARITY / (1 + SIMILARITY) - 1e-9).cast("int")
+    region = F.sequence(F.greatest(first - size + 1, F.lit(0)), F.least(last + size, length) - 1)
+    places = F.filter(region, lambda i: F.array_contains(item, F.get(shingles, i)))
+
+    def after(found: Column, place: Column, i: Column) -> Column:
+        before = F.when(i > 0, F.get(found, i - 1) + 1).otherwise(F.lit(0))
+        begin, end = F.greatest(before, F.get(found, i + least - 1) - window + 1), F.least(place, length - window)
+        return F.when(F.get(found, i + least - 1).isNotNull() & (begin <= end), F.sequence(begin, F.greatest(begin, end)))
+
+    starts = F.transform(F.array(places), lambda found: F.flatten(F.array_compact(F.transform(found, lambda p, i: after(found, p, i)))))
+    return F.get(starts, F.lit(0))
+
+
 def _filter(anchors: DataFrame):
     """A test of a shingle's hash that every anchor passes, and few other shingles do.
 
@@ -105,44 +133,41 @@ def benchmark_passages(
     passage, and items that short are found nowhere. Repeated rows give one result.
     """
     items = benchmark.select(F.col(item_col).alias("item"), shingle_hashes(F.col(text_col)).alias("shingles"))
-    items = stored(items.where(F.size("shingles") > 0).distinct().withColumn("size", F.size("shingles")), "items")
+    items = items.where(F.size("shingles") > 0).distinct().withColumn("size", F.size("shingles"))
+    items = stored(items.withColumn("row", F.monotonically_increasing_id()), "items")
     # A similar window lacks so few shingles that it has at least one of these.
     chosen = F.slice(F.array_sort("shingles"), F.lit(1), _missing(F.col("size")) + 1)
-    anchors = stored(items.select("size", "shingles", F.explode(chosen).alias("shingle")).distinct(), "anchors")
-    longest = items.agg(F.max("size")).first()[0] or 1
+    anchors = stored(items.select(F.col("row").alias("item_row"), F.explode(chosen).alias("shingle")).distinct(), "anchors")
     passes = _filter(anchors)
 
     shingles = docs.select(F.col(id_col).alias("doc"), shingle_hashes(F.col(text_col)).alias("shingles"))
-    tagged = F.transform("shingles", lambda h, i: F.when(passes(h), i))
-    spots = F.transform(
-        F.array_compact(tagged),
-        lambda i: F.struct(
-            i.alias("at"),
-            F.get("shingles", i).alias("shingle"),
-            F.greatest(i - 2 * longest, F.lit(0)).alias("from"),
-            F.slice("shingles", F.greatest(i - 2 * longest, F.lit(0)) + 1, F.lit(4 * longest)).alias("around"),
-            F.size("shingles").alias("length"),
-        ),
+    spots = F.filter(F.transform("shingles", lambda h, i: F.when(passes(h), F.struct(h.alias("shingle"), i.alias("at")))), lambda x: x.isNotNull())
+    candidates = shingles.withColumn("spots", spots).where(F.size("spots") > 0)
+    candidates = stored(candidates.withColumn("doc_row", F.monotonically_increasing_id()), "candidates")
+    # All hits of an item in a document are looked at together.
+    hits = candidates.select("doc_row", F.inline("spots")).join(anchors, "shingle")
+    ranges = hits.groupBy("doc_row", "item_row").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    pairs = candidates.select("doc_row", "doc", "shingles").join(ranges, "doc_row").join(
+        items.select(F.col("row").alias("item_row"), "size", F.col("shingles").alias("item_shingles")), "item_row"
     )
-    hits = shingles.select("doc", F.inline(spots)).join(anchors, "shingle")
-    # Sentences may stand in another order than in the item, so the shingle can be anywhere in the window.
-    last = F.greatest(F.col("length") - F.col("size"), F.lit(0))
-    starts = F.sequence(F.greatest(F.least(F.col("at") - F.col("size") + 1, last), F.lit(0)), F.least(F.col("at"), last))
-    window = lambda start: F.slice("around", start - F.col("from") + 1, F.col("size"))
-    placed = hits.withColumn("start", F.explode(F.filter(starts, lambda start: _may_be_similar(window(start), F.col("shingles")))))
-    windows = stored(placed.select("doc", "size", "start", window(F.col("start")).alias("window")).distinct(), "windows")
-
-    # Copies of a passage have equal windows: each is looked up once.
-    contents = windows.select("size", "window").distinct().withColumn("print", simhash(F.col("window")))
-    listed = items.withColumn("item_print", simhash(F.col("shingles")))
+    window = lambda start: F.slice("shingles", start + 1, F.col("size"))
+    placed = pairs.withColumn("start", F.explode(_starts(F.col("shingles"), F.col("item_shingles"), F.col("first"), F.col("last"))))
+    placed = placed.select("doc", "size", "start", window(F.col("start")).alias("window"), "item_shingles")
+    windows = placed.where(_may_be_similar(F.col("window"), F.col("item_shingles"))).select("doc", "size", "start", "window").distinct()
+    windows = stored(windows, "windows")
+
+    # Copies of a passage have equal windows: each is looked up once, and only fingerprints go through the index.
+    contents = stored(windows.select("size", "window").distinct().withColumn("print", simhash(F.col("window"))), "contents")
+    listed = stored(items.select("item", "size", "shingles", simhash(F.col("shingles")).alias("item_print")), "item-prints")
     near = (
-        contents.select("size", "window", "print", F.inline(_blocks(F.col("print"))))
-        .join(listed.select("item", "size", "shingles", "item_print", F.inline(_blocks(F.col("item_print")))), ["size", "block", "bits"])
+        contents.select("size", "print").distinct().select("size", "print", F.inline(_blocks(F.col("print"))))
+        .join(listed.select("size", "item_print").distinct().select("size", "item_print", F.inline(_blocks(F.col("item_print")))), ["size", "block", "bits"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select("size", "window", "item", "shingles")
+        .select("size", "print", "item_print")
         .distinct()
     )
-    similar = near.withColumn("similarity", weighted_similarity(F.col("window"), F.col("shingles"))).where(F.col("similarity") >= SIMILARITY)
+    compared = contents.join(near, ["size", "print"]).join(listed, ["size", "item_print"])
+    similar = compared.withColumn("similarity", weighted_similarity(F.col("window"), F.col("shingles"))).where(F.col("similarity") >= SIMILARITY)
     best = F.max_by(F.struct("start", "size", "similarity"), F.struct("similarity", -F.col("start")))
     return (
         windows.join(similar.select("size", "window", "item", "similarity"), ["size", "window"])

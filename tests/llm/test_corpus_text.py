@@ -106,6 +106,16 @@ def test_benchmark_passages_match_brute_force(spark):
     assert {(r["doc_id"], r["item_id"]): (r["similarity"], r["first_word"]) for r in rows} == want
 
 
+def test_long_benchmark_items_are_found(spark):
+    rng = random.Random(5)
+    words = [f"{rng.randrange(10**6)}w" for _ in range(20_000)]
+    changed = [w if i % 100 else "other" for i, w in enumerate(words[3000:8000])]
+    benchmark = spark.createDataFrame([(1, " ".join(changed)), (2, " ".join(words[12_000:13_600])), (3, "spam " * 50)], "item_id int, text string")
+    docs = documents(spark, [" ".join(words), "spam " * 5000, " ".join(words[9000:11_000])])
+    rows = decontamination.benchmark_passages(docs, benchmark).select("doc_id", "item_id", "first_word", "words").collect()
+    assert {tuple(r) for r in rows} == {(0, 1, 3000, 5000), (0, 2, 12_000, 1600), (1, 3, 0, 50)}
+
+
 def test_byte_bpe_equals_the_library_and_round_trips(spark):
     rng = random.Random(2)
     texts = ODD + ["".join(rng.choice("ab é'\n\t.1中s ") for _ in range(60)) for _ in range(100)]
