@@ -23,9 +23,9 @@ BYTE_ORDER_MARK = "﻿"
 # Marks a cell as NULL only when it literally holds this text, so the reader
 # keeps an unquoted empty cell (NULL) apart from a quoted "" (empty string).
 _NULL_SENTINEL = "\u0000\u0001null\u0001\u0000"
-# One CSV field at the start of the text or after a comma: quoted (with "" as
-# an escaped quote, line breaks allowed) or unquoted.
-_FIELD_PATTERN = r'(?s)(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# One CSV field and the comma before it: quoted (with "" as an escaped quote,
+# line breaks allowed) or unquoted.
+_FIELD_PATTERN = r'(?s),("(?:[^"]|"")*"|[^,"]*)'
 
 
 @dataclass(frozen=True)
@@ -84,12 +84,13 @@ def _read_layout(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
         .csv(f"{folder}/layout={layout.key}")
     )
     scanned = raw.withColumn("_scan_pos", F.monotonically_increasing_id())
-    width = F.size(F.regexp_extract_all(F.col("_corrupt_record"), F.lit(_FIELD_PATTERN), F.lit(0)))
+    width = F.size(F.regexp_extract_all(F.concat(F.lit(","), F.col("_corrupt_record")), F.lit(_FIELD_PATTERN), F.lit(0)))
     n = len(layout.columns)
     present_fields = F.when(F.col("_corrupt_record").isNull(), F.lit(n)).otherwise(F.least(width, F.lit(n)))
     return scanned.select(
         *[F.col(f"`{c}`").alias(c) for c in layout.columns],
         present_fields.alias("_fields"),
+        F.coalesce(width == n, F.lit(True)).alias("_complete"),
         F.col("file_name").alias("source_file"),
         "_scan_pos",
     )
@@ -100,7 +101,8 @@ def read_export_files(spark: SparkSession, folder: str, layouts: list[Layout]) -
 
     Output: the 50 export columns (text, NULL for unquoted empty or missing
     cells, '' for a quoted empty cell), ``_fields`` (number of fields the record
-    really has, up to its header's width), ``_present`` (names in header order),
+    really has, up to its header's width), ``_complete`` (whether it has exactly
+    as many as its header), ``_present`` (names in header order),
     ``source_file`` and ``row_no`` (record number from 1 within its file).
     """
     parts = []
@@ -111,6 +113,7 @@ def read_export_files(spark: SparkSession, folder: str, layouts: list[Layout]) -
         frame = frame.select(
             *[F.col(c) if c in layout.columns else F.lit(None).cast("string").alias(c) for c in EXPORT_NAMES],
             "_fields",
+            "_complete",
             "_present",
             "source_file",
             "_scan_pos",
@@ -121,6 +124,7 @@ def read_export_files(spark: SparkSession, folder: str, layouts: list[Layout]) -
             [T.StructField(c, T.StringType()) for c in EXPORT_NAMES]
             + [
                 T.StructField("_fields", T.IntegerType()),
+                T.StructField("_complete", T.BooleanType()),
                 T.StructField("_present", T.ArrayType(T.StringType())),
                 T.StructField("source_file", T.StringType()),
                 T.StructField("row_no", T.LongType()),
@@ -134,6 +138,7 @@ def read_export_files(spark: SparkSession, folder: str, layouts: list[Layout]) -
     return records.join(starts, "source_file").select(
         *EXPORT_NAMES,
         "_fields",
+        "_complete",
         "_present",
         "source_file",
         (F.col("_scan_pos") - F.col("_first_pos") + 1).cast("bigint").alias("row_no"),

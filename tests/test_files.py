@@ -45,11 +45,12 @@ def test_header_binding_quotes_short_long_and_empty_files(spark):
 
 
 def test_messages_omit_missing_fields_and_keep_empty_ones(spark):
-    a = HEADER + "\n" + ",".join(["1", ""] + ["v"] * 48) + "\n" + "2,Bo"
+    a = HEADER + "\n" + ",".join(["1", ""] + ["v"] * 48) + "\n" + "2,Bo" + "\n" + ",Cy"
     msgs = {r["msg_key"]: json.loads(r["msg_value"]) for r in files_as_messages(read(spark, {"f.csv": a})).collect()}
-    assert set(msgs) == {"f.csv-1", "f.csv-2"}
+    assert set(msgs) == {"f.csv-1", "f.csv-2", "f.csv-3"}
     assert len(msgs["f.csv-1"]) == 51 and msgs["f.csv-1"]["customer_first_name"] == ""
     assert msgs["f.csv-2"] == {"id": "2", "customer_first_name": "Bo", "_file": "f.csv"}
+    assert msgs["f.csv-3"] == {"id": "", "customer_first_name": "Cy", "_file": "f.csv"}
 
 
 def test_typed_load_aborts_on_a_bad_value(spark):
