@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.jobs import sql_text as sql
-from dimforge.plans import customers
+from dimforge.plans import customers, repurchase
 from dimforge.schema import CUSTOMER_ATTRS, TEXT_COLUMNS
-from dimforge.session import read_table
+from dimforge.session import read_table, stored
 
 
 def also_bought_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +25,20 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_segments(read_table(spark, folder, "sale_records"))
 
 
+def inactive_customer_erasure(spark: SparkSession, folder: str, before: str = "2023-01-01") -> DataFrame:
+    """The staging table without personal data of customers who have bought nothing since ``before``, as a new stored table.
+
+    The table that it replaces isn't removed here: whoever owns it does so once the new one is in its
+    place, and the personal data is gone only then.
+    """
+    return stored(customers.without_inactive_customers(read_table(spark, folder, "sale_records"), before), "staging-without-inactive")
+
+
+def repurchase_prediction(spark: SparkSession, folder: str, day: str = "2024-07-01") -> DataFrame:
+    """How likely each customer is to buy again in the half-year from ``day`` on, learnt from the sales before it."""
+    return repurchase.buy_probabilities(read_table(spark, folder, "sale_records"), day)
+
+
 # Reference SQL (DuckDB), written directly over sale_records.
 ALSO_BOUGHT_SQL = """
 WITH bought AS (SELECT DISTINCT sale_customer_id AS c, sale_product_id AS p FROM sale_records
@@ -68,3 +82,12 @@ scored AS (
   FROM customers)
 SELECT *, concat(recency_score, frequency_score, monetary_score) AS segment FROM scored
 """
+
+_ERASED = ", ".join(f"CASE WHEN NOT erased THEN {c} END AS {c}" for c in customers.PERSONAL_DATA)
+ERASURE_SQL = f"""
+WITH dated AS (SELECT *, {sql.guarded_date('sale_date')} AS day FROM sale_records),
+marked AS (
+  SELECT * EXCLUDE (day), coalesce(CASE WHEN sale_customer_id IS NULL THEN day ELSE max(day) OVER (PARTITION BY sale_customer_id) END < DATE '2023-01-01', false) AS erased
+  FROM dated)
+SELECT {sql.STAGED_COLUMNS} FROM (SELECT * REPLACE ({_ERASED}) FROM marked)
+"""

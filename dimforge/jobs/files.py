@@ -15,6 +15,7 @@ from dimforge.sources.csv_files import (
     typed_records,
     write_export_files,
 )
+from dimforge.sources.intake import UploadIntake
 from dimforge.sources.publish import publish_messages
 
 # Columns of the typed staging table written by the file load.
@@ -51,6 +52,18 @@ def staged_files_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_files(spark, records, work_path(spark, "staged_files"))
 
 
+def upload_intake(spark: SparkSession, folder: str, target: str | None = None, upload: str = "first") -> DataFrame:
+    """Stage the good records of newly uploaded export files; returns a row per problem of the records set aside.
+
+    The staging table, quarantine and load batches grow below ``target`` with every upload.
+    """
+    intake = UploadIntake(spark, target or work_path(spark, "intake"))
+    if not intake.complete(upload):
+        intake.take_in(export_records(spark, folder, "uploaded_files"), upload)
+    problems = intake.read("quarantine").where(F.col("upload") == upload)
+    return problems.select("source_file", "row_no", F.inline("problems"))
+
+
 def csv_header_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the export files as text named by its own file's header, numbered per file."""
     records = empty_as_null(export_records(spark, folder, "export_files"))

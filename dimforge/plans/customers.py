@@ -14,6 +14,10 @@ from dimforge.operators.numbering import dense_ids_per_group
 from dimforge.schema import CUSTOMER_ATTRS, TEXT_COLUMNS
 from dimforge.session import discard, stored
 
+# What tells who a customer is.
+PERSONAL_DATA = [
+    "customer_first_name", "customer_last_name", "customer_age", "customer_email", "customer_postal_code", "customer_pet_name",
+]
 # Products in one part of a customer's basket.
 BASKET_PART = 256
 
@@ -122,3 +126,17 @@ def customer_segments(staged: DataFrame) -> DataFrame:
     )
     scored = customers.select("*", *[score.alias(name) for name, score in scores.items()])
     return scored.withColumn("segment", F.concat(*[F.col(name).cast("string") for name in scores]))
+
+
+def without_inactive_customers(staged: DataFrame, before: str) -> DataFrame:
+    """All rows of ``staged``, those of customers whose last purchase lies before the day ``before`` without personal data.
+
+    A customer without any readable sale date counts as active. Rows without a customer go by their
+    own date. Country, pet type and breed stay, so that reports by them stay the same.
+    """
+    old = guarded_date("sale_date") < F.lit(before).cast("date")
+    customers = staged.where("sale_customer_id is not null").groupBy("sale_customer_id")
+    last = customers.agg(F.max(guarded_date("sale_date")).alias("_last")).where(F.col("_last") < F.lit(before).cast("date"))
+    marked = staged.join(last, "sale_customer_id", "left")
+    erase = F.col("_last").isNotNull() | (F.col("sale_customer_id").isNull() & F.coalesce(old, F.lit(False)))
+    return marked.select(*[F.when(~erase, F.col(c)).alias(c) if c in PERSONAL_DATA else F.col(c) for c in staged.columns])
