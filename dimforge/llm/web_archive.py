@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimforge.operators.numbering import range_count
 from dimforge.session import stored
 
 NOT_MODIFIED = "server-not-modified"
@@ -30,6 +31,8 @@ MESSAGE_HEADERS = [
     "upgrade",
 ]
 _END = "\r\n\r\n"
+# A response used by more than one in so many revisits is copied to several tasks.
+PIECES = 1000
 
 
 def _fields(block: Column) -> Column:
@@ -90,27 +93,36 @@ def _validators_agree(mine: str, theirs: str) -> Column:
 def latest_earlier_response(records: DataFrame) -> DataFrame:
     """For every revisit, record_id and the latest full response of its address before it (``found``, null if none).
 
-    An address may have any number of records: they are handled day by day, and the last response
-    of earlier days is carried over.
+    An address may have any number of records, also at one moment: all records are put in order and
+    cut into ranges of about equal size, and the last response of an address is carried from range to range.
     """
     full = (F.col("kind") == "response") & (F.col("status") == 200)
     about = F.struct("date", "record_id", field("headers", "etag").alias("etag"), field("headers", "last-modified").alias("modified"))
     events = records.where("date is not null and url is not null and record_id is not null").select(
         "record_id",
         canonical_url("url").alias("address"),
-        F.to_date("date").alias("day"),
         "date",
         about.alias("about"),
         F.when(full, about).alias("response"),
         (F.coalesce(F.col("kind") == "revisit", F.lit(False)) & F.coalesce(F.col("profile") == NOT_MODIFIED, F.lit(False))).alias("revisit"),
     ).where("revisit or response is not null")
-    days = events.groupBy("address", "day").agg(F.max("response").alias("last"))
-    before = Window.partitionBy("address").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select("address", "day", F.max("last").over(before).alias("carried"))
     # At one moment revisits come first, so that they only see earlier responses.
-    within = Window.partitionBy("address", "day").orderBy("date", F.desc("revisit")).rowsBetween(Window.unboundedPreceding, -1)
-    seen = events.withColumn("today", F.max("response").over(within)).where("revisit")
-    return seen.join(carried, ["address", "day"]).select("record_id", "about", F.coalesce("today", "carried").alias("found"))
+    order = [F.col("date"), F.desc("revisit"), F.col("record_id")]
+    cut = events.repartitionByRange(range_count(records), "address", *order).withColumn("range", F.spark_partition_id())
+    cut = stored(cut, "visits")
+    ranges = cut.groupBy("address", "range").agg(F.max("response").alias("last"))
+    before = Window.partitionBy("address").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.select("address", "range", F.max("last").over(before).alias("carried"))
+    within = Window.partitionBy("address", "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    seen = cut.withColumn("here", F.max("response").over(within)).where("revisit")
+    return seen.join(carried, ["address", "range"]).select("record_id", "about", F.coalesce("here", "carried").alias("found"))
+
+
+def _much_used(matched: DataFrame) -> DataFrame:
+    """Responses that more than one in ``PIECES`` revisits stand for, fewer than ``PIECES``, with the number of copies to spread them over."""
+    piece = matched.count() // PIECES + 1
+    uses = matched.where("agrees").groupBy(F.col("response_id").alias("used")).count().where(F.col("count") > piece)
+    return uses.select("used", F.ceil(F.col("count") / piece).cast("int").alias("copies"))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -129,6 +141,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     matched = latest_earlier_response(records).distinct().select(
         "record_id", F.col("found.record_id").alias("response_id"), F.when(F.col("found").isNotNull(), _validators_agree("about", "found")).alias("agrees")
     )
+    matched = stored(matched, "matched-revisits")
+    # Copies of a response that very many revisits stand for go to several tasks, each with its share of them.
+    much_used = stored(_much_used(matched), "much-used")
+    copy = F.coalesce(F.pmod(F.xxhash64("record_id"), F.col("copies")), F.lit(0)).cast("int")
+    matched = matched.join(F.broadcast(much_used), F.col("response_id") == F.col("used"), "left").withColumn("copy", copy).drop("used", "copies")
     outcome = (
         F.when(F.col("record_id").isNull() | F.col("url").isNull() | F.col("date").isNull(), "unusable")
         .when(F.col("agrees").isNull(), "no response")
@@ -139,8 +156,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     full = records.where("kind = 'response' and status = 200").select(
         F.col("record_id").alias("_id"), "status", F.col("headers").alias("stored"), "body"
     )
-    full = full.dropDuplicates(["_id"])
-    joined = linked.join(full, (F.col("outcome") == "resolved") & (F.col("response_id") == F.col("_id")), "left")
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)).alias("_copy")
+    full = full.join(F.broadcast(much_used), F.col("_id") == F.col("used"), "left").select("_id", "status", "stored", "body", copies)
+    full = full.dropDuplicates(["_id", "_copy"])
+    found = (F.col("outcome") == "resolved") & (F.col("response_id") == F.col("_id")) & (F.col("copy") == F.col("_copy"))
+    joined = linked.join(full, found, "left")
     update = F.filter("sent", lambda h: ~h["name"].isin(MESSAGE_HEADERS))
     names = F.transform(update, lambda h: h["name"])
     merged = F.concat(F.filter("stored", lambda h: ~F.array_contains(names, h["name"])), update)

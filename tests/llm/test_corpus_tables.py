@@ -6,6 +6,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dimforge.llm import (
     byte_bpe,
@@ -140,6 +141,24 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {h["name"]: h["value"] for h in got["<4>"]["headers"]} == {"etag": "W/2", "server": "t", "content-length": "3"}
 
 
+def test_revisits_of_a_hot_address_equal_brute_force(spark):
+    # Made-up records: most belong to one address, many share a moment, and one response stands for most revisits.
+    rng, made = random.Random(9), []
+    for i in range(1500):
+        kind = "response" if rng.random() < 0.1 else "revisit"
+        made.append((kind, i, rng.choice(["http://hot.org/"] * 8 + [f"http://b{i % 40}.org/"]), rng.choice([1, 2, 3, *[9] * 12]), f"page {i}"))
+    table = web_archive.read_records(
+        spark.createDataFrame([(record(k, i, url, day, "Server: s", body if k == "response" else ""),) for k, i, url, day, body in made], "record string")
+    )
+    got = {r["record_id"]: r["body"] for r in web_archive.resolve_revisits(table).collect()}
+    want = {}
+    for kind, i, url, day, _ in made:
+        if kind == "revisit":
+            earlier = [(d, f"<{j}>", body) for k, j, u, d, body in made if k == "response" and u == url and d < day]
+            want[f"<{i}>"] = max(earlier)[2] if earlier else None
+    assert got == want
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, lang string")
     items = spark.createDataFrame([], "item_id bigint, text string")
