@@ -122,7 +122,7 @@ def _much_used(matched: DataFrame) -> DataFrame:
     """Responses that more than one in ``PIECES`` revisits stand for, fewer than ``PIECES``, with the number of copies to spread them over."""
     piece = matched.count() // PIECES + 1
     uses = matched.where("agrees").groupBy(F.col("response_id").alias("used")).count().where(F.col("count") > piece)
-    return uses.select("used", F.ceil(F.col("count") / piece).cast("int").alias("copies"))
+    return uses.select("used", F.ceil(F.col("count") / piece).alias("copies"))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -144,19 +144,21 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     matched = stored(matched, "matched-revisits")
     # Copies of a response that very many revisits stand for go to several tasks, each with its share of them.
     much_used = stored(_much_used(matched), "much-used")
-    copy = F.coalesce(F.pmod(F.xxhash64("record_id"), F.col("copies")), F.lit(0)).cast("int")
-    matched = matched.join(F.broadcast(much_used), F.col("response_id") == F.col("used"), "left").withColumn("copy", copy).drop("used", "copies")
+    matched = matched.join(F.broadcast(much_used), F.col("response_id") == F.col("used"), "left").drop("used")
     outcome = (
         F.when(F.col("record_id").isNull() | F.col("url").isNull() | F.col("date").isNull(), "unusable")
         .when(F.col("agrees").isNull(), "no response")
         .when(F.col("agrees"), "resolved")
         .otherwise("changed")
     )
-    linked = revisits.join(matched, "record_id", "left").withColumn("outcome", outcome)
+    # Revisits without a response have no partner to meet, so they may go anywhere.
+    any_number = F.xxhash64("record_id", "url", "date", "sent")
+    copy = F.when(F.col("response_id").isNull(), any_number).otherwise(F.coalesce(F.pmod(any_number, F.col("copies")), F.lit(0)))
+    linked = revisits.join(matched, "record_id", "left").withColumn("outcome", outcome).withColumn("copy", copy).drop("copies")
     full = records.where("kind = 'response' and status = 200").select(
         F.col("record_id").alias("_id"), "status", F.col("headers").alias("stored"), "body"
     )
-    copies = F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)).alias("_copy")
+    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("copies", F.lit(1)) - 1)).alias("_copy")
     full = full.join(F.broadcast(much_used), F.col("_id") == F.col("used"), "left").select("_id", "status", "stored", "body", copies)
     full = full.dropDuplicates(["_id", "_copy"])
     found = (F.col("outcome") == "resolved") & (F.col("response_id") == F.col("_id")) & (F.col("copy") == F.col("_copy"))
