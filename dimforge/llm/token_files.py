@@ -73,29 +73,31 @@ class WordTokenizer:
     def _encode(self, text: str) -> bytes:
         return np.array(self.plain.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
 
-    def _learn_letters(self, words: list[str]) -> None:
-        ids = np.array(self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, f"<u{self.width}")
-        cuts = (np.flatnonzero(self.ends_word[ids]) + 1) * self.width
+    def _learn_letters(self, words: list[bytes]) -> None:
+        ids = np.array(self.letters.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, f"<u{self.width}")
+        cuts = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.width).tolist()
         data = ids.tobytes()
-        self.words.update((w.encode(), data[i:j]) for w, i, j in zip(words, [0, *cuts.tolist()], cuts.tolist()))
+        self.words.update(zip(words, [data[i:j] for i, j in zip([0, *cuts], cuts)]))
 
     def _learn(self, words: list[bytes]) -> None:
         if len(self.words) > _WORDS_KEPT:
             self.words.clear()
-        parts = []
-        for text in (w.decode() for w in words):
-            start = _LETTERS.match(text).end() if is_normalized("NFC", text) and _DOTTED not in text else 0
-            parts.append((text[:start], text[start:]))
         known = self.words
-        new = [s for s in dict.fromkeys(start for start, _ in parts) if s and s.encode() not in known]
+        # Most words are ASCII letters alone.
+        letters, parts = [w for w in words if w.isalpha()], []
+        for word in (w for w in words if not w.isalpha()):
+            text = word.decode()
+            start = _LETTERS.match(text).end() if is_normalized("NFC", text) and _DOTTED not in text else 0
+            parts.append((word, text[:start].encode(), text[start:]))
+        new = [s for s in dict.fromkeys([*letters, *(start for _, start, _ in parts)]) if s and s not in known]
         if new:
             self._learn_letters(new)
-        for word, (start, rest) in zip(words, parts):
+        for word, start, rest in parts:
             if rest:
                 key = rest.encode()
                 if key not in known:
                     known[key] = self._encode(rest)
-                known[word] = known[start.encode()] + known[key] if start else known[key]
+                known[word] = known[start] + known[key] if start else known[key]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian integers of ``width`` bytes."""
