@@ -37,7 +37,7 @@ CUSTOMER_OUTPUT = [
 def load_batches(staged: DataFrame) -> DataFrame:
     """One batch per load of a file, numbered from 1 by (source_file, loaded_at): batch_id, source_file, loaded_at, row_count."""
     loads = staged.groupBy(*LOAD_KEY).agg(F.count(F.lit(1)).alias("row_count"))
-    return dense_ids(loads, LOAD_KEY, "batch_id").select("batch_id", *LOAD_KEY, "row_count")
+    return dense_ids(loads, LOAD_KEY, "batch_id", unique=True).select("batch_id", *LOAD_KEY, "row_count")
 
 
 def stamp_batches(staged: DataFrame, batches: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _trimmed(cols: list[str]) -> list[Column]:
 
 
 def _number(members: DataFrame, order: list[str], columns: list[str]) -> DataFrame:
-    return dense_ids(members, ["batch_id", *order], "id").select("id", *columns, "batch_id")
+    return dense_ids(members, ["batch_id", *order], "id", unique=True).select("id", *columns, "batch_id")
 
 
 def dim_category(rows: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def fact_rows(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 def fact_sale(resolved: DataFrame) -> DataFrame:
     """Distinct fact tuples over the nine columns, numbered in their own order."""
     distinct = resolved.select(*DISTINCT_FACT_COLUMNS).distinct()
-    return dense_ids(distinct, DISTINCT_FACT_COLUMNS, "id").select("id", *DISTINCT_FACT_COLUMNS)
+    return dense_ids(distinct, DISTINCT_FACT_COLUMNS, "id", unique=True).select("id", *DISTINCT_FACT_COLUMNS)
 
 
 def build_distinct(staged: DataFrame) -> dict[str, DataFrame]:

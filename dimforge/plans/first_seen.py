@@ -151,7 +151,7 @@ def resolve_members(
     for table, frame in candidates.items():
         part = frame.select(F.lit(table).alias("_table"), F.col("first__event_id"))
         firsts = part if firsts is None else firsts.unionByName(part)
-    ids = dense_ids_per_group(firsts, "_table", ["first__event_id"], "id", starts)
+    ids = dense_ids_per_group(firsts, "_table", ["first__event_id"], "id", starts, unique=True)
     dims: dict[str, DataFrame] = {}
     for rule in rules:
         mine = ids.where(F.col("_table") == F.lit(rule.table)).drop("_table")
@@ -214,7 +214,7 @@ def build_facts(events: DataFrame, order: list[str]) -> tuple[DataFrame, dict[st
         keys = F.struct(*[F.col(k).cast("string").alias(f"k{i}") for i, k in enumerate(rule.key)])
         part = found.select(F.lit(rule.table).alias("_table"), "_first", keys.alias("_key"))
         firsts = part if firsts is None else firsts.unionByName(part)
-    ids = dense_ids_per_group(firsts, "_table", ["_first"], "id")
+    ids = dense_ids_per_group(firsts, "_table", ["_first"], "id", unique=True)
     members = {}
     for rule in rules:
         keys = [F.col(f"_key.k{i}").cast(numbered.schema[k].dataType).alias(rule.renames.get(k, k)) for i, k in enumerate(rule.key)]

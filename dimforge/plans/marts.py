@@ -299,7 +299,7 @@ def product_quality(model: SalesModel, key_name: str = "product_source_id") -> D
         "reviews_rank": (F.coalesce(-reviews, last), F.lit(0.0)),
     }
     keyed = joined.select("product_key", F.explode(F.array(*[F.struct(F.lit(n).alias("_ranking"), a.alias("_a"), b.alias("_b")) for n, (a, b) in orders.items()])).alias("_o"))
-    numbered = dense_ids_per_group(keyed.select("product_key", "_o.*"), "_ranking", ["_a", "_b", "product_key"], "_rank")
+    numbered = dense_ids_per_group(keyed.select("product_key", "_o.*"), "_ranking", ["_a", "_b", "product_key"], "_rank", unique=True)
     ranks = numbered.groupBy(F.col("product_key").alias("_pk")).agg(
         *[F.max(F.when(F.col("_ranking") == name, F.col("_rank"))).cast("int").alias(name) for name in orders]
     )

@@ -53,7 +53,7 @@ def abc_classes(staged: DataFrame) -> DataFrame:
     Products without positive revenue are C and have no share.
     """
     products = staged.where("sale_product_id is not null").groupBy("sale_product_id").agg(_money(F.sum("sale_total_price")).alias("total_revenue"))
-    ranked = dense_ids(products, [descending("total_revenue"), "sale_product_id"], "revenue_rank")
+    ranked = dense_ids(products, [descending("total_revenue"), "sale_product_id"], "revenue_rank", unique=True)
     summed = earlier_total(ranked, "revenue_rank", F.greatest("total_revenue", F.lit(0).cast("decimal(22,2)")))
     earns, earlier, total = F.col("total_revenue") > 0, F.col("_earlier"), F.col("_total")
     return summed.select(

@@ -151,6 +151,15 @@ def test_dense_ids_over_many_ranges_with_a_hot_key(spark, many_ranges):
     assert keys == sorted(keys)
 
 
+def test_distinct_rows_are_numbered_over_many_ranges(spark, many_ranges):
+    df = hot_rows(spark, 5000).distinct()
+    order = [ascending("k"), descending("v"), ascending("s")]
+    got = dense_ids(df, order, "n", unique=True)
+    assert got.rdd.getNumPartitions() > 1
+    want = df.withColumn("n", F.row_number().over(Window.orderBy(*order)))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_prefix_max_over_many_ranges(spark, many_ranges):
     rows = [(i // 2, (i * 53) % 31) for i in range(400)]
     got = {(r["k"], r["v"]): r["p"] for r in prefix_max_before(spark.createDataFrame(rows, "k int, v int"), "k", "v", "p").collect()}
