@@ -23,9 +23,10 @@ BYTE_ORDER_MARK = "﻿"
 # Marks a cell as NULL only when it literally holds this text, so the reader
 # keeps an unquoted empty cell (NULL) apart from a quoted "" (empty string).
 _NULL_SENTINEL = "\u0000\u0001null\u0001\u0000"
-# One CSV field and the comma before it: quoted (with "" as an escaped quote,
-# line breaks allowed) or unquoted.
-_FIELD_PATTERN = r'(?s),("(?:[^"]|"")*"|[^,"]*)'
+# One CSV field and the comma before it: quoted (with "" as an escaped quote, line breaks
+# allowed), quoted but never closed, where the last "" has to close it, or unquoted. No part
+# of the pattern gives back what it has matched, so long fields need no stack.
+_FIELD_PATTERN = r'(?s),("[^"]*+(?:""[^"]*+)*+"|"[^"]*+(?:""[^"]*+(?=""))*+"|[^,"]*+)'
 
 
 @dataclass(frozen=True)

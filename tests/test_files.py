@@ -53,6 +53,14 @@ def test_messages_omit_missing_fields_and_keep_empty_ones(spark):
     assert msgs["f.csv-3"] == {"id": "", "customer_first_name": "Cy", "_file": "f.csv"}
 
 
+def test_short_record_with_a_long_quoted_field(spark):
+    # Made up for the test: a text with very many quotes and line breaks, in a record that breaks off after it.
+    long = 'He said ""no"", twice.\n' * 20_000
+    (record,) = read(spark, {"f.csv": HEADER + f'\n1,"{long}"'}).collect()
+    assert record["_fields"] == 2 and not record["_complete"]
+    assert record["customer_first_name"] == long.replace('""', '"')
+
+
 def test_typed_load_aborts_on_a_bad_value(spark):
     bad = HEADER + "\n" + ",".join(["x1"] + ["v"] * 49)
     with pytest.raises(Exception):
