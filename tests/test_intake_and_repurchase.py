@@ -46,6 +46,16 @@ def test_every_record_is_staged_or_set_aside(spark):
     assert [(r["batch_id"], r["source_file"]) for r in intake.read("load_batches").orderBy("batch_id").collect()] == [(1, "a.csv"), (2, "b.csv")]
 
 
+def test_a_short_record_with_a_long_text_is_set_aside(spark):
+    # Made up for the test: a record that breaks off after a text with very many quotes.
+    records = read(spark, {"a.csv": HEADER + '\n7,"' + '""no"" ' * 40_000 + '"\n' + record(id="8")})
+    intake = UploadIntake(spark, tempfile.mkdtemp(prefix="dimforge-intake-"))
+    intake.take_in(records, "long")
+    found = intake.read("quarantine").select("row_no", F.inline("problems")).collect()
+    assert [tuple(r) for r in found] == [(1, None, "field_count")]
+    assert [r["id"] for r in intake.read("staged").collect()] == [8]
+
+
 @pytest.mark.parametrize("table", ["staged", "quarantine", "load_batches", "uploads"])
 def test_an_upload_that_failed_is_taken_in_once(spark, table):
     class Failing(UploadIntake):
