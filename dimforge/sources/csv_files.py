@@ -5,19 +5,22 @@ per read, so files are grouped by header layout and read once per layout.
 The layout is part of the folder structure written here, which lets each read
 address its files by folder instead of by a driver-side file list. A quoted
 line break keeps a record together, so every file is read whole by one task;
-record numbers come from the scan position inside that task.
+record numbers come from the scan position inside that task. The records of all
+layouts are stored in one table, so later steps don't depend on how many there are.
 """
 
 from __future__ import annotations
 
 import csv
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.schema import EXPORT_NAMES, EXPORT_TYPES
+from dimforge.session import stored, stored_in_parts
 
 BYTE_ORDER_MARK = "﻿"
 # Marks a cell as NULL only when it literally holds this text, so the reader
@@ -27,6 +30,8 @@ _NULL_SENTINEL = "\u0000\u0001null\u0001\u0000"
 # allowed), quoted but never closed, where the last "" has to close it, or unquoted. No part
 # of the pattern gives back what it has matched, so long fields need no stack.
 _FIELD_PATTERN = r'(?s),("[^"]*+(?:""[^"]*+)*+"|"[^"]*+(?:""[^"]*+(?=""))*+"|[^,"]*+)'
+# Layouts read by one job. The plan of a job grows with them, and the driver holds it.
+LAYOUTS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,7 @@ def write_export_files(lines: DataFrame, folder: str) -> list[Layout]:
     heads = lines.where(F.col("line_no") == 1).select(
         "file_name", F.regexp_replace(F.col("line_text"), f"^{BYTE_ORDER_MARK}", "").alias("header")
     )
-    heads = heads.withColumn("layout", F.xxhash64("header"))
+    heads = stored(heads.withColumn("layout", F.xxhash64("header")), "headers")
     (
         lines.join(heads.select("file_name", "layout"), "file_name")
         .repartition("file_name")
@@ -132,10 +137,10 @@ def read_export_files(spark: SparkSession, folder: str, layouts: list[Layout]) -
             ]
         )
         return spark.createDataFrame([], empty)
-    records = parts[0]
-    for p in parts[1:]:
-        records = records.unionByName(p)
-    starts = records.groupBy("source_file").agg(F.min("_scan_pos").alias("_first_pos"))
+    groups = [parts[i : i + LAYOUTS_AT_ONCE] for i in range(0, len(parts), LAYOUTS_AT_ONCE)]
+    records = stored_in_parts((reduce(DataFrame.unionByName, group) for group in groups), "records")
+    # One small row for each file: stored, so that Spark knows its size and leaves the records where they are.
+    starts = stored(records.groupBy("source_file").agg(F.min("_scan_pos").alias("_first_pos")), "file-starts")
     return records.join(starts, "source_file").select(
         *EXPORT_NAMES,
         "_fields",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dimforge.jobs import files
 from dimforge.schema import EXPORT_NAMES
 from dimforge.session import work_path
-from dimforge.sources.csv_files import files_as_messages, read_export_files, typed_records, write_export_files
+from dimforge.sources.csv_files import LAYOUTS_AT_ONCE, files_as_messages, read_export_files, typed_records, write_export_files
 
 
 def lines(spark, files_text):
@@ -61,6 +61,14 @@ def test_short_record_with_a_long_quoted_field(spark):
     assert record["customer_first_name"] == long.replace('""', '"')
 
 
+def test_many_headers_make_no_larger_plan(spark):
+    orders = [EXPORT_NAMES[i:] + EXPORT_NAMES[:i] for i in range(LAYOUTS_AT_ONCE + 4)]
+    got = read(spark, {f"{i:02}.csv": ",".join(names) + "\n" + ",".join(names) for i, names in enumerate(orders)})
+    assert "Union" not in got._jdf.queryExecution().optimizedPlan().toString()
+    rows = got.collect()
+    assert len(rows) == len(orders) and all(r["row_no"] == 1 and all(r[c] == c for c in EXPORT_NAMES) for r in rows)
+
+
 def test_typed_load_aborts_on_a_bad_value(spark):
     bad = HEADER + "\n" + ",".join(["x1"] + ["v"] * 49)
     with pytest.raises(Exception):
