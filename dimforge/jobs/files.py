@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimforge.operators.numbering import dense_ids
 from dimforge.schema import EXPORT_NAMES
-from dimforge.session import read_table, work_path
+from dimforge.session import read_table, stored, work_path
 from dimforge.sources.csv_files import (
     empty_as_null,
     files_as_messages,
@@ -33,7 +33,8 @@ def load_files(spark: SparkSession, records: DataFrame, target: str) -> DataFram
     """Type the records (aborting on a bad value), number the files, write staging table, then batch registry."""
     typed = typed_records(records)
     files = typed.select("source_file").distinct()
-    batches = dense_ids(files, ["source_file"], "load_batch_id")
+    # Stored, so that Spark sees how small it is and need not move the records to join it.
+    batches = stored(dense_ids(files, ["source_file"], "load_batch_id"), "batches")
     staged = typed.join(batches, "source_file").select(
         *[F.col(c).cast("int").alias(c) if c == "row_no" else F.col(c) for c in STAGED_FILE_COLUMNS]
     )

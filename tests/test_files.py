@@ -69,6 +69,12 @@ def test_many_headers_make_no_larger_plan(spark):
     assert len(rows) == len(orders) and all(r["row_no"] == 1 and all(r[c] == c for c in EXPORT_NAMES) for r in rows)
 
 
+def test_records_are_not_moved_to_be_numbered(spark):
+    got = read(spark, {"a.csv": HEADER + "\n1\n2", "b.csv": HEADER + "\n3"})
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {(r["id"], r["row_no"]) for r in got.collect()} == {("1", 1), ("2", 2), ("3", 1)}
+
+
 def test_typed_load_aborts_on_a_bad_value(spark):
     bad = HEADER + "\n" + ",".join(["x1"] + ["v"] * 49)
     with pytest.raises(Exception):
