@@ -138,8 +138,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     dealt = fingerprints.select("fingerprint", F.inline(shards))
     sizes = dealt.groupBy("mask", "bits").count().where("count > 1")
     parts = F.ceil(F.col("count") / PART_SIZE)
+    # Many near copies make many shards: more than the driver could gather for a broadcast.
     groups = (
-        dealt.join(sizes, ["mask", "bits"])
+        dealt.join(sizes.hint("merge"), ["mask", "bits"])
         .withColumn("part", F.pmod(F.xxhash64("fingerprint"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
         .groupBy("mask", "bits", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))

@@ -148,3 +148,12 @@ def test_elias_fano_finds_every_integer(count):
     values = np.sort(np.random.default_rng(count).integers(0, 50_000, count))
     stored, _ = elias_fano.EliasFano.from_bytes(elias_fano.EliasFano.encode(values).to_bytes())
     assert stored.select(np.arange(count)).tolist() == values.tolist()
+
+
+def test_shards_of_near_fingerprints_are_not_broadcast(spark):
+    # Pairs of fingerprints that differ in one bit share most of their shards.
+    prints = spark.range(200).select((F.xxhash64(F.floor(F.col("id") / 2)).bitwiseXOR(F.col("id") % 2)).alias("fingerprint"))
+    links = simhash.fingerprint_links(prints, 4)
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
+    # A link may point either way.
+    assert len({frozenset(r) for r in links.collect()}) == 100
