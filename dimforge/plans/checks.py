@@ -55,13 +55,14 @@ def foreign_key_check(tables: dict[str, DataFrame], edges=SNOWFLAKE_EDGES) -> Da
     """One row per edge: child, fk_column, parent, checked (non-null keys) and orphans (keys not in the parent)."""
     rows = None
     for child, fk, parent in edges:
-        keys = tables[child].select(F.col(fk).alias("_fk")).where(F.col("_fk").isNotNull())
+        # A parent may have as many rows as its child, so it is never sent to the driver to be copied to every task.
+        keys = tables[child].groupBy(F.col(fk).alias("_fk")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_fk").isNotNull())
         parents = tables[parent].select(F.col("id").alias("_pid")).distinct()
-        joined = keys.join(parents, F.col("_fk") == F.col("_pid"), "left")
+        joined = keys.join(parents.hint("merge"), F.col("_fk") == F.col("_pid"), "left")
         row = joined.agg(
             F.lit(child).alias("child"), F.lit(fk).alias("fk_column"), F.lit(parent).alias("parent"),
-            F.count(F.lit(1)).cast("bigint").alias("checked"),
-            F.count_if(F.col("_pid").isNull()).cast("bigint").alias("orphans"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("checked"),
+            F.coalesce(F.sum(F.when(F.col("_pid").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("orphans"),
         )
         rows = row if rows is None else rows.unionByName(row)
     return rows

@@ -119,7 +119,12 @@ def merged_model(staged: DataFrame) -> SalesModel:
 
 
 def warehouse_model(tables: dict[str, DataFrame]) -> SalesModel:
-    """A stored snowflake as a sales model: keys are surrogate ids, the category comes from its dimension."""
+    """A stored snowflake as a sales model: keys are surrogate ids, the category comes from its dimension.
+
+    Dimensions may have a member for every sale. They look small on disk, so Spark is told to join
+    them by sorting, not to gather them in the driver and copy them to every task.
+    """
+    tables = {name: table.hint("merge") if name.startswith("dim_") else table for name, table in tables.items()}
     categories = tables["dim_category"].select(F.col("id").alias("_cid"), "category")
     facts = tables["fact_sale"].join(categories, F.col("category_id") == F.col("_cid"), "left").select(
         F.col("product_id").alias("product_key"),
@@ -303,7 +308,8 @@ def product_quality(model: SalesModel, key_name: str = "product_source_id") -> D
     ranks = numbered.groupBy(F.col("product_key").alias("_pk")).agg(
         *[F.max(F.when(F.col("_ranking") == name, F.col("_rank"))).cast("int").alias(name) for name in orders]
     )
-    ranked = joined.join(ranks, F.col("product_key").eqNullSafe(F.col("_pk")))
+    # There are as many ranks as products.
+    ranked = joined.join(ranks.hint("merge"), F.col("product_key").eqNullSafe(F.col("_pk")))
     return ranked.select(
         F.col("product_key").alias(key_name), "product_name", "total_sales_quantity", "total_revenue",
         "avg_product_rating", "product_reviews", "highest_rating_rank", "lowest_rating_rank", "reviews_rank",

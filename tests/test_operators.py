@@ -12,6 +12,8 @@ from dimforge.jobs import feed, staged
 from dimforge.operators.numbering import ascending, dense_ids, descending
 from dimforge.operators.tokens import token_frequency, token_pairs
 from dimforge.operators.windows import prefix_max_before
+from dimforge.plans.checks import foreign_key_check
+from dimforge.schema import SNOWFLAKE_EDGES, WAREHOUSE_TABLES
 from dimforge.session import discard, exists, finished, read_table, stored
 
 
@@ -180,3 +182,16 @@ def test_a_finished_step_leaves_only_its_result(spark):
     assert not exists(spark, steps[0].inputFiles()[0])
     discard(steps[0])
     assert (earlier.count(), result.count()) == (2, 2)
+
+
+def test_members_as_many_as_facts_are_not_broadcast(spark):
+    n = 1000
+    members = {name: spark.range(n) for name in WAREHOUSE_TABLES if name != "fact_sale"}
+    members["dim_customer"] = members["dim_customer"].withColumn("pet_id", F.col("id") + 1)
+    keys = [fk for child, fk, _ in SNOWFLAKE_EDGES if child == "fact_sale"]
+    facts = spark.range(n).select("id", *[F.when(F.col("id") > 0, F.col("id") % 7).alias(k) for k in keys])
+    found = foreign_key_check({**members, "fact_sale": facts}, SNOWFLAKE_EDGES)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    counts = {(r["child"], r["fk_column"]): (r["checked"], r["orphans"]) for r in found.collect()}
+    assert counts.pop(("dim_customer", "pet_id")) == (n, 1)
+    assert set(counts.values()) == {(n - 1, 0)}
