@@ -134,9 +134,15 @@ def without_inactive_customers(staged: DataFrame, before: str) -> DataFrame:
     A customer without any readable sale date counts as active. Rows without a customer go by their
     own date. Country, pet type and breed stay, so that reports by them stay the same.
     """
-    old = guarded_date("sale_date") < F.lit(before).cast("date")
+    day = F.lit(before).cast("date")
+    old = F.coalesce(guarded_date("sale_date") < day, F.lit(False))
+    recent = F.coalesce(guarded_date("sale_date") >= day, F.lit(False))
     customers = staged.where("sale_customer_id is not null").groupBy("sale_customer_id")
-    last = customers.agg(F.max(guarded_date("sale_date")).alias("_last")).where(F.col("_last") < F.lit(before).cast("date"))
-    marked = staged.join(last, "sale_customer_id", "left")
-    erase = F.col("_last").isNotNull() | (F.col("sale_customer_id").isNull() & F.coalesce(old, F.lit(False)))
-    return marked.select(*[F.when(~erase, F.col(c)).alias(c) if c in PERSONAL_DATA else F.col(c) for c in staged.columns])
+    last = customers.agg(F.max(guarded_date("sale_date")).alias("_last")).where(F.col("_last") < day)
+    # Stored, so that Spark knows how few they are and moves the staged rows only if they are many.
+    inactive = stored(last.select("sale_customer_id", F.lit(True).alias("_inactive")), "inactive-customers")
+    # Whoever made a recent purchase is active, so its row needs no look at the customer.
+    marked = staged.where(~recent).join(inactive, "sale_customer_id", "left")
+    erase = F.col("_inactive").isNotNull() | (F.col("sale_customer_id").isNull() & old)
+    judged = marked.select(*[F.when(~erase, F.col(c)).alias(c) if c in PERSONAL_DATA else F.col(c) for c in staged.columns])
+    return staged.where(recent).unionByName(judged)

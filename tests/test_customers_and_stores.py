@@ -10,9 +10,10 @@ from test_streams import CHUNKS, topic_folder
 
 from dimforge.jobs import feed, files, profiles, streams
 from dimforge.plans.audits import counted_rows, missing_keys
-from dimforge.plans.customers import common_buyers
+from dimforge.plans.customers import common_buyers, without_inactive_customers
 from dimforge.plans.row_lookup import KEYS, ROW, facts_by_row, stored_members
-from dimforge.schema import EXPORT_NAMES
+from dimforge.plans.staging import newest_loads
+from dimforge.schema import EXPORT_NAMES, STAGED_NAMES
 from dimforge.sources.versions import VersionedTable
 from dimforge.streaming.feed import message_stream
 from dimforge.streaming.store_sales import StoreSales
@@ -93,3 +94,16 @@ def test_audits_report_a_lost_fact(spark, sf0001):
 
 def test_loaded_files_keep_the_order_of_the_export_columns(spark, sf0001):
     assert files.staged_files_load(spark, sf0001).columns == [*EXPORT_NAMES, "source_file", "load_batch_id", "row_no"]
+
+
+@pytest.mark.parametrize("job", [newest_loads, lambda staged: without_inactive_customers(staged, "2023-01-01")])
+def test_staged_rows_stay_where_they_are_if_few_keys_decide(spark, job):
+    names = [c for c in STAGED_NAMES if c not in ("source_file", "loaded_at", "sale_customer_id", "sale_date")]
+    rows = spark.createDataFrame(
+        [("a", 1, 1, "1/2/2020"), ("a", 2, 1, "1/2/2024"), ("b", 1, 2, "1/2/2020")],
+        "source_file string, loaded_at int, sale_customer_id long, sale_date string",
+    ).select("*", *[F.lit("x").alias(c) for c in names])
+    got = job(rows)
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    kept = {(r["source_file"], r["loaded_at"], r["customer_email"]) for r in got.collect()}
+    assert kept in ({("a", 2, "x"), ("b", 1, "x")}, {("a", 1, "x"), ("a", 2, "x"), ("b", 1, None)})
