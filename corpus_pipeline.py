@@ -19,6 +19,8 @@ from dimforge.session import discard, finished, read_table, stored
 
 # Characters that the driver keeps of the text of a plan; some plans hold large lookup tables.
 PLAN_TEXT = 20_000
+# Bytes of documents handed to Python at once. A worker keeps the memory that its largest batch took, also in later stages.
+BATCH_BYTES = 4 << 20
 
 
 def tidy(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
@@ -27,6 +29,7 @@ def tidy(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable
     @wraps(stage)
     def tidied(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
         spark.conf.set("spark.sql.maxPlanStringLength", PLAN_TEXT)
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         # Shuffle files and broadcasts are deleted once the driver has collected their handles.
         spark._jvm.System.gc()
         return stage(spark, docs, folder)

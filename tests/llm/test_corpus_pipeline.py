@@ -3,7 +3,9 @@
 import random
 
 import corpus_pipeline
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -48,3 +50,14 @@ def test_all_stages_on_odd_and_empty_tables(spark, texts, tmp_path):
         found = corpus_pipeline.run(spark, folder).collect()
         assert len(found) == (2 if rows else 0)
         assert all(r.round_trip and r.n_tokens > 0 for r in found)
+
+
+def test_stages_hand_documents_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [batch["text"].str.len().sum()]})
+
+    docs = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    stage = corpus_pipeline.tidy(lambda spark, docs, folder: docs.mapInPandas(sizes, "size long"))
+    found = [r["size"] for r in stage(spark, docs, "").collect()]
+    assert sum(found) == 20_000_000 and max(found) < 5_000_000
