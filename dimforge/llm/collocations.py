@@ -4,13 +4,13 @@ Words, then pairs, then longer phrases are counted level by level: a phrase is a
 with one more frequent word after it. At each level both are numbered by frequency, so that what
 is common has low numbers, and the plane of all pairs of numbers is cut into square tiles. Where
 many pairs fall into a tile, its cells are counted by direct address in a dense array; elsewhere
-cells are kept as a sorted list with counts. Phrases found frequent are numbered again for the
-next level.
+they are sorted and counted. Phrases found frequent are numbered again for the next level.
 
-Texts are taken in blocks of bounded size, each turned into numbers once. A block learns the
-numbers of its own words and phrases by a join, so no vocabulary has to fit into a task. The
-tiles of all blocks are added up in rounds of at most ``ADDED_AT_ONCE``, so a tile that every
-block fills is no more work than any other.
+Texts are taken in blocks of bounded size, each turned into numbers once. Most tiles hold few
+cells of a block, so tiles are dealt into areas, and a block has one row for each area. The areas
+of all blocks are added up in rounds of at most ``ADDED_AT_ONCE``, so an area that every block
+fills is no more work than any other. To learn the numbers of its phrases, a block sends its cells
+past the numbers of each area; no vocabulary has to fit into a task.
 """
 
 from __future__ import annotations
@@ -35,17 +35,27 @@ BLOCK_WORDS = 400_000
 TILE_SIDE = 1024
 DENSE_FROM = TILE_SIDE * TILE_SIDE // 16
 ADDED_AT_ONCE = 64
-# Cells of one tile that a task holds before it adds them up.
+# Areas that tiles are dealt into: at least so many, and more once each would hold the cells of many blocks.
+AREAS = 64
+AREA_BLOCKS = 32
+# By how many areas the tiles of a row are shifted from those of the row before.
+AREA_STEP = 7
+# Blocks that learn the numbers of an area's phrases in one task.
+TAUGHT_AT_ONCE = 512
+# Cells of one area that a task holds before it adds them up.
 HELD_CELLS = 2 * TILE_SIDE * TILE_SIDE
 # Bytes handed to Python at once: blocks and tiles are large rows.
 BATCH_BYTES = 4 << 20
+# A cell is one number: that of a phrase, then in the lower bits that of the word after it.
+_COLUMN_BITS = 32
+_COLUMN = (1 << _COLUMN_BITS) - 1
 # A-Z in lower case, tabs as spaces, and signs and line breaks that end a piece of text as line breaks.
 _SIGNS = bytes.maketrans(b"\t.,;:!?\x0b\x0c\r", b" " + b"\n" * 9)
 _SEQUENCES = "block bigint, lang string, words array<binary>, counts array<bigint>, places binary"
 _SPANS = "block bigint, lang string, words binary, phrases binary"
-_TILES = "lang string, tile_row bigint, tile_column bigint, part bigint, cells binary, counts binary"
-_TILE_NUMBERS = "lang string, tile_row bigint, tile_column bigint, known binary, numbers binary"
-_BLOCK_NUMBERS = "of bigint, tile_row bigint, tile_column bigint, cells binary, numbers binary"
+_TILES = "lang string, area int, part bigint, first binary, next binary, counts binary"
+_AREA_NUMBERS = "lang string, area int, first binary, next binary, numbers binary"
+_BLOCK_NUMBERS = "of bigint, first binary, next binary, numbers binary"
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -58,13 +68,13 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<i{data[0]}", offset=1).astype(np.int64)
 
 
-def _packed_cells(cells: np.ndarray) -> bytes:
-    """Ascending cells by their distances, which are short in a well-filled tile."""
-    return _packed(np.diff(cells, prepend=0))
+def _packed_cells(cells: np.ndarray) -> tuple[bytes, bytes]:
+    """The rows, by their distances, and the columns of ascending cells."""
+    return _packed(np.diff(cells >> _COLUMN_BITS, prepend=0)), _packed(cells & _COLUMN)
 
 
-def _unpacked_cells(data: bytes) -> np.ndarray:
-    return np.cumsum(_unpacked(data))
+def _unpacked_cells(first: bytes, following: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(first)) << _COLUMN_BITS | _unpacked(following)
 
 
 def word_sequences(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -108,21 +118,37 @@ def word_sequences(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
     return texts.mapInPandas(blocks, _SEQUENCES)
 
 
+def _tiles(cells: np.ndarray, side: int) -> np.ndarray:
+    """The tile of each cell, numbered like a cell by its row and column."""
+    return (cells >> _COLUMN_BITS) // side << _COLUMN_BITS | (cells & _COLUMN) // side
+
+
 def _cells(cells: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The different cells of a tile in ascending order, with how often they occur or the sum of their ``counts``."""
-    if len(cells) >= DENSE_FROM:
-        if counts is None:
-            dense = np.bincount(cells, minlength=TILE_SIDE * TILE_SIDE)
-        else:
-            dense = np.zeros(TILE_SIDE * TILE_SIDE, np.int64)
-            np.add.at(dense, cells, counts)
-        found = np.flatnonzero(dense)
-        return found, dense[found].astype(np.int64)
-    order = np.argsort(cells, kind="stable")
-    ordered = cells[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    ones = np.ones(len(cells), np.int64) if counts is None else counts[order]
-    return ordered[starts], np.add.reduceat(ones, starts) if len(starts) else ones
+    """The different cells in ascending order, with how often they occur or the sum of their ``counts``."""
+    tiles = _tiles(cells, TILE_SIDE)
+    filled, sizes = np.unique(tiles, return_counts=True)
+    found, left = [], np.ones(len(cells), bool)
+    for tile in filled[sizes >= DENSE_FROM].tolist():
+        inside = np.flatnonzero(tiles == tile)
+        left[inside] = False
+        row, column = (tile >> _COLUMN_BITS) * TILE_SIDE, (tile & _COLUMN) * TILE_SIDE
+        places = ((cells[inside] >> _COLUMN_BITS) - row) * TILE_SIDE + (cells[inside] & _COLUMN) - column
+        dense = np.zeros(TILE_SIDE * TILE_SIDE, np.int64)
+        np.add.at(dense, places, 1 if counts is None else counts[inside])
+        at = np.flatnonzero(dense)
+        found.append((at // TILE_SIDE + row << _COLUMN_BITS | at % TILE_SIDE + column, dense[at]))
+    if counts is None:
+        found.append(np.unique(cells[left], return_counts=True))
+    elif left.any():
+        order = np.argsort(cells[left])
+        ordered = cells[left][order]
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        found.append((ordered[starts], np.add.reduceat(counts[left][order], starts)))
+    if len(found) == 1:
+        return found[0]
+    different, totals = (np.concatenate(f) for f in zip(*found))
+    order = np.argsort(different)
+    return different[order], totals[order]
 
 
 def _neighbours(words: bytes, phrases: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,64 +159,64 @@ def _neighbours(words: bytes, phrases: bytes, length: int) -> tuple[np.ndarray,
     return places, first[places], following[places]
 
 
-def _count_tiles(length: int):
-    """Counts, tile by tile, how often each phrase is followed by each word in a block."""
+def _count_tiles(length: int, areas: int, side: int):
+    """Counts, area by area, how often each phrase is followed by each word in a block."""
 
     def tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block, lang, words, phrases in zip(*(batch[c] for c in ("block", "lang", "words", "phrases"))):
                 _, first, following = _neighbours(words, phrases, length)
-                order = np.lexsort((following // TILE_SIDE, first // TILE_SIDE))
-                first, following = first[order], following[order]
-                rows, columns = first // TILE_SIDE, following // TILE_SIDE
-                cells = first % TILE_SIDE * TILE_SIDE + following % TILE_SIDE
-                cuts = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(columns, prepend=-1) != 0)).tolist()
-                found = []
-                for i, j in zip(cuts, [*cuts[1:], len(cells)]):
-                    different, counts = _cells(cells[i:j])
-                    found.append((lang, rows[i], columns[i], block, _packed_cells(different), _packed(counts)))
-                yield pd.DataFrame(found, columns=["lang", "tile_row", "tile_column", "part", "cells", "counts"])
+                cells, counts = _cells(first << _COLUMN_BITS | following)
+                tile = _tiles(cells, side)
+                area = ((tile >> _COLUMN_BITS) * AREA_STEP + (tile & _COLUMN)) % areas
+                order = np.argsort(area, kind="stable")
+                cells, counts = cells[order], counts[order]
+                cuts = np.searchsorted(area[order], np.arange(areas + 1)).tolist()
+                found = [(lang, a, block, *_packed_cells(cells[i:j]), _packed(counts[i:j])) for a, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+                yield pd.DataFrame(found, columns=["lang", "area", "part", "first", "next", "counts"])
 
     return tiles
 
 
 def _add_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Adds up the rows of each tile and part, which must come one after another."""
-    held, size, key = [], 0, None
+    """Adds up the rows of each area and part, which must come one after another."""
+    held, size, most, key = [], 0, HELD_CELLS, None
 
-    def total() -> tuple[bytes, bytes]:
-        cells, counts = np.concatenate([_unpacked_cells(c) for c, _ in held]), np.concatenate([_unpacked(n) for _, n in held])
-        cells, counts = _cells(cells, counts)
-        return _packed_cells(cells), _packed(counts)
+    def total() -> tuple[np.ndarray, np.ndarray]:
+        return held[0] if len(held) == 1 else _cells(*(np.concatenate(h) for h in zip(*held)))
 
-    names = ["lang", "tile_row", "tile_column", "part", "cells", "counts"]
+    def row() -> tuple:
+        cells, counts = total()
+        return (*key, *_packed_cells(cells), _packed(counts))
+
+    names = ["lang", "area", "part", "first", "next", "counts"]
     for batch in batches:
         rows = []
-        for *this, cells, counts in zip(*(batch[c] for c in names)):
+        for *this, first, following, counts in zip(*(batch[c] for c in names)):
             if this != key and held:
-                rows.append((*key, *total()))
-                held, size = [], 0
+                rows.append(row())
+                held, size, most = [], 0, HELD_CELLS
             key = this
-            held.append((cells, counts))
-            size += len(counts) // counts[0]
-            if size > HELD_CELLS:
+            held.append((_unpacked_cells(first, following), _unpacked(counts)))
+            size += len(held[-1][0])
+            if size > most:
                 held = [total()]
-                size = len(held[0][1]) // held[0][1][0]
+                size = len(held[0][0])
+                most = max(HELD_CELLS, 2 * size)
         yield pd.DataFrame(rows, columns=names)
     if held:
-        yield pd.DataFrame([(*key, *total())], columns=names)
+        yield pd.DataFrame([row()], columns=names)
 
 
 def _frequent_cells(min_count: int):
-    """The phrases and words of each tile that occur together at least ``min_count`` times."""
+    """The phrases and words of each area that occur together at least ``min_count`` times."""
 
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, row, column, cells, counts in zip(*(batch[c] for c in ("lang", "tile_row", "tile_column", "cells", "counts"))):
-                cells, counts = _unpacked_cells(cells), _unpacked(counts)
+            for lang, first, following, counts in zip(*(batch[c] for c in ("lang", "first", "next", "counts"))):
+                cells, counts = _unpacked_cells(first, following), _unpacked(counts)
                 kept = counts >= min_count
-                first, following = cells[kept] // TILE_SIDE + row * TILE_SIDE, cells[kept] % TILE_SIDE + column * TILE_SIDE
-                yield pd.DataFrame({"lang": lang, "first": first, "next": following, "n": counts[kept]})
+                yield pd.DataFrame({"lang": lang, "first": cells[kept] >> _COLUMN_BITS, "next": cells[kept] & _COLUMN, "n": counts[kept]})
 
     return frequent
 
@@ -207,14 +233,19 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def block_tiles(spans: DataFrame, length: int) -> DataFrame:
+def area_count(blocks: int) -> int:
+    """Areas for the tiles of so many blocks: a power of two, so that it rarely changes."""
+    return max(AREAS, 1 << (blocks // AREA_BLOCKS).bit_length())
+
+
+def block_tiles(spans: DataFrame, length: int, areas: int) -> DataFrame:
     """Store how often each phrase of ``length`` words is followed by each word in every block."""
-    return stored(spans.mapInPandas(_count_tiles(length), _TILES), "tiles")
+    return stored(spans.mapInPandas(_count_tiles(length, areas, TILE_SIDE), _TILES), "tiles")
 
 
 def frequent_pairs(tiles: DataFrame, blocks: int, min_count: int) -> DataFrame:
     """lang, first, next, n: phrases, by number, with a word that follows them at least ``min_count`` times."""
-    keys = ["lang", "tile_row", "tile_column", "part"]
+    keys = ["lang", "area", "part"]
     left = blocks
     while True:
         left = -(-left // ADDED_AT_ONCE)
@@ -236,31 +267,47 @@ def _numbered_words(key: tuple, sequence: pd.DataFrame, known: pd.DataFrame) ->
     return pd.DataFrame([(key[0], sequence["lang"].iat[0], _packed(numbers[places]), None)], columns=["block", "lang", "words", "phrases"])
 
 
-def _tile_numbers(side: int):
-    """The cells of a tile's numbered phrases, and their numbers."""
-
-    def numbers(key: tuple, pairs: pd.DataFrame) -> pd.DataFrame:
-        cells = (pairs["first"] % side * side + pairs["next"] % side).to_numpy()
-        order = np.argsort(cells)
-        return pd.DataFrame([(*key, _packed_cells(cells[order]), _packed(pairs["number"].to_numpy()[order]))])
-
-    return numbers
+def _area_numbers(key: tuple, pairs: pd.DataFrame) -> pd.DataFrame:
+    """The cells of an area's numbered phrases, and their numbers."""
+    cells = (pairs["first"].to_numpy() << _COLUMN_BITS) | pairs["next"].to_numpy()
+    order = np.argsort(cells)
+    return pd.DataFrame([(*key, *_packed_cells(cells[order]), _packed(pairs["number"].to_numpy()[order]))])
 
 
 def _block_numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The numbered phrases among the cells of each block's tile."""
+    """The numbered phrases among the cells of each block; an area's numbers must come before its blocks."""
+    taught = known = numbers = None
     for batch in batches:
         found = []
-        for block, row, column, cells, known, numbers in zip(*(batch[c] for c in ("part", "tile_row", "tile_column", "cells", "known", "numbers"))):
-            cells, known = _unpacked_cells(cells), _unpacked_cells(known)
-            at = np.minimum(np.searchsorted(known, cells), len(known) - 1)
-            same = known[at] == cells
-            if same.any():
-                found.append((block, row, column, _packed_cells(cells[same]), _packed(_unpacked(numbers)[at[same]])))
-        yield pd.DataFrame(found, columns=["of", "tile_row", "tile_column", "cells", "numbers"])
-
-
-def _longer_phrases(length: int, side: int):
+        for *area, block, first, following, given in zip(*(batch[c] for c in ("lang", "area", "share", "part", "first", "next", "numbers"))):
+            if given is not None:
+                taught, known, numbers = area, _unpacked_cells(first, following), _unpacked(given)
+            elif area == taught:
+                cells = _unpacked_cells(first, following)
+                at = np.minimum(np.searchsorted(known, cells), len(known) - 1)
+                same = known[at] == cells
+                if same.any():
+                    found.append((block, *_packed_cells(cells[same]), _packed(numbers[at[same]])))
+        yield pd.DataFrame(found, columns=["of", "first", "next", "numbers"])
+
+
+def learnt_numbers(tiles: DataFrame, pairs: DataFrame, blocks: int, areas: int) -> DataFrame:
+    """of, first, next, numbers: the numbers of the frequent phrases among each block's cells.
+
+    The numbers of an area are repeated once for every ``TAUGHT_AT_ONCE`` blocks, not for each block.
+    """
+    shares = max(1, -(-blocks // TAUGHT_AT_ONCE))
+    tile = F.floor(F.col("first") / TILE_SIDE) * AREA_STEP + F.floor(F.col("next") / TILE_SIDE)
+    numbers = pairs.groupBy("lang", (tile % areas).cast("int").alias("area")).applyInPandas(_area_numbers, _AREA_NUMBERS)
+    every = F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")
+    numbers = numbers.select("lang", "area", every, F.lit(-1).cast("bigint").alias("part"), "first", "next", "numbers")
+    share = F.pmod(F.xxhash64("part"), F.lit(shares)).cast("int").alias("share")
+    cells = tiles.select("lang", "area", share, "part", "first", "next", F.lit(None).cast("binary").alias("numbers"))
+    keys = ["lang", "area", "share"]
+    return numbers.unionByName(cells).repartition(*keys).sortWithinPartitions(*keys, "part").mapInPandas(_block_numbers, _BLOCK_NUMBERS)
+
+
+def _longer_phrases(length: int):
     """A block with the numbers of phrases of one word more, -1 where none is frequent."""
 
     def longer(key: tuple, span: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
@@ -268,13 +315,13 @@ def _longer_phrases(length: int, side: int):
         places, first, following = _neighbours(words, span["phrases"].iat[0], length)
         phrases = np.full(len(_unpacked(words)), -1, np.int64)
         if len(known):
-            cells = [_unpacked_cells(c) for c in known["cells"]]
-            corners = known[["tile_row", "tile_column"]].to_numpy().repeat([len(c) for c in cells], axis=0) * side
-            cells = np.concatenate(cells)
-            numbered = {"first": cells // side + corners[:, 0], "next": cells % side + corners[:, 1]}
-            numbered = pd.DataFrame({**numbered, "number": np.concatenate([_unpacked(n) for n in known["numbers"]])})
-            at = pd.DataFrame({"place": places, "first": first, "next": following}).merge(numbered, on=["first", "next"])
-            phrases[at["place"].to_numpy()] = at["number"]
+            cells = np.concatenate([_unpacked_cells(*c) for c in zip(known["first"], known["next"])])
+            order = np.argsort(cells)
+            cells, numbers = cells[order], np.concatenate([_unpacked(n) for n in known["numbers"]])[order]
+            wanted = first << _COLUMN_BITS | following
+            at = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
+            same = cells[at] == wanted
+            phrases[places[same]] = numbers[at[same]]
         return pd.DataFrame([(key[0], span["lang"].iat[0], words, _packed(phrases))], columns=["block", "lang", "words", "phrases"])
 
     return longer
@@ -289,6 +336,7 @@ def _counted_phrases(docs: DataFrame, max_words: int, min_count: int, block_word
     """Frequent phrases that no longer one covers, with the counts of all their beginnings and endings; and the words of each language."""
     sequences = stored(word_sequences(docs, block_words), "word-sequences")
     blocks = sequences.count()
+    areas = area_count(blocks)
     words = sequences.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word")).select(
         "block", "lang", "place", "word.words", "word.counts"
     )
@@ -308,7 +356,7 @@ def _counted_phrases(docs: DataFrame, max_words: int, min_count: int, block_word
     )
     single, found = level.select("lang", F.col("number").alias("next"), F.col("phrase").alias("word")), None
     for length in range(1, max_words):
-        tiles = block_tiles(spans, length)
+        tiles = block_tiles(spans, length, areas)
         pairs = frequent_pairs(tiles, blocks, min_count)
         # The longest phrases need no numbers.
         pairs = _ranked(pairs, "first", "next") if length + 1 < max_words else pairs.withColumn("number", F.lit(0).cast("bigint"))
@@ -335,11 +383,9 @@ def _counted_phrases(docs: DataFrame, max_words: int, min_count: int, block_word
         if length > 1:
             found = _uncovered(level, covers) if found is None else found.unionByName(_uncovered(level, covers))
         if length + 1 < max_words:
-            tile = [F.col("lang"), F.floor(F.col("first") / TILE_SIDE).alias("tile_row"), F.floor(F.col("next") / TILE_SIDE).alias("tile_column")]
-            numbers = pairs.groupBy(*tile).applyInPandas(_tile_numbers(TILE_SIDE), _TILE_NUMBERS)
-            known = tiles.drop("counts").join(numbers, ["lang", "tile_row", "tile_column"]).mapInPandas(_block_numbers, _BLOCK_NUMBERS)
+            known = learnt_numbers(tiles, pairs, blocks, areas)
             shorter_spans = spans
-            spans = stored(spans.groupBy("block").cogroup(known.groupBy("of")).applyInPandas(_longer_phrases(length, TILE_SIDE), _SPANS), "spans")
+            spans = stored(spans.groupBy("block").cogroup(known.groupBy("of")).applyInPandas(_longer_phrases(length), _SPANS), "spans")
             discard(shorter_spans)
         discard(tiles)
         shorter, level = pairs, longer

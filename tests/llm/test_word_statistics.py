@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from dimforge.llm import collocations, divergence
@@ -104,3 +105,16 @@ def test_collocations_match_brute_force(spark, monkeypatch, max_words, block, si
     assert len(got) == len(set(got)) and set(got) == want and any(" " in r[2].strip() for r in got)
     if max_words == 2:
         assert collocations.collocations(docs.where("false")).count() == 0
+
+
+def test_rows_of_counts_grow_with_the_blocks_not_with_the_vocabulary(spark):
+    # Made up for the test: a block of 60,000 different words, whose pairs fall into thousands of tiles.
+    rng = np.random.default_rng(5)
+    numbers = collocations._packed(rng.permutation(60_000))
+    spans = spark.createDataFrame([(b, "xx", bytearray(numbers), None) for b in range(2)], collocations._SPANS)
+    tiles = collocations.block_tiles(spans, 1, collocations.area_count(2))
+    assert tiles.groupBy("part").count().agg({"count": "max"}).first()[0] <= collocations.AREAS
+    pairs = collocations.frequent_pairs(tiles, 2, 2).select("first", "next", "n").toPandas()
+    assert len(pairs) == 59_999 and set(pairs["n"]) == {2}
+    places = collocations._unpacked(numbers)
+    assert set(zip(pairs["first"], pairs["next"])) == set(zip(places[:-1].tolist(), places[1:].tolist()))
