@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.operators.numbering import range_count
+from dimforge.operators.numbering import ascending, range_count
 from dimforge.session import discard, stored
 
 
@@ -48,6 +48,24 @@ def attach_group_total(df: DataFrame, key: str, measure: str, out_col: str) -> D
     return df.join(totals, F.col(key).eqNullSafe(F.col("_gt_key")), "left").drop("_gt_key")
 
 
+def total_before(df: DataFrame, order: list[str], value: str, out_col: str) -> DataFrame:
+    """Store ``df`` with the sum of ``value`` over all rows before each in ``order``, NULLs first (0 for the first).
+
+    ``order`` must tell all rows apart. Ranges of rows are added up apart from each other; only
+    their totals, one row for each range, come together.
+    """
+    ranged = df.repartitionByRange(*[ascending(c) for c in order]).withColumn("_tb_part", F.spark_partition_id())
+    tagged = stored(ranged, "totals")
+    earlier = Window.orderBy("_tb_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = tagged.groupBy("_tb_part").agg(F.sum(value).alias("_tb_sum"))
+    carried = parts.select("_tb_part", F.coalesce(F.sum("_tb_sum").over(earlier), F.lit(0)).alias("_tb_carry"))
+    inside = Window.partitionBy("_tb_part").orderBy(*[ascending(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum(value).over(inside), F.lit(0)) + F.col("_tb_carry")
+    summed = stored(tagged.join(F.broadcast(carried), "_tb_part").withColumn(out_col, total).drop("_tb_part", "_tb_carry"), "totals")
+    discard(tagged)
+    return summed
+
+
 def prefix_max_before(df: DataFrame, key: str, value: str, out_col: str) -> DataFrame:
     """For each row, the largest ``value`` among rows with a strictly smaller ``key`` (NULL if none).
 

@@ -8,14 +8,14 @@ keep, and how the three member rules compare on the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions import blank_to_null, guarded_date, trim_spaces
-from dimforge.operators.windows import prefix_max_before
+from dimforge.operators.windows import prefix_max_before, total_before
 from dimforge.plans import distinct
-from dimforge.plans.first_seen import STAGED_ORDER, build_first_seen
-from dimforge.plans.per_row import build_per_row
+from dimforge.plans.first_seen import first_seen_tables
+from dimforge.plans.per_row import per_row_tables, with_row_uid
 from dimforge.schema import STAGED_NAMES, TEXT_COLUMNS
 
 
@@ -115,7 +115,31 @@ def missing_keys(facts: DataFrame) -> DataFrame:
 
 def staged_as_events(staged: DataFrame) -> DataFrame:
     """Staged rows cleansed like the message feed (edge characters stripped, blank as NULL)."""
-    return staged.select(*[blank_to_null(c).alias(c) if c in TEXT_COLUMNS else F.col(c) for c in STAGED_NAMES])
+    return staged.select(*_cleansed())
+
+
+def _cleansed() -> list[Column]:
+    return [blank_to_null(c).alias(c) if c in TEXT_COLUMNS else F.col(c) for c in STAGED_NAMES]
+
+
+def event_ids(rows: DataFrame) -> DataFrame:
+    """Add ``_event_id`` in order of arrival, ``STAGED_ORDER``, to rows that have a ``source_row_uid``.
+
+    A load's rows stand together in both orders, and one after another in the same way. Only where
+    a load begins differs, so the rows need not be sorted again.
+    """
+    loads = rows.groupBy("source_file", "loaded_at").agg(F.min("source_row_uid").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    loads = total_before(loads, ["loaded_at", "source_file"], "_rows", "_before")
+    begins = loads.select(
+        F.col("source_file").alias("_file"), F.col("loaded_at").alias("_at"), (F.col("_before") + 1 - F.col("_first")).alias("_shift")
+    )
+    same_load = F.col("source_file").eqNullSafe(F.col("_file")) & F.col("loaded_at").eqNullSafe(F.col("_at"))
+    return rows.join(begins, same_load).withColumn("_event_id", F.col("source_row_uid") + F.col("_shift")).drop("_file", "_at", "_shift")
+
+
+def numbered_events(rows: DataFrame) -> DataFrame:
+    """Cleansed events with their ``_event_id`` from rows that have a ``source_row_uid``."""
+    return event_ids(rows).select(*_cleansed(), "_event_id")
 
 
 DIMENSION_TABLES = ["dim_category", "dim_pet", "dim_customer", "dim_product", "dim_seller", "dim_store", "dim_supplier"]
@@ -147,10 +171,11 @@ def warehouse_summary(mode: str, tables: dict[str, DataFrame]) -> DataFrame:
 
 def mode_reconciliation(staged: DataFrame) -> DataFrame:
     """Sizes, revenue and NULL keys of the distinct, per-row and first-seen warehouses built from the same rows."""
+    rows = with_row_uid(staged)
     warehouses = {
         "distinct": distinct.build_distinct(staged),
-        "per_row": build_per_row(staged),
-        "first_seen": build_first_seen(staged_as_events(staged), STAGED_ORDER),
+        "per_row": per_row_tables(rows),
+        "first_seen": first_seen_tables(numbered_events(rows)),
     }
     rows = None
     for mode, tables in warehouses.items():

@@ -101,7 +101,11 @@ def fact_sale(rows: DataFrame) -> DataFrame:
 
 def build_per_row(staged: DataFrame) -> dict[str, DataFrame]:
     """All eight tables of the per-row snowflake, from one numbering of the staged rows."""
-    rows = with_row_uid(staged)
+    return per_row_tables(with_row_uid(staged))
+
+
+def per_row_tables(rows: DataFrame) -> dict[str, DataFrame]:
+    """All eight tables from rows that have their ``source_row_uid``."""
     return {
         "dim_category": dim_category(rows),
         "dim_pet": dim_pet(rows),

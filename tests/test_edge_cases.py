@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 
 from dimforge.functions import blank_to_null, fill_unknown, guarded_date, leading_date, lenient_number_sql, trim_spaces
 from dimforge.operators.aggregates import pearson
-from dimforge.plans import distinct, marts, per_row
-from dimforge.plans.audits import staged_as_events
-from dimforge.plans.first_seen import STAGED_ORDER, build_first_seen
+from dimforge.plans import distinct, first_seen, marts, per_row
+from dimforge.plans.audits import event_ids, mode_reconciliation, staged_as_events
+from dimforge.plans.first_seen import STAGED_ORDER, build_first_seen, number_events
 from dimforge.schema import EXPORT_NAMES, STAGED_SCHEMA
 
 LOADED = dt.datetime(2025, 1, 6, 12, 0, 0)
@@ -145,3 +145,24 @@ def test_empty_input_gives_empty_tables_with_schema(spark):
         assert "sale_total_price" in tables["fact_sale"].columns
     assert marts.sales_product(marts.merged_model(empty)).count() == 0
     assert len(EXPORT_NAMES) == 50
+
+
+def test_events_are_numbered_alike_from_sorted_rows(spark):
+    # Made-up loads whose order by time differs from that by file, with missing and repeated ids.
+    loads = [("a.csv", 2), ("b.csv", 0), ("b.csv", 2), ("c.csv", 1)]
+    rows = [dict(source_file=f, loaded_at=LOADED + dt.timedelta(days=d), id=i) for f, d in loads for i in (3, None, 1, 3)]
+    table = staged(spark, rows).repartition(3, "id")
+    got = [tuple(r) for r in event_ids(per_row.with_row_uid(table)).select("_event_id", *STAGED_ORDER).orderBy("_event_id").collect()]
+    want = [tuple(r) for r in number_events(table, STAGED_ORDER).select("_event_id", *STAGED_ORDER).orderBy("_event_id").collect()]
+    assert got == want and [r[0] for r in got] == list(range(1, 17))
+
+
+def test_both_numberings_of_a_comparison_share_one_sort(spark, monkeypatch):
+    sorted_tables = []
+    numbered = per_row.dense_ids
+    monkeypatch.setattr(per_row, "dense_ids", lambda *a, **k: sorted_tables.append("rows") or numbered(*a, **k))
+    monkeypatch.setattr(first_seen, "dense_ids", lambda *a, **k: sorted_tables.append("events") or numbered(*a, **k))
+    found = {r["mode"]: r for r in mode_reconciliation(staged(spark, THREE_RULES)).collect()}
+    assert sorted_tables == ["rows"]
+    assert [found[m]["dim_customer_rows"] for m in ("distinct", "per_row", "first_seen")] == [4, 6, 3]
+    assert [found[m]["fact_rows"] for m in ("distinct", "per_row", "first_seen")] == [7, 6, 6]
