@@ -4,7 +4,7 @@ A text is cut into pieces by a pattern, and each piece, as single bytes at first
 again and again where two neighbours together have the lowest rank, until none have one.
 
 Most of a corpus consists of few words. These are counted over all texts and folded once, by
-Spark's higher-order functions over arrays of bytes with the ranks as a literal map. Their ids,
+Spark's higher-order functions over arrays of bytes with the ranks as a broadcast map. Their ids,
 a table of fixed size, then go to all tasks, which look words up and apply the same ranks to
 the rare ones on the spot. So no word has to be shuffled to its ids and back to its text.
 """
@@ -12,7 +12,6 @@ the rare ones on the spot. So no word has to be shuffled to its ids and back to
 from __future__ import annotations
 
 import base64
-import json
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass, field
@@ -21,7 +20,7 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,6 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 COMMON_WORDS = 50_000
 LONGEST_WORD = 32
 _BUCKETS = 8192
+# Blocks in which common words meet the ranks, each with a copy of them.
+_WORD_BLOCKS = 32
 _WORDS_KEPT = 400_000
 
 
@@ -38,18 +39,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def rank_lookup(ranks: dict[bytes, int]):
-    """A function from a column of hexadecimal bytes to their rank, null if they have none.
+def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
+    """One row with one column, ``ranks``: an array of small maps from hexadecimal bytes to their rank.
 
-    The ranks stand in the plan as a literal array of small maps, since Spark searches a map from
-    its beginning.
+    Small, since Spark searches a map from its beginning. As a literal the ranks would stand in every
+    version of a plan and its text, which takes the driver hundreds of MB.
     """
     buckets: list[dict[str, int]] = [{} for _ in range(_BUCKETS)]
     for token, rank in ranks.items():
         key = token.hex()
         buckets[zlib.crc32(key.encode()) % _BUCKETS][key] = rank
-    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
-    return lambda key: F.element_at(F.get(table, F.crc32(key.cast("binary")) % _BUCKETS), key)
+    return spark.createDataFrame([(buckets,)], "ranks array<map<string,int>>")
+
+
+def rank_of(key: Column) -> Column:
+    """The rank of a column of hexadecimal bytes by the column ``ranks``, null if they have none."""
+    return F.element_at(F.get("ranks", F.crc32(key.cast("binary")) % _BUCKETS), key)
 
 
 def _let(value: Column, use) -> Column:
@@ -145,8 +150,10 @@ class ByteBPE:
 
 def prepare_encoder(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", words: int = COMMON_WORDS) -> ByteBPE:
     """An encoder that knows the ids of the ``words`` most frequent words of ``docs``."""
-    folded = common_words(docs, text_col, words).select("word", fold_merges(F.col("word"), rank_lookup(ranks)).alias("ids"))
-    rows = folded.toPandas()
+    block = F.pmod(F.xxhash64("word"), F.lit(_WORD_BLOCKS))
+    blocks = common_words(docs, text_col, words).groupBy(block.alias("block")).agg(F.collect_list("word").alias("words"))
+    folded = F.transform("words", lambda w: F.struct(w.alias("word"), fold_merges(w, rank_of).alias("ids")))
+    rows = blocks.crossJoin(F.broadcast(rank_table(docs.sparkSession, ranks))).select(F.inline(folded)).toPandas()
     known = {bytes(w).decode(): np.asarray(i, "<u4").tobytes() for w, i in zip(rows["word"], rows["ids"])}
     return ByteBPE(ranks, known)
 

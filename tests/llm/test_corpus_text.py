@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 from tokenizers import Tokenizer
 
 from dimforge.llm import byte_bpe, decontamination, elias_fano, line_dedup, simhash, token_files
@@ -131,6 +132,19 @@ def test_byte_bpe_equals_the_library_and_round_trips(spark):
         assert bytes(row["back"]).decode() == (row["text"] or "")
 
 
+def test_byte_bpe_keeps_ranks_out_of_query_plans(spark, monkeypatch):
+    read, plans = DataFrame.toPandas, []
+    monkeypatch.setattr(DataFrame, "toPandas", lambda df: plans.append(df._jdf.queryExecution().analyzed().toString()) or read(df))
+    ranks = byte_bpe.read_ranks(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    longest = spark.conf.get("spark.sql.maxPlanStringLength")
+    spark.conf.set("spark.sql.maxPlanStringLength", 1_000_000)
+    try:
+        assert set(byte_bpe.prepare_encoder(documents(spark, ["one two"]), ranks).words) == {"one", " two"}
+    finally:
+        spark.conf.set("spark.sql.maxPlanStringLength", longest)
+    assert len(plans) == 1 and len(plans[0]) < 50_000
+
+
 def test_token_files_hold_every_document_in_order(spark):
     texts = ODD + ["Wort, eevİ,b wort. (wort don't", "e\u0301t e\u0301t² Ünd ünd3 漢字。"]
     path = os.path.join(tempfile.mkdtemp(prefix="dimforge-tokens-"), "files")
